@@ -10,8 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playstar.plans import star
+from pyspark.sql import functions as F
+
+from playstar.plans import etl, quality, star
+from playstar.sources import json_records as J
 from playstar.sources import tables as src
+from playstar.sources.store import TableStore
 
 
 def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +26,11 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return src.song_catalog(spark, data_dir)
 
 
+def _store(spark: SparkSession, job: str) -> TableStore:
+    """Each job keeps its tables in its own catalog database."""
+    return TableStore(spark, f"playstar_{job}")
+
+
 def songplays_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's distinct matched plays, without ids (input of reports)."""
     return star.songplay_rows(_plays(spark, data_dir), _catalog(spark, data_dir))
@@ -51,3 +60,83 @@ def build_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_time_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.build_time(_plays(spark, data_dir), ts_unit="seconds", weekday="week")
+
+
+def preview_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five fact rows in id order."""
+    return build_songplays(spark, data_dir).orderBy("songplay_id").limit(5)
+
+
+def match_plays_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every (play row, catalog row) pair of exactly equal artist and title,
+    before any duplicate removal."""
+    plays = star.plays_of(src.listen_events(spark, data_dir)).select(
+        "ts", "userId", "sessionId", "itemInSession", "log_file", "artist", "song"
+    )
+    catalog = src.song_catalog(spark, data_dir).select("artist_name", "title", "song_id", "artist_id", "song_file")
+    return star.match_catalog(plays, catalog).select(
+        "p.ts", "p.userId", "p.sessionId", "p.itemInSession", "p.log_file", "c.song_id", "c.artist_id", "c.song_file"
+    )
+
+
+# ---- loading ----------------------------------------------------------------
+
+def load_staging_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "load_staging_events")
+    etl.load_staging_events(store, src.raw_log_lines(spark, data_dir), src.json_paths(spark, data_dir))
+    return store.read("staging_events")
+
+
+def load_events_epoch_millis(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "load_events_epoch_millis")
+    etl.load_staging_events(store, src.raw_log_lines(spark, data_dir), src.json_paths(spark, data_dir),
+                            ts_as_timestamp=True)
+    return store.read("staging_events")
+
+
+def load_staging_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "load_staging_songs")
+    etl.load_staging_songs(store, src.song_files(spark, data_dir))
+    return store.read("staging_songs")
+
+
+def quarantine_rejected_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _store(spark, "quarantine_rejected_log_lines")
+    etl.load_staging_events(store, src.raw_log_lines(spark, data_dir), src.json_paths(spark, data_dir))
+    return store.read(etl.EVENTS_QUARANTINE)
+
+
+def load_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.load_staging(_store(spark, "load_staging"), src.raw_log_lines(spark, data_dir),
+                            src.json_paths(spark, data_dir), src.song_files(spark, data_dir))
+
+
+def load_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    mapping = J.json_path_mapping(src.json_paths(spark, data_dir))
+    return quality.load_audit_by_file(J.parse_log_lines(src.raw_log_lines(spark, data_dir), mapping))
+
+
+def null_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.null_constraint_report(src.raw_log_lines(spark, data_dir), src.json_paths(spark, data_dir),
+                                          src.song_files(spark, data_dir))
+
+
+def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.run_etl(_store(spark, "run_etl"), src.raw_log_lines(spark, data_dir),
+                       src.json_paths(spark, data_dir), src.song_files(spark, data_dir))
+
+
+def populate_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    return etl.populate_star(_store(spark, "populate_star"), _plays(spark, data_dir), _catalog(spark, data_dir))
+
+
+# ---- quality ----------------------------------------------------------------
+
+def verify_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.verify_load(quality.audited_tables(src.listen_events(spark, data_dir), _catalog(spark, data_dir)))
+
+
+def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_key_report(
+        quality.audited_tables(src.listen_events(spark, data_dir), _catalog(spark, data_dir))
+    )
