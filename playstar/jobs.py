@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from playstar.plans import etl, quality, star
+from playstar.plans import activity, catalog, etl, events, matching, quality, reports, sequences, star
 from playstar.sources import json_records as J
 from playstar.sources import tables as src
 from playstar.sources.store import TableStore
@@ -140,3 +140,156 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_key_report(
         quality.audited_tables(src.listen_events(spark, data_dir), _catalog(spark, data_dir))
     )
+
+
+# ---- reports over the fact ---------------------------------------------------
+
+def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_songs(songplays_rows(spark, data_dir), _catalog(spark, data_dir))
+
+
+def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_artists(songplays_rows(spark, data_dir), _catalog(spark, data_dir))
+
+
+def plays_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plays_by_hour(songplays_rows(spark, data_dir))
+
+
+def plays_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plays_by_weekday(songplays_rows(spark, data_dir))
+
+
+def plays_by_level_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plays_by_level_daily(songplays_rows(spark, data_dir))
+
+
+def plays_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plays_by_location(songplays_rows(spark, data_dir))
+
+
+def plays_by_user_agent(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.plays_by_user_agent(songplays_rows(spark, data_dir))
+
+
+def songplays_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    plays, cat = _plays(spark, data_dir), _catalog(spark, data_dir)
+    return reports.songplays_enriched(
+        star.build_songplays(plays, cat), star.build_users(plays), star.build_songs(cat),
+        star.build_artists(cat), star.build_time(plays),
+    )
+
+
+# ---- activity reports over distinct events -------------------------------------
+
+def _user_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return events.user_events(src.listen_events(spark, data_dir))
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.daily_active_users(_user_events(spark, data_dir))
+
+
+def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.session_summary(_user_events(spark, data_dir))
+
+
+def user_listening_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_listening_summary(_user_events(spark, data_dir))
+
+
+def page_event_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.page_event_counts(_user_events(spark, data_dir))
+
+
+def error_rate_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.error_rate_by_day(_user_events(spark, data_dir))
+
+
+def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.level_changes(_user_events(spark, data_dir))
+
+
+def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.churned_users(_user_events(spark, data_dir))
+
+
+def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.weekly_retention_cohorts(_user_events(spark, data_dir))
+
+
+def listening_time_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.listening_time_daily(_user_events(spark, data_dir))
+
+
+def user_feedback_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.user_feedback_counts(_user_events(spark, data_dir))
+
+
+def ads_per_free_user_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.ads_per_free_user_daily(_user_events(spark, data_dir))
+
+
+# ---- catalog --------------------------------------------------------------------
+
+def catalog_artist_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.catalog_artist_stats(_catalog(spark, data_dir))
+
+
+def catalog_songs_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.catalog_songs_by_decade(_catalog(spark, data_dir))
+
+
+def artist_geo_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.artist_geo_grid(_catalog(spark, data_dir))
+
+
+def resolve_artist_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.resolve_artist_conflicts(_catalog(spark, data_dir))
+
+
+# ---- matching diagnostics -------------------------------------------------------
+
+def unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.unmatched_plays(src.listen_events(spark, data_dir), _catalog(spark, data_dir))
+
+
+def ambiguous_catalog_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.ambiguous_catalog_matches(src.listen_events(spark, data_dir), _catalog(spark, data_dir))
+
+
+def catalog_match_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.catalog_match_rate_daily(events.unique_plays(src.listen_events(spark, data_dir)),
+                                             _catalog(spark, data_dir))
+
+
+def normalized_catalog_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return matching.normalized_catalog_match(_plays(spark, data_dir), _catalog(spark, data_dir))
+
+
+# ---- sequences --------------------------------------------------------------------
+
+def dedup_log_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.dedup_log_events(src.listen_events(spark, data_dir))
+
+
+def late_arrivals_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.late_arrivals_report(src.listen_events(spark, data_dir))
+
+
+def repeat_listens(spark: SparkSession, data_dir: str) -> DataFrame:
+    plays = events.unique_plays(src.listen_events(spark, data_dir).where(F.col("userId") != ""))
+    return sequences.repeat_listens(events.with_user(plays))
+
+
+def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.next_song_transitions(events.unique_plays(src.listen_events(spark, data_dir)))
+
+
+def sessionize_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sequences.sessionize_by_gap(_user_events(spark, data_dir))
+
+
+def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    typed = star.type_log_rows(src.listen_events(spark, data_dir)).withColumnRenamed("userId", "user_id")
+    return sequences.users_level_history(typed)
