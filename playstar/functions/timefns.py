@@ -6,7 +6,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def epoch() -> Column:
+    """1970-01-01 00:00:00 as a timestamp without time zone."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _c(c: Column | str) -> Column:
@@ -22,17 +26,17 @@ def millis_div_1000(ts: Column | str) -> Column:
 
 def millis_to_second(ts: Column | str) -> Column:
     """Epoch milliseconds to a whole-second timestamp (milliseconds dropped)."""
-    return F.timestamp_add("SECOND", millis_div_1000(ts), EPOCH)
+    return F.timestamp_add("SECOND", millis_div_1000(ts), epoch())
 
 
 def millis_to_timestamp(ts: Column | str) -> Column:
     """Epoch milliseconds to a timestamp keeping the milliseconds."""
-    return F.timestamp_add("MILLISECOND", _c(ts).cast("bigint"), EPOCH)
+    return F.timestamp_add("MILLISECOND", _c(ts).cast("bigint"), epoch())
 
 
 def seconds_to_timestamp(ts: Column | str) -> Column:
     """Epoch seconds to a timestamp."""
-    return F.timestamp_add("SECOND", _c(ts).cast("bigint"), EPOCH)
+    return F.timestamp_add("SECOND", _c(ts).cast("bigint"), epoch())
 
 
 def utc_date_of_millis(ts: Column | str) -> Column:

@@ -165,3 +165,109 @@ def ads_per_free_user_daily(events: DataFrame) -> DataFrame:
         F.when(F.col("free_users") > 0, F.col("adverts") / F.col("free_users")).cast("double")
         .alias("adverts_per_free_user"),
     )
+
+
+# --------------------------------------------------------------------------
+# Reference statements (DuckDB dialect) over the decoded input tables.
+# --------------------------------------------------------------------------
+
+def _over_events(select: str) -> str:
+    from playstar.plans.events import USER_EVENTS_SQL
+
+    return f"WITH {USER_EVENTS_SQL} {select}"
+
+
+DAILY_ACTIVE_USERS_SQL = _over_events("""
+SELECT event_date, COUNT(DISTINCT user_id) AS active_users, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE page = 'NextSong') AS plays,
+       COUNT(DISTINCT CASE WHEN level = 'paid' THEN user_id END) AS paid_users
+FROM user_events GROUP BY 1
+""")
+
+SESSION_SUMMARY_SQL = _over_events("""
+SELECT sessionId AS session_id, MAX(user_id) AS user_id, MIN(ts) AS start_ts, MAX(ts) AS end_ts,
+       COUNT(*) AS events, COUNT(*) FILTER (WHERE page = 'NextSong') AS songs,
+       COALESCE(SUM(length) FILTER (WHERE page = 'NextSong'), 0.0) AS listen_seconds,
+       CAST(COUNT(DISTINCT level) AS INTEGER) AS levels
+FROM user_events GROUP BY 1
+""")
+
+USER_LISTENING_SUMMARY_SQL = _over_events("""
+SELECT user_id, COUNT(*) FILTER (WHERE page = 'NextSong') AS plays,
+       COUNT(DISTINCT {'a': artist, 's': song})
+         FILTER (WHERE page = 'NextSong' AND artist IS NOT NULL AND song IS NOT NULL) AS distinct_songs,
+       COUNT(DISTINCT sessionId) AS sessions,
+       COALESCE(SUM(length) FILTER (WHERE page = 'NextSong'), 0.0) AS listen_seconds,
+       MIN(ts) AS first_ts, MAX(ts) AS last_ts,
+       arg_max(level, {'t': ts, 'p': CASE WHEN level = 'paid' THEN 1 ELSE 0 END, 'l': level}) AS last_level
+FROM user_events WHERE user_id IS NOT NULL GROUP BY 1
+""")
+
+PAGE_EVENT_COUNTS_SQL = _over_events("""
+SELECT event_date, page, COUNT(*) AS events, COUNT(DISTINCT user_id) AS users FROM user_events GROUP BY 1, 2
+""")
+
+ERROR_RATE_BY_DAY_SQL = _over_events("""
+SELECT event_date, COUNT(*) AS events, COUNT(*) FILTER (WHERE status = 404) AS errors,
+       (COUNT(*) FILTER (WHERE status = 404)) / COUNT(*) AS error_rate
+FROM user_events GROUP BY 1
+""")
+
+LEVEL_CHANGES_SQL = _over_events("""
+SELECT user_id, ts AS change_ts,
+       CASE page WHEN 'Submit Upgrade' THEN 'upgrade' ELSE 'downgrade' END AS direction, level AS level_before
+FROM user_events WHERE page IN ('Submit Upgrade', 'Submit Downgrade') AND user_id IS NOT NULL
+""")
+
+CHURNED_USERS_SQL = _over_events("""
+, conf AS (SELECT * FROM user_events WHERE user_id IS NOT NULL AND page = 'Cancellation Confirmation'),
+churn AS (SELECT user_id, MIN(ts) AS churn_ts FROM conf GROUP BY 1),
+pick AS (
+  SELECT c.user_id, c.churn_ts, MAX(f.level) AS level,
+         MAX(f.registration) FILTER (WHERE f.level = (SELECT MAX(g.level) FROM conf g
+                                                     WHERE g.user_id = c.user_id AND g.ts = c.churn_ts)) AS reg
+  FROM churn c JOIN conf f ON f.user_id = c.user_id AND f.ts = c.churn_ts GROUP BY 1, 2
+)
+SELECT p.user_id, p.churn_ts,
+       (SELECT COUNT(*) FROM user_events e WHERE e.user_id = p.user_id AND e.page = 'NextSong'
+          AND e.ts < p.churn_ts) AS plays_before,
+       p.level AS level_at_churn,
+       CAST(trunc((p.churn_ts - p.reg) / 86400000) AS BIGINT) AS days_registered
+FROM pick p
+""")
+
+WEEKLY_RETENTION_COHORTS_SQL = _over_events("""
+, w AS (SELECT DISTINCT user_id, CAST(date_trunc('week', event_date) AS DATE) AS week
+        FROM user_events WHERE user_id IS NOT NULL),
+c AS (SELECT user_id, MIN(week) AS cohort_week FROM w GROUP BY 1),
+sizes AS (SELECT cohort_week, COUNT(*) AS cohort_size FROM c GROUP BY 1)
+SELECT c.cohort_week, CAST((w.week - c.cohort_week) // 7 AS INTEGER) AS weeks_after,
+       COUNT(*) AS active_users, ANY_VALUE(s.cohort_size) AS cohort_size
+FROM w JOIN c USING (user_id) JOIN sizes s ON s.cohort_week = c.cohort_week
+GROUP BY 1, 2
+""")
+
+LISTENING_TIME_DAILY_SQL = _over_events("""
+SELECT user_id, event_date, COUNT(*) AS plays, COALESCE(SUM(length), 0.0) AS listen_seconds
+FROM user_events WHERE page = 'NextSong' AND user_id IS NOT NULL GROUP BY 1, 2
+""")
+
+USER_FEEDBACK_COUNTS_SQL = _over_events("""
+SELECT user_id,
+       COUNT(*) FILTER (WHERE page = 'Thumbs Up') AS thumbs_up,
+       COUNT(*) FILTER (WHERE page = 'Thumbs Down') AS thumbs_down,
+       COUNT(*) FILTER (WHERE page = 'Add to Playlist') AS playlist_adds,
+       COUNT(*) FILTER (WHERE page = 'Add Friend') AS friend_adds,
+       COUNT(*) FILTER (WHERE page = 'Roll Advert') AS adverts,
+       COUNT(*) FILTER (WHERE page = 'NextSong') AS plays
+FROM user_events WHERE user_id IS NOT NULL GROUP BY 1
+""")
+
+ADS_PER_FREE_USER_DAILY_SQL = _over_events("""
+SELECT event_date, COUNT(*) FILTER (WHERE page = 'Roll Advert' AND level = 'free') AS adverts,
+       COUNT(DISTINCT CASE WHEN level = 'free' THEN user_id END) AS free_users,
+       CASE WHEN COUNT(DISTINCT CASE WHEN level = 'free' THEN user_id END) > 0
+            THEN (COUNT(*) FILTER (WHERE page = 'Roll Advert' AND level = 'free'))
+                 / COUNT(DISTINCT CASE WHEN level = 'free' THEN user_id END) END AS adverts_per_free_user
+FROM user_events GROUP BY 1
+""")

@@ -95,3 +95,66 @@ def resolve_artist_conflicts(catalog: DataFrame) -> DataFrame:
         F.col("p.latitude").cast("double").alias("latitude"), F.col("p.longitude").cast("double").alias("longitude"),
         F.col("songs").cast("long"), F.col("variants").cast("long"),
     )
+
+
+# --------------------------------------------------------------------------
+# Reference statements (DuckDB dialect) over the decoded input tables.
+# --------------------------------------------------------------------------
+
+CATALOG_ARTIST_STATS_SQL = """
+WITH durations AS (
+  SELECT artist_id, AVG(duration) AS avg_duration
+  FROM (SELECT DISTINCT artist_id, song_id, duration FROM song_catalog) GROUP BY 1
+)
+SELECT c.artist_id, COUNT(DISTINCT c.song_id) AS songs,
+       COUNT(DISTINCT c.song_id) FILTER (WHERE c.year > 0) AS dated_songs,
+       CAST(MIN(c.year) FILTER (WHERE c.year > 0) AS INTEGER) AS first_year,
+       CAST(MAX(c.year) FILTER (WHERE c.year > 0) AS INTEGER) AS last_year,
+       ANY_VALUE(d.avg_duration) AS avg_duration
+FROM song_catalog c JOIN durations d USING (artist_id) GROUP BY 1
+"""
+
+CATALOG_SONGS_BY_DECADE_SQL = """
+SELECT CASE WHEN year > 0 THEN CAST((year // 10) * 10 AS INTEGER) END AS decade,
+       COUNT(DISTINCT song_id) AS songs, COUNT(DISTINCT artist_id) AS artists
+FROM song_catalog GROUP BY 1
+"""
+
+ARTIST_GEO_GRID_SQL = """
+SELECT CAST(floor(artist_latitude / 10) * 10 AS INTEGER) AS lat_cell,
+       CAST(floor(artist_longitude / 10) * 10 AS INTEGER) AS lon_cell,
+       COUNT(DISTINCT artist_id) AS artists, COUNT(DISTINCT song_id) AS songs
+FROM song_catalog WHERE artist_latitude IS NOT NULL AND artist_longitude IS NOT NULL GROUP BY 1, 2
+"""
+
+RESOLVE_ARTIST_CONFLICTS_SQL = """
+WITH names AS (SELECT artist_id, artist_name, COUNT(*) AS n FROM song_catalog GROUP BY 1, 2),
+name_pick AS (
+  SELECT artist_id, artist_name AS name FROM (
+    SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY n DESC, artist_name ASC) AS r FROM names)
+  WHERE r = 1
+),
+places AS (
+  SELECT artist_id, artist_location, artist_latitude, artist_longitude, COUNT(*) AS n
+  FROM song_catalog GROUP BY 1, 2, 3, 4
+),
+place_pick AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY artist_id ORDER BY n DESC,
+        CASE WHEN artist_location IS NULL OR artist_location = '' THEN 1 ELSE 0 END,
+        CASE WHEN artist_latitude IS NULL OR artist_longitude IS NULL THEN 1 ELSE 0 END,
+        artist_location ASC NULLS LAST, artist_latitude ASC NULLS LAST, artist_longitude ASC NULLS LAST) AS r
+    FROM places)
+  WHERE r = 1
+),
+counts AS (
+  SELECT artist_id, COUNT(DISTINCT song_id) AS songs,
+         COUNT(DISTINCT {'n': artist_name, 'l': artist_location, 'a': artist_latitude, 'o': artist_longitude})
+           AS variants
+  FROM song_catalog GROUP BY 1
+)
+SELECT n.artist_id, n.name, p.artist_location AS location, p.artist_latitude AS latitude,
+       p.artist_longitude AS longitude, c.songs, c.variants
+FROM name_pick n JOIN place_pick p USING (artist_id) JOIN counts c USING (artist_id)
+"""

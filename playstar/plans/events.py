@@ -46,3 +46,19 @@ def unique_plays(listen_events: DataFrame) -> DataFrame:
     """Distinct song-play events. The page filter is applied before the
     duplicate removal so it reaches the scan."""
     return unique_events(listen_events.where(is_play()))
+
+
+# Reference statements (DuckDB dialect) of the shared event views, composed
+# into the reports' reference statements.
+_LOG_COLUMN_LIST = ", ".join(S.LOG_COLUMNS)
+
+UNIQUE_EVENTS_SQL = f"unique_events AS (SELECT DISTINCT {_LOG_COLUMN_LIST} FROM listen_events)"
+
+USER_EVENTS_SQL = f"""{UNIQUE_EVENTS_SQL},
+user_events AS (
+  SELECT *, CAST(NULLIF(userId, '') AS INTEGER) AS user_id,
+         CAST(make_timestamp(ts * 1000) AS DATE) AS event_date
+  FROM unique_events
+  WHERE userId = '' OR (regexp_full_match(userId, '-?[0-9]+')
+                        AND TRY_CAST(userId AS BIGINT) BETWEEN -2147483648 AND 2147483647)
+)"""

@@ -120,3 +120,49 @@ def normalized_catalog_match(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     joined = rows.join(m, (rows["artist"] == F.col("m.m_artist")) & (rows["song"] == F.col("m.m_song")))
     keys = ["start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
     return joined.groupBy(*keys).agg(F.max("exact").alias("exact_match"))
+
+
+# --------------------------------------------------------------------------
+# Reference statements (DuckDB dialect) over the decoded input tables.
+# --------------------------------------------------------------------------
+
+_CATALOG_KEYS_SQL = """keys AS (
+  SELECT DISTINCT artist_name, title FROM song_catalog WHERE artist_name IS NOT NULL AND title IS NOT NULL
+)"""
+
+UNMATCHED_PLAYS_SQL = f"""
+WITH {_CATALOG_KEYS_SQL}
+SELECT p.artist, p.song, COUNT(*) AS plays, COUNT(DISTINCT NULLIF(p.userId, '')) AS users,
+       MIN(p.ts) AS first_ts, MAX(p.ts) AS last_ts
+FROM listen_events p LEFT JOIN keys k ON k.artist_name = p.artist AND k.title = p.song
+WHERE p.page = 'NextSong' AND k.artist_name IS NULL
+GROUP BY 1, 2
+"""
+
+AMBIGUOUS_CATALOG_MATCHES_SQL = """
+WITH amb AS (
+  SELECT artist_name, title, COUNT(DISTINCT song_id) AS song_ids, COUNT(*) AS catalog_rows
+  FROM song_catalog WHERE artist_name IS NOT NULL AND title IS NOT NULL
+  GROUP BY 1, 2 HAVING COUNT(DISTINCT song_id) >= 2
+),
+plays AS (SELECT artist, song, COUNT(*) AS plays FROM listen_events WHERE page = 'NextSong' GROUP BY 1, 2)
+SELECT a.artist_name, a.title, a.song_ids, a.catalog_rows, COALESCE(p.plays, 0) AS plays
+FROM amb a LEFT JOIN plays p ON p.artist = a.artist_name AND p.song = a.title
+"""
+
+
+def _match_rate_sql() -> str:
+    from playstar.schemas import LOG_COLUMNS
+
+    cols = ", ".join(LOG_COLUMNS)
+    return f"""
+WITH {_CATALOG_KEYS_SQL},
+plays AS (SELECT DISTINCT {cols} FROM listen_events WHERE page = 'NextSong')
+SELECT CAST(make_timestamp(p.ts * 1000) AS DATE) AS play_date, COUNT(*) AS plays,
+       COUNT(k.artist_name) AS matched, COUNT(k.artist_name) / COUNT(*) AS match_rate
+FROM plays p LEFT JOIN keys k ON k.artist_name = p.artist AND k.title = p.song
+GROUP BY 1
+"""
+
+
+CATALOG_MATCH_RATE_DAILY_SQL = _match_rate_sql()

@@ -114,3 +114,105 @@ def users_level_history(typed_events: DataFrame) -> DataFrame:
         millis_to_timestamp(F.lead("_from").over(next_span)).alias("valid_to"),
         F.col("events").cast("long"),
     )
+
+
+# --------------------------------------------------------------------------
+# Reference statements (DuckDB dialect) over the decoded input tables.
+# --------------------------------------------------------------------------
+
+_COLS = ", ".join(S.LOG_COLUMNS)
+
+DEDUP_LOG_EVENTS_SQL = f"""
+SELECT {_COLS}, MIN(log_file) AS log_file, COUNT(*) AS copies FROM listen_events GROUP BY {_COLS}
+"""
+
+LATE_ARRIVALS_REPORT_SQL = """
+WITH r AS (
+  SELECT log_file, CAST(regexp_extract(log_file, '(\\d{4}-\\d{2}-\\d{2})', 1) AS DATE) AS file_date,
+         CAST(make_timestamp(ts * 1000) AS DATE) AS event_date
+  FROM listen_events
+)
+SELECT log_file, ANY_VALUE(file_date) AS file_date, COUNT(*) AS rows,
+       COUNT(*) FILTER (WHERE event_date < file_date) AS late_rows,
+       CAST(COALESCE(MAX(file_date - event_date) FILTER (WHERE event_date < file_date), 0) AS INTEGER)
+         AS max_days_late
+FROM r GROUP BY 1
+"""
+
+
+def _repeat_listens_sql() -> str:
+    from playstar.plans.events import USER_EVENTS_SQL
+
+    return f"""
+WITH {USER_EVENTS_SQL}
+SELECT user_id, artist, song, COUNT(*) AS plays, MIN(ts) AS first_ts, MAX(ts) AS last_ts
+FROM user_events WHERE page = 'NextSong' AND user_id IS NOT NULL
+GROUP BY 1, 2, 3 HAVING COUNT(*) >= 5
+"""
+
+
+def _transitions_sql() -> str:
+    return f"""
+WITH plays AS (SELECT DISTINCT {_COLS} FROM listen_events WHERE page = 'NextSong'),
+seq AS (
+  SELECT artist AS from_artist, song AS from_song,
+         lead(artist) OVER w AS to_artist, lead(song) OVER w AS to_song,
+         lead(1) OVER w AS has_next
+  FROM plays
+  WINDOW w AS (PARTITION BY sessionId ORDER BY ts ASC NULLS FIRST, itemInSession ASC NULLS FIRST,
+               artist ASC NULLS FIRST, song ASC NULLS FIRST)
+)
+SELECT from_artist, from_song, to_artist, to_song, COUNT(*) AS transitions
+FROM seq WHERE has_next IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+
+def _sessionize_sql() -> str:
+    from playstar.plans.events import USER_EVENTS_SQL
+
+    return f"""
+WITH {USER_EVENTS_SQL},
+marked AS (
+  SELECT user_id, ts, page, sessionId,
+         CASE WHEN lag(ts) OVER (PARTITION BY user_id ORDER BY ts) IS NULL
+                OR ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) >= 1800000 THEN 1 ELSE 0 END AS new_s
+  FROM user_events WHERE user_id IS NOT NULL
+),
+numbered AS (
+  SELECT *, SUM(new_s) OVER (PARTITION BY user_id ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s
+  FROM marked
+)
+SELECT user_id, MIN(ts) AS session_start, MAX(ts) AS session_end, COUNT(*) AS events,
+       COUNT(*) FILTER (WHERE page = 'NextSong') AS plays, COUNT(DISTINCT sessionId) AS app_sessions
+FROM numbered GROUP BY user_id, s
+"""
+
+
+def _level_history_sql() -> str:
+    from playstar.plans.star import TYPED_EVENTS_SQL
+
+    return f"""
+WITH {TYPED_EVENTS_SQL},
+ev AS (SELECT userId AS user_id, level, ts, itemInSession FROM typed_events WHERE userId IS NOT NULL),
+marked AS (
+  SELECT *, CASE WHEN row_number() OVER w = 1 OR lag(level) OVER w IS DISTINCT FROM level THEN 1 ELSE 0 END AS new_s
+  FROM ev
+  WINDOW w AS (PARTITION BY user_id ORDER BY ts, itemInSession NULLS FIRST, level NULLS FIRST)
+),
+spans AS (
+  SELECT user_id, level, MIN(ts) AS f, COUNT(*) AS events, s FROM (
+    SELECT *, SUM(new_s) OVER (PARTITION BY user_id ORDER BY ts, itemInSession NULLS FIRST, level NULLS FIRST
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS s
+    FROM marked)
+  GROUP BY user_id, level, s
+)
+SELECT user_id, level, make_timestamp(f * 1000) AS valid_from,
+       make_timestamp(lead(f) OVER (PARTITION BY user_id ORDER BY s) * 1000) AS valid_to, events
+FROM spans
+"""
+
+
+REPEAT_LISTENS_SQL = _repeat_listens_sql()
+NEXT_SONG_TRANSITIONS_SQL = _transitions_sql()
+SESSIONIZE_BY_GAP_SQL = _sessionize_sql()
+USERS_LEVEL_HISTORY_SQL = _level_history_sql()
