@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from playstar.plans import activity, catalog, etl, events, matching, quality, reports, sequences, star
+from playstar.plans import activity, approx, catalog, etl, events, incremental, matching, quality, reports, sequences, star
+from playstar.session import new_run_id, warehouse_dir
 from playstar.sources import json_records as J
 from playstar.sources import tables as src
 from playstar.sources.store import TableStore
@@ -31,6 +32,16 @@ def _store(spark: SparkSession, job: str) -> TableStore:
     return TableStore(spark, f"playstar_{job}")
 
 
+def _fresh_store(spark: SparkSession, job: str) -> TableStore:
+    """A new catalog database for jobs whose tables carry state from run to
+    run (merges, appends): every call starts from an empty store."""
+    return TableStore(spark, f"playstar_{job}_{new_run_id().replace('-', '_')}")
+
+
+def _fresh_path(spark: SparkSession, job: str) -> str:
+    return f"{warehouse_dir(spark)}/playstar_{job}/{new_run_id()}"
+
+
 def songplays_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact's distinct matched plays, without ids (input of reports)."""
     return star.songplay_rows(_plays(spark, data_dir), _catalog(spark, data_dir))
@@ -293,3 +304,51 @@ def sessionize_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     typed = star.type_log_rows(src.listen_events(spark, data_dir)).withColumnRenamed("userId", "user_id")
     return sequences.users_level_history(typed)
+
+
+# ---- incremental and partitioned loads -----------------------------------------
+
+def append_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    plays = star.type_log_rows(star.plays_of(src.listen_events(spark, data_dir)), keep=("log_file",))
+    return incremental.append_daily_batches(plays, _catalog(spark, data_dir),
+                                            _fresh_path(spark, "append_daily_batches"))
+
+
+def upsert_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    plays = star.type_log_rows(star.plays_of(src.listen_events(spark, data_dir)), keep=("log_file",))
+    return incremental.upsert_users_current(_fresh_store(spark, "upsert_users_current"), plays, new_run_id())
+
+
+def backfill_staging_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    staged = incremental.staged_by_file_date(src.listen_events(spark, data_dir))
+    path = _fresh_path(spark, "backfill_staging_day")
+    incremental.backfill_staging_days(staged, path)
+    return incremental.partition_counts(spark, path)
+
+
+def write_songplays_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return incremental.write_songplays_by_month(build_songplays(spark, data_dir),
+                                                _fresh_path(spark, "write_songplays_by_month"))
+
+
+# ---- approximate answers and samples ---------------------------------------------
+
+def approx_distinct_listeners_per_song(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_listeners_per_song(songplays_rows(spark, data_dir))
+
+
+def approx_daily_unique_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_unique_users(src.listen_events(spark, data_dir))
+
+
+def approx_session_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_session_duration_quantiles(session_summary(spark, data_dir))
+
+
+def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.heavy_hitter_songs(star.plays_of(src.listen_events(spark, data_dir)))
+
+
+def sample_plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    plays = approx.first_arrivals(star.plays_of(src.listen_events(spark, data_dir)))
+    return approx.sample_by_level(plays, {"free": 0.05, "paid": 0.01}, seed=42)

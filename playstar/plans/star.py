@@ -91,7 +91,14 @@ def match_catalog(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 def songplay_rows(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     """The fact's eight business columns, one row per distinct matched play
     (repeated deliveries and plays within one second merge)."""
+    return songplay_rows_by(plays, catalog)
+
+
+def songplay_rows_by(plays: DataFrame, catalog: DataFrame, *carry: str) -> DataFrame:
+    """``songplay_rows`` with extra play columns ``carry`` (such as a batch
+    date) kept in front and taking part in the duplicate removal."""
     p = plays.where(F.col("artist").isNotNull() & F.col("song").isNotNull()).select(
+        *carry,
         millis_to_second("ts").alias("start_time"),
         F.col("userId").alias("user_id"),
         "level",
@@ -106,6 +113,7 @@ def songplay_rows(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     matched = match_catalog(p, c)
     return matched.select(
+        *[f"p.{k}" for k in carry],
         "p.start_time", "p.user_id", "p.level", "c.song_id", "c.artist_id",
         "p.session_id", "p.location", "p.user_agent",
     ).distinct()
