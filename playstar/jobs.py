@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from playstar.plans import activity, approx, catalog, etl, events, incremental, matching, quality, reports, sequences, star
+from playstar.plans import activity, approx, catalog, graph, etl, events, incremental, matching, quality, reports, sequences, star
 from playstar.session import new_run_id, warehouse_dir
 from playstar.sources import json_records as J
 from playstar.sources import tables as src
@@ -352,3 +352,10 @@ def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     plays = approx.first_arrivals(star.plays_of(src.listen_events(spark, data_dir)))
     return approx.sample_by_level(plays, {"free": 0.05, "paid": 0.01}, seed=42)
+
+
+# ---- graphs ------------------------------------------------------------------------
+
+def song_transition_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    edges = next_song_transitions(spark, data_dir)
+    return graph.pagerank(edges, ["artist", "song"], "transitions")

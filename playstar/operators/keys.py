@@ -4,10 +4,10 @@ A global ``row_number()`` puts every row into one task, and
 ``monotonically_increasing_id`` alone leaves gaps that depend on the
 partitioning. Instead the rows are range-partitioned and sorted on the
 ordering columns (Spark samples the keys, so partitions come out balanced even
-when a few values are very frequent), the sorted partitions are checkpointed to
-fix their boundaries, each row's position inside its partition is read off, and
-a per-partition offset (a table with one row per partition) turns that into
-the global rank.
+when a few values are very frequent), each row's partition and position inside
+its sorted partition are recorded and written to the checkpoint folder, and a
+per-partition offset (a table with one row per partition) turns the position
+into the global rank.
 """
 
 from __future__ import annotations
@@ -42,13 +42,15 @@ def assign_dense_ids(
     spark = df.sparkSession
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [_asc(c) for c in order_by]
-    ordered = cut_lineage(df.repartitionByRange(max(n, 1), *keys).sortWithinPartitions(*keys))
-    positioned = ordered.select(
-        "*",
-        F.spark_partition_id().alias("_pid"),
-    ).withColumn(
-        "_pos",
-        F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), _POSITION_BITS),
+    # Partition index and position inside the sorted partition are read in
+    # the same task that sorts, then written with the rows, so they stay
+    # consistent however the written table is split when read back.
+    ordered = df.repartitionByRange(max(n, 1), *keys).sortWithinPartitions(*keys)
+    positioned = cut_lineage(
+        ordered.select("*", F.spark_partition_id().alias("_pid")).withColumn(
+            "_pos",
+            F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), _POSITION_BITS),
+        )
     )
     # One row per partition: the size of the offset table is bounded by the
     # partition count, never by the data, so broadcasting it is safe.

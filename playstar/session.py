@@ -7,6 +7,7 @@ both read from the session.
 
 from __future__ import annotations
 
+import itertools
 import uuid
 from datetime import datetime, timezone
 
@@ -56,11 +57,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+_SESSION_TAG: str | None = None
+_counter = itertools.count()
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint: the rows are written to shared storage, so a lost
-    executor costs a re-read, not a recomputation of the whole plan."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write the rows as a Parquet table below the shared checkpoint folder
+    and read them back: later plans start from that scan (with its file
+    statistics), and a lost executor costs a re-read of the written files,
+    not a recomputation of everything before."""
+    global _SESSION_TAG
+    if _SESSION_TAG is None:
+        _SESSION_TAG = new_run_id()
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/playstar-{_SESSION_TAG}/t{next(_counter):06d}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def new_run_id() -> str:
