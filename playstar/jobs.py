@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from playstar.plans import activity, approx, catalog, graph, etl, events, incremental, matching, quality, reports, sequences, star
+from playstar.plans import activity, approx, catalog, graph, ml, etl, events, incremental, matching, quality, reports, sequences, star
 from playstar.session import new_run_id, warehouse_dir
 from playstar.sources import json_records as J
 from playstar.sources import tables as src
@@ -359,3 +359,21 @@ def sample_plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
 def song_transition_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = next_song_transitions(spark, data_dir)
     return graph.pagerank(edges, ["artist", "song"], "transitions")
+
+
+# ---- models ------------------------------------------------------------------------
+
+def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.churn_prediction(_user_events(spark, data_dir))
+
+
+def upgrade_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.upgrade_propensity(_user_events(spark, data_dir))
+
+
+def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.song_recommendations(songplays_rows(spark, data_dir))
+
+
+def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ml.user_segments(_user_events(spark, data_dir))
