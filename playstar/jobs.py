@@ -17,6 +17,9 @@ from playstar.session import new_run_id, warehouse_dir
 from playstar.sources import json_records as J
 from playstar.sources import tables as src
 from playstar.sources.store import TableStore
+from playstar.streaming import core as stream_core
+from playstar.streaming import queries as streams
+from playstar import schemas
 
 
 def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -377,3 +380,81 @@ def song_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.user_segments(_user_events(spark, data_dir))
+
+
+# ---- streaming ---------------------------------------------------------------------
+
+def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The activity log read as a stream of files, in arrival order."""
+    return stream_core.file_stream(spark, src.table_glob(data_dir, "listen_events"), schemas.LISTEN_EVENTS_SCHEMA)
+
+
+def _stream_paths(spark: SparkSession, job: str) -> tuple[str, str]:
+    base = _fresh_path(spark, job)
+    return f"{base}/output", f"{base}/checkpoint"
+
+
+def _windowed_job(spark: SparkSession, data_dir: str, job: str, build, keys, columns) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, job)
+    sink = stream_core.ChangelogSink(out)
+    streams.windowed_to_sink(build(_event_stream(spark, data_dir)), sink, checkpoint)
+    return streams.read_final(spark, sink, keys, columns)
+
+
+def stream_plays_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _windowed_job(spark, data_dir, "stream_plays_per_window", streams.plays_per_window,
+                         ["window_start"], ["window_start", "window_end", "plays", "paid_plays"])
+
+
+def stream_error_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _windowed_job(spark, data_dir, "stream_error_counts_hourly", streams.error_counts_hourly,
+                         ["window_start"], ["window_start", "window_end", "errors"])
+
+
+def stream_trending_songs_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    counts = _windowed_job(spark, data_dir, "stream_trending_songs_hourly", streams.song_counts_hourly,
+                           ["window_start", "artist", "song"], ["window_start", "artist", "song", "plays"])
+    return streams.top_songs_per_window(counts)
+
+
+def stream_user_level_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _windowed_job(spark, data_dir, "stream_user_level_state", streams.user_level_state,
+                         ["user_id"], ["user_id", "level", "last_ts", "events"])
+
+
+def _deduplicated_stream(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, job)
+    streams.dedup_stream(_event_stream(spark, data_dir), out, checkpoint)
+    return spark.read.parquet(out).select(*schemas.LOG_COLUMNS, "log_file")
+
+
+def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _deduplicated_stream(spark, data_dir, "stream_dedup_events")
+
+
+def stream_sessions_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    unique = _deduplicated_stream(spark, data_dir, "stream_sessions_by_gap")
+    user_rows = events.with_user(unique.where(F.col("userId") != ""))
+    return sequences.sessionize_by_gap(user_rows, with_app_sessions=False)
+
+
+def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, "stream_songplays")
+    streams.songplays_stream(_event_stream(spark, data_dir), _catalog(spark, data_dir), out, checkpoint)
+    return spark.read.parquet(out).select(*schemas.SONGPLAY_BUSINESS_COLUMNS)
+
+
+def stream_load_log_files(spark: SparkSession, log_dir: str, json_paths_df: DataFrame, out_dir: str,
+                          files_per_batch: int = 8) -> DataFrame:
+    """Stage the log files below ``log_dir`` as they arrive, each file read
+    whole, up to ``files_per_batch`` files per micro-batch; returns the
+    staged rows. Rerunning with the same ``out_dir`` resumes from its
+    checkpoint and loads only files not loaded yet."""
+    mapping = J.json_path_mapping(json_paths_df)
+    streams.load_log_files_stream(
+        spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", True).text(log_dir)
+        .select("value", F.col("_metadata.file_path").alias("_arrival_file")),
+        mapping, f"{out_dir}/staging_events", f"{out_dir}/quarantine", f"{out_dir}/checkpoint",
+    )
+    return spark.read.parquet(f"{out_dir}/staging_events").select(*schemas.STAGING_EVENTS.columns)

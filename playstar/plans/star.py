@@ -94,9 +94,11 @@ def songplay_rows(plays: DataFrame, catalog: DataFrame) -> DataFrame:
     return songplay_rows_by(plays, catalog)
 
 
-def songplay_rows_by(plays: DataFrame, catalog: DataFrame, *carry: str) -> DataFrame:
+def songplay_rows_by(plays: DataFrame, catalog: DataFrame, *carry: str, distinct: bool = True) -> DataFrame:
     """``songplay_rows`` with extra play columns ``carry`` (such as a batch
-    date) kept in front and taking part in the duplicate removal."""
+    date) kept in front and taking part in the duplicate removal.
+    ``distinct=False`` leaves duplicate removal to the caller (a stream
+    removes them with a watermark)."""
     p = plays.where(F.col("artist").isNotNull() & F.col("song").isNotNull()).select(
         *carry,
         millis_to_second("ts").alias("start_time"),
@@ -111,12 +113,12 @@ def songplay_rows_by(plays: DataFrame, catalog: DataFrame, *carry: str) -> DataF
     c = catalog.where(F.col("artist_name").isNotNull() & F.col("title").isNotNull()).select(
         "artist_name", "title", "song_id", "artist_id"
     )
-    matched = match_catalog(p, c)
-    return matched.select(
+    matched = match_catalog(p, c).select(
         *[f"p.{k}" for k in carry],
         "p.start_time", "p.user_id", "p.level", "c.song_id", "c.artist_id",
         "p.session_id", "p.location", "p.user_agent",
-    ).distinct()
+    )
+    return matched.distinct() if distinct else matched
 
 
 def build_songplays(plays: DataFrame, catalog: DataFrame, start_id: int = 0) -> DataFrame:

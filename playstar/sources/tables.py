@@ -9,6 +9,12 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A path pattern matching exactly the table, usable as a streaming file
+    source (which needs a folder or a pattern, not a single file)."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one input table; projections and filters applied later reach the
     Parquet reader (column pruning, pushed filters, row-group skipping)."""
