@@ -73,7 +73,7 @@ class TableStore:
         return self.spark.table(self.qualified(name))
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """(table_name, row_count) of published tables, as one union of
