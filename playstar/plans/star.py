@@ -38,9 +38,10 @@ def type_log_rows(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     (such as ``log_file``) to carry along after the staging columns.
     """
     typed, bad = {}, []
+    source_types = dict(events.dtypes)
     for f in S.STAGING_EVENTS.schema.fields:
         src = F.col(f.name)
-        src_type = dict(events.dtypes).get(f.name)
+        src_type = source_types.get(f.name)
         if src_type == "string" and f.dataType.simpleString() != "string":
             value, flag = convert(src, f.dataType)
         elif src_type == f.dataType.simpleString():

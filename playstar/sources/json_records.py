@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from playstar import schemas as S
 from playstar.functions.coerce import convert, is_empty
 from playstar.functions.timefns import millis_to_timestamp
+from playstar.sources.tables import spread_for_cpu
 
 LOADED, REJECTED, SKIPPED = "loaded", "rejected", "skipped"
 STATUS, REASON = "_status", "_reason"
@@ -96,6 +97,8 @@ def parse_records(
 ) -> DataFrame:
     """Parse and type every record; returns the input columns, the typed
     staging columns, and the ``_status`` / ``_reason`` of each row."""
+    if not records.isStreaming:
+        records = spread_for_cpu(records)
     text = F.col(text_col)
     variant = F.try_parse_json(text)
     raw_names = [f"_raw_{i}" for i in range(len(mapping.fields))]

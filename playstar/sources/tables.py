@@ -21,6 +21,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over all cores when ``df`` has fewer partitions
+    than the cluster has cores; otherwise return it unchanged. Worth it only
+    before CPU-heavy per-row work such as JSON parsing: for light work the
+    extra exchange costs more than the parallelism gains."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def listen_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded activity-log rows, one per log line, with the file they came from."""
     return read_table(spark, data_dir, "listen_events")
