@@ -11,6 +11,7 @@ nothing is doubled and nothing of the stopped run becomes visible.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +63,18 @@ class TableStore:
 
     def replace(self, tables: dict[str, DataFrame], sort_keys: dict[str, str] | None = None,
                 run_id: str | None = None) -> dict[str, str]:
-        """Write every table completely, then publish all of them."""
+        """Write every table completely, then publish all of them.
+
+        The tables are independent, so their writes are submitted as
+        concurrent Spark jobs; the first failure is raised after all writes
+        have finished, and then nothing is published."""
         run_id = run_id or new_run_id()
         sort_keys = sort_keys or {}
-        versions = {n: self.stage(n, df, run_id, sort_key=sort_keys.get(n)) for n, df in tables.items()}
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {
+                n: pool.submit(self.stage, n, df, run_id, sort_keys.get(n)) for n, df in tables.items()
+            }
+        versions = {n: f.result() for n, f in futures.items()}
         self.publish(versions)
         return versions
 
