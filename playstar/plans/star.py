@@ -269,3 +269,38 @@ SELECT start_time, CAST(hour(start_time) AS INTEGER) AS hour, CAST(day(start_tim
        CAST(year(start_time) AS INTEGER) AS year, CAST(dayofweek(start_time) AS INTEGER) AS weekday
 FROM times
 """
+
+MATCH_PLAYS_TO_CATALOG_SQL = """
+SELECT p.ts, p.userId, p.sessionId, p.itemInSession, p.log_file, c.song_id, c.artist_id, c.song_file
+FROM listen_events p JOIN song_catalog c ON p.artist = c.artist_name AND p.song = c.title
+WHERE p.page = 'NextSong'
+"""
+
+SONGPLAYS_ENRICHED_SQL = f"""
+WITH {TYPED_EVENTS_SQL}, {SONGPLAY_ROWS_SQL},
+fact AS (
+  SELECT CAST(row_number() OVER (ORDER BY start_time NULLS FIRST, user_id NULLS FIRST, level NULLS FIRST,
+           song_id NULLS FIRST, artist_id NULLS FIRST, session_id NULLS FIRST, location NULLS FIRST,
+           user_agent NULLS FIRST) - 1 AS BIGINT) AS songplay_id, *
+  FROM songplay_rows
+),
+users AS (SELECT DISTINCT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+          FROM typed_plays),
+songs AS (SELECT DISTINCT song_id, title, artist_id, CAST(year AS INTEGER) AS year,
+                 CAST(duration AS DECIMAL(18,5)) AS duration FROM song_catalog),
+artists AS (SELECT DISTINCT artist_id, artist_name AS name, artist_location AS location,
+                   CAST(artist_latitude AS DECIMAL(18,5)) AS latitude,
+                   CAST(artist_longitude AS DECIMAL(18,5)) AS longitude FROM song_catalog),
+times AS (SELECT DISTINCT start_time FROM songplay_rows
+          UNION SELECT DISTINCT make_timestamp((ts // 1000) * 1000000) FROM typed_plays)
+SELECT f.*, u.first_name, u.last_name, u.gender, s.title, s.year, s.duration,
+       a.name AS artist_name, a.location AS artist_location, a.latitude, a.longitude,
+       CAST(hour(t.start_time) AS INTEGER) AS hour, CAST(day(t.start_time) AS INTEGER) AS day,
+       CAST(weekofyear(t.start_time) AS INTEGER) AS week, CAST(month(t.start_time) AS INTEGER) AS month,
+       CAST(dayofweek(t.start_time) AS INTEGER) AS weekday
+FROM fact f
+LEFT JOIN users u ON u.user_id = f.user_id AND u.level = f.level
+LEFT JOIN songs s ON s.song_id = f.song_id
+LEFT JOIN artists a ON a.artist_id = f.artist_id
+LEFT JOIN times t ON t.start_time = f.start_time
+"""
