@@ -115,12 +115,47 @@ def populate_star(store: TableStore, plays: DataFrame, catalog: DataFrame, run_i
     return store.row_counts(STAR_NAMES)
 
 
-def run_etl(store: TableStore, raw_lines: DataFrame, json_paths: DataFrame, song_files: DataFrame) -> DataFrame:
-    """The whole job; rerunning it, also after a stop part-way, replaces
-    every table and gives the same tables as one clean run."""
+def reset_tables(store: TableStore) -> DataFrame:
+    """Drop the seven tables and create them empty; returns their (zero)
+    row counts."""
+    store.reset_tables(S.ALL_TABLES)
+    return store.row_counts(ALL_NAMES)
+
+
+def append_star(store: TableStore, plays: DataFrame, catalog: DataFrame) -> None:
+    """Insert the star rows into the existing tables by position, without
+    replacing anything: the original warehouse job's behaviour, where a
+    second run without a reset doubles every table. Fact ids continue from
+    the greatest stored id."""
+    start = 0
+    if store.exists("songplays"):
+        top = store.read("songplays").agg(F.max("songplay_id")).first()[0]
+        start = 0 if top is None else int(top) + 1
+    built = {
+        "songplays": star.build_songplays(plays, catalog, start_id=start),
+        "users": star.build_users(plays),
+        "songs": star.build_songs(catalog),
+        "artists": star.build_artists(catalog),
+        "time": star.build_time(plays),
+    }
+    for spec in S.STAR_TABLES:
+        store.insert(spec, built[spec.name])
+
+
+def run_etl(store: TableStore, raw_lines: DataFrame, json_paths: DataFrame, song_files: DataFrame,
+            mode: str = "overwrite") -> DataFrame:
+    """The whole job. ``mode='overwrite'`` (default) replaces every table,
+    so rerunning it, also after a stop part-way, gives the same tables as
+    one clean run. ``mode='append'`` inserts the star rows into the stored
+    tables as the original job did."""
+    if mode not in ("overwrite", "append"):
+        raise ValueError("mode must be 'overwrite' or 'append'")
     run_id = new_run_id()
     load_staging(store, raw_lines, json_paths, song_files, run_id)
     staged_events = store.read(S.STAGING_EVENTS.name)
     staged_songs = store.read(S.STAGING_SONGS.name)
-    populate_star(store, star.plays_of(staged_events), staged_songs, run_id)
+    if mode == "overwrite":
+        populate_star(store, star.plays_of(staged_events), staged_songs, run_id)
+    else:
+        append_star(store, star.plays_of(staged_events), staged_songs)
     return store.row_counts(ALL_NAMES)

@@ -17,6 +17,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstar.schemas import TableSpec
 from playstar.session import new_run_id, warehouse_dir
 
 
@@ -78,6 +79,53 @@ class TableStore:
         self.publish(versions)
         return versions
 
+    # ---- table lifecycle -------------------------------------------------
+
+    def create_tables(self, specs: Iterable[TableSpec]) -> list[str]:
+        """Create each table empty, with its declared schema, unless it
+        already exists; existing tables are left alone. Returns the names
+        created."""
+        created, versions = [], {}
+        run_id = new_run_id()
+        for spec in specs:
+            if self.exists(spec.name):
+                continue
+            empty = self.spark.createDataFrame([], spec.schema)
+            versions[spec.name] = self.stage(spec.name, empty, run_id)
+            created.append(spec.name)
+        self.publish(versions)
+        return created
+
+    def drop_tables(self, names: Iterable[str]) -> None:
+        """Remove the tables from the catalog (missing ones are ignored).
+        Their folders stay: a table's data is never deleted by a drop."""
+        for name in names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+
+    def reset_tables(self, specs: Iterable[TableSpec]) -> list[str]:
+        """Drop, then create every table empty."""
+        specs = list(specs)
+        self.drop_tables(s.name for s in specs)
+        return self.create_tables(specs)
+
+    def insert(self, spec: TableSpec, df: DataFrame) -> None:
+        """Append rows to a table by column position, as an INSERT without
+        a column list does: the i-th result column fills the i-th table
+        column. Existing rows are not consulted, so repeating an insert
+        repeats its rows."""
+        if len(df.columns) != len(spec.columns):
+            raise ValueError(f"{spec.name} has {len(spec.columns)} columns, the rows have {len(df.columns)}")
+        if not self.exists(spec.name):
+            self.create_tables([spec])
+        positional = df.toDF(*spec.columns).select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
+        )
+        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(spec.name)}").where(
+            F.col("col_name") == "Location"
+        ).first()["data_type"]
+        positional.write.mode("append").parquet(location)
+        self.spark.catalog.refreshTable(f"{self.database}.{spec.name}")
+
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
