@@ -2,9 +2,10 @@
 repeated listens, song-to-song transitions, gap-based sessions and level
 histories.
 
-Sequences are computed with window functions partitioned by session or
-user and ordered by time: Spark sorts each partition once and streams it,
-spilling to disk when a partition is large.
+Sequences (previous or next event, run starts) are computed with the
+range-partitioned operators of ``operators.sequence`` rather than windows
+partitioned by user or session, so one very active user or very long session
+is split over many tasks instead of running in one.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from playstar import schemas as S
 from playstar.functions.timefns import date_from_file_name, millis_to_timestamp, utc_date_of_millis
+from playstar.operators.sequence import carry_forward, position_rows, with_neighbour
 from playstar.plans.events import is_play
 
 SESSION_GAP_MS = 1_800_000
@@ -52,66 +54,77 @@ def repeat_listens(user_plays: DataFrame, min_plays: int = 5) -> DataFrame:
 
 def next_song_transitions(unique_plays: DataFrame) -> DataFrame:
     """Counts of (artist, song) followed directly by (artist, song) within a
-    session, plays ordered by ts, itemInSession, artist, song."""
-    w = Window.partitionBy("sessionId").orderBy(
-        F.col("ts").asc_nulls_first(), F.col("itemInSession").asc_nulls_first(),
-        F.col("artist").asc_nulls_first(), F.col("song").asc_nulls_first(),
+    session, plays ordered by ts, itemInSession, artist, song. The next play
+    is found with the range-partitioned sequence operator, so a very long
+    session is spread over many tasks."""
+    plays = unique_plays.select("sessionId", "ts", "itemInSession", "artist", "song", F.lit(1).alias("_one"))
+    positioned = position_rows(plays, ["sessionId"], ["ts", "itemInSession", "artist", "song"])
+    pairs = with_neighbour(positioned, ["sessionId"], ["artist", "song", "_one"], "next").where(
+        F.col("next__one").isNotNull()
     )
-    pairs = unique_plays.select(
+    return pairs.groupBy(
         F.col("artist").alias("from_artist"), F.col("song").alias("from_song"),
-        F.lead("artist").over(w).alias("to_artist"), F.lead("song").over(w).alias("to_song"),
-        F.lead(F.lit(1)).over(w).alias("_has_next"),
-    ).where(F.col("_has_next").isNotNull())
-    return pairs.groupBy("from_artist", "from_song", "to_artist", "to_song").agg(
-        F.count(F.lit(1)).cast("long").alias("transitions")
-    )
+        F.col("next_artist").alias("to_artist"), F.col("next_song").alias("to_song"),
+    ).agg(F.count(F.lit(1)).cast("long").alias("transitions"))
 
 
 def sessionize_by_gap(user_events: DataFrame, gap_ms: int = SESSION_GAP_MS,
                       with_app_sessions: bool = True) -> DataFrame:
     """Per user, a new session at the first event and after every gap of
-    ``gap_ms`` or more; one row per session."""
-    by_user = Window.partitionBy("user_id").orderBy("ts")
-    prev = F.lag("ts").over(by_user)
-    starts = user_events.where(F.col("user_id").isNotNull()).select(
-        "user_id", "ts", "page", "sessionId",
-        F.when(prev.isNull() | (F.col("ts") - prev >= gap_ms), 1).otherwise(0).alias("_new"),
-    )
-    numbered = starts.withColumn(
-        "_session", F.sum("_new").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ``gap_ms`` or more; one row per session.
+
+    The previous event of each event and the start of its session come from
+    the range-partitioned sequence operators (``operators.sequence``), so a
+    user with a huge history is spread over many tasks; the per-session
+    totals are then an ordinary partially aggregated group-by."""
+    events = user_events.where(F.col("user_id").isNotNull()).select("user_id", "ts", "page", "sessionId")
+    positioned = position_rows(events, ["user_id"], ["ts"])
+    with_prev = with_neighbour(positioned, ["user_id"], ["ts"], "previous")
+    starts = with_prev.withColumn(
+        "_start",
+        F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") >= gap_ms), F.col("ts")),
     )
+    sessions = carry_forward(starts, ["user_id"], "_start", "session_start")
     aggs = [
-        F.min("ts").cast("long").alias("session_start"),
         F.max("ts").cast("long").alias("session_end"),
         F.count(F.lit(1)).cast("long").alias("events"),
         F.count_if(is_play()).cast("long").alias("plays"),
     ]
     if with_app_sessions:
         aggs.append(F.count_distinct("sessionId").cast("long").alias("app_sessions"))
-    return numbered.groupBy("user_id", "_session").agg(*aggs).drop("_session")
+    return sessions.groupBy("user_id", F.col("session_start").cast("long").alias("session_start")).agg(*aggs)
 
 
 def users_level_history(typed_events: DataFrame) -> DataFrame:
     """Per user, maximal runs of consecutive events (by ts, itemInSession,
-    level) at one level, with the start of the next run as ``valid_to``."""
-    order = [F.col("ts"), F.col("itemInSession").asc_nulls_first(), F.col("level").asc_nulls_first()]
-    by_user = Window.partitionBy("user_id").orderBy(*order)
-    prev_level = F.lag("level").over(by_user)
-    marked = typed_events.where(F.col("user_id").isNotNull()).select(
-        "user_id", "level", "ts", "itemInSession",
-        F.when(F.row_number().over(by_user) == 1, F.lit(1))
-        .when(~prev_level.eqNullSafe(F.col("level")), F.lit(1)).otherwise(F.lit(0)).alias("_new"),
+    level) at one level, with the start of the next run as ``valid_to``.
+
+    Runs are found with the range-partitioned sequence operators: each
+    event's previous level marks run starts, each run start is carried
+    forward to the run's events, and each run's successor is the next run
+    of the same user. Run keys are global row positions, so two runs that
+    start at the same millisecond stay apart."""
+    events = typed_events.where(F.col("user_id").isNotNull()).select(
+        "user_id", "level", "ts", "itemInSession", F.lit(1).alias("_one")
+    )
+    positioned = position_rows(events, ["user_id"], ["ts", "itemInSession", "level"])
+    with_prev = with_neighbour(positioned, ["user_id"], ["level", "_one"], "previous")
+    starts = with_prev.withColumn(
+        "_start",
+        F.when(
+            F.col("prev__one").isNull() | ~F.col("prev_level").eqNullSafe(F.col("level")),
+            F.struct("_pid", "_pos"),
+        ),
     )
-    spans = marked.withColumn(
-        "_span", F.sum("_new").over(by_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).groupBy("user_id", "_span").agg(
+    runs = carry_forward(starts, ["user_id"], "_start", "_run").groupBy("user_id", "_run").agg(
         F.first("level").alias("level"), F.min("ts").alias("_from"), F.count(F.lit(1)).alias("events")
     )
-    next_span = Window.partitionBy("user_id").orderBy("_span")
-    return spans.select(
+    ordered_runs = position_rows(runs, ["user_id"], ["_run"])
+    with_next = with_neighbour(ordered_runs, ["user_id"], ["_from"], "next")
+    return with_next.select(
         "user_id", "level",
         millis_to_timestamp("_from").alias("valid_from"),
-        millis_to_timestamp(F.lead("_from").over(next_span)).alias("valid_to"),
+        millis_to_timestamp("next__from").alias("valid_to"),
         F.col("events").cast("long"),
     )
 
