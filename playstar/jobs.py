@@ -130,6 +130,14 @@ def load_audit_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.load_audit_by_file(J.parse_log_lines(src.raw_log_lines(spark, data_dir), mapping))
 
 
+def quarantine_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    mapping = J.json_path_mapping(src.json_paths(spark, data_dir))
+    return quality.quarantine_reason_counts(
+        J.parse_log_lines(src.raw_log_lines(spark, data_dir), mapping),
+        J.parse_song_files(src.song_files(spark, data_dir)),
+    )
+
+
 def null_constraint_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.null_constraint_report(src.raw_log_lines(spark, data_dir), src.json_paths(spark, data_dir),
                                           src.song_files(spark, data_dir))

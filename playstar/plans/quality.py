@@ -76,3 +76,24 @@ def load_audit_by_file(parsed_lines: DataFrame) -> DataFrame:
         "source_file",
         *[F.col(c).cast("long") for c in ("lines", "loaded", "rejected", "skipped", "first_ts", "last_ts")],
     )
+
+
+def quarantine_reason_counts(parsed_lines: DataFrame, parsed_songs: DataFrame) -> DataFrame:
+    """Rejected log lines and song files per staging table, source file date
+    and reason: where and why the load is losing input. Song files carry no
+    date (their folders are named by track id), so their date is null."""
+    from playstar.functions.timefns import date_from_file_name
+
+    events = parsed_lines.where(F.col(J.STATUS) == J.REJECTED).select(
+        F.lit("staging_events").alias("table_name"),
+        date_from_file_name("source_file").alias("file_date"),
+        F.col(J.REASON).alias("reason"),
+    )
+    songs = parsed_songs.where(F.col(J.STATUS) == J.REJECTED).select(
+        F.lit("staging_songs").alias("table_name"),
+        F.lit(None).cast("date").alias("file_date"),
+        F.col(J.REASON).alias("reason"),
+    )
+    return events.unionByName(songs).groupBy("table_name", "file_date", "reason").agg(
+        F.count(F.lit(1)).cast("long").alias("rejected")
+    )

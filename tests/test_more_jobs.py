@@ -78,3 +78,13 @@ def test_verify_load_counts(spark, folder):
     assert report["songplays"]["duplicate_keys"] == 0
     dups = jobs.duplicate_key_report(spark, folder).groupBy("table_name").count().collect()
     assert {r[0]: r[1] for r in dups} == {k: v["duplicate_keys"] for k, v in report.items() if v["duplicate_keys"]}
+
+
+def test_quarantine_reason_counts_add_up(spark, folder):
+    counts = jobs.quarantine_reason_counts(spark, folder).collect()
+    events = sum(r["rejected"] for r in counts if r["table_name"] == "staging_events")
+    assert events == jobs.quarantine_rejected_log_lines(spark, folder).count()
+    load = {r["table_name"]: r for r in jobs.load_staging(spark, folder).collect()}
+    assert sum(r["rejected"] for r in counts if r["table_name"] == "staging_songs") == \
+        load["staging_songs"]["rejected_rows"]
+    assert {r["reason"] for r in counts} <= {"malformed", "missing_required", "bad_value"}
