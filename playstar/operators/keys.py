@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstar.session import cut_lineage
+from playstar.session import cut_lineage, partitions_for
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -39,8 +39,7 @@ def assign_dense_ids(
 
     The id column is placed first; the remaining columns keep their order.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = num_partitions or partitions_for(df)
     keys = [_asc(c) for c in order_by]
     # Partition index and position inside the sorted partition are read in
     # the same task that sorts, then written with the rows, so they stay

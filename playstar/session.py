@@ -81,3 +81,36 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def new_run_id() -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30,
+          "t": 1 << 40, "tb": 1 << 40}
+
+
+def _bytes(text: str) -> int:
+    t = text.strip().lower()
+    digits = len(t) - len(t.lstrip("0123456789"))
+    return int(t[:digits]) * _UNITS[t[digits:].strip()]
+
+
+def estimated_bytes(df: DataFrame) -> int:
+    """The optimizer's size estimate of ``df`` (file sizes and statistics,
+    before running it)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def partitions_for(df: DataFrame, override_key: str = "playstar.range.partitions") -> int:
+    """How many range partitions to cut ``df`` into: one per advisory
+    partition size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``) of
+    its estimated size, so tasks stay the same size at any scale. The
+    session setting ``override_key`` fixes the number instead; without a
+    usable estimate the shuffle partition count is used."""
+    conf = df.sparkSession.conf
+    fixed = conf.get(override_key, None)
+    if fixed:
+        return max(1, int(fixed))
+    size = estimated_bytes(df)
+    if size <= 0 or size >= (1 << 62):
+        return int(conf.get("spark.sql.shuffle.partitions"))
+    advisory = _bytes(conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
+    return max(1, -(-size // advisory))
