@@ -102,15 +102,17 @@ def estimated_bytes(df: DataFrame) -> int:
 def partitions_for(df: DataFrame, override_key: str = "playstar.range.partitions") -> int:
     """How many range partitions to cut ``df`` into: one per advisory
     partition size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``) of
-    its estimated size, so tasks stay the same size at any scale. The
-    session setting ``override_key`` fixes the number instead; without a
-    usable estimate the shuffle partition count is used."""
+    its estimated size, at most ``spark.sql.shuffle.partitions`` (the count
+    the cluster is configured for at full size; estimates above joins
+    without statistics can be far too large). The session setting
+    ``override_key`` fixes the number instead."""
     conf = df.sparkSession.conf
     fixed = conf.get(override_key, None)
     if fixed:
         return max(1, int(fixed))
+    ceiling = int(conf.get("spark.sql.shuffle.partitions"))
     size = estimated_bytes(df)
-    if size <= 0 or size >= (1 << 62):
-        return int(conf.get("spark.sql.shuffle.partitions"))
+    if size <= 0:
+        return ceiling
     advisory = _bytes(conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
-    return max(1, -(-size // advisory))
+    return max(1, min(ceiling, -(-size // advisory)))
