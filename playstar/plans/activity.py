@@ -168,7 +168,7 @@ def ads_per_free_user_daily(events: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference statements (DuckDB dialect) over the decoded input tables.
+# Check statements (DuckDB dialect) over the decoded input tables.
 # --------------------------------------------------------------------------
 
 def _over_events(select: str) -> str:

@@ -98,7 +98,7 @@ def resolve_artist_conflicts(catalog: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference statements (DuckDB dialect) over the decoded input tables.
+# Check statements (DuckDB dialect) over the decoded input tables.
 # --------------------------------------------------------------------------
 
 CATALOG_ARTIST_STATS_SQL = """

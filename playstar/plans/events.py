@@ -48,8 +48,8 @@ def unique_plays(listen_events: DataFrame) -> DataFrame:
     return unique_events(listen_events.where(is_play()))
 
 
-# Reference statements (DuckDB dialect) of the shared event views, composed
-# into the reports' reference statements.
+# Check statements (DuckDB dialect) of the shared event views, composed
+# into the reports' check statements.
 _LOG_COLUMN_LIST = ", ".join(S.LOG_COLUMNS)
 
 UNIQUE_EVENTS_SQL = f"unique_events AS (SELECT DISTINCT {_LOG_COLUMN_LIST} FROM listen_events)"

@@ -123,7 +123,7 @@ def normalized_catalog_match(plays: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference statements (DuckDB dialect) over the decoded input tables.
+# Check statements (DuckDB dialect) over the decoded input tables.
 # --------------------------------------------------------------------------
 
 _CATALOG_KEYS_SQL = """keys AS (

@@ -130,7 +130,7 @@ def users_level_history(typed_events: DataFrame) -> DataFrame:
 
 
 # --------------------------------------------------------------------------
-# Reference statements (DuckDB dialect) over the decoded input tables.
+# Check statements (DuckDB dialect) over the decoded input tables.
 # --------------------------------------------------------------------------
 
 _COLS = ", ".join(S.LOG_COLUMNS)

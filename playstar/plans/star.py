@@ -205,7 +205,7 @@ def build_star(plays: DataFrame, catalog: DataFrame, guard: bool = True) -> dict
 
 
 # --------------------------------------------------------------------------
-# Reference statements (DuckDB dialect) stating what the builders return,
+# Check statements (DuckDB dialect) stating what the builders return,
 # used by the tests as independent oracles over the decoded input tables.
 # --------------------------------------------------------------------------
 
