@@ -441,9 +441,18 @@ def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_sessions_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    unique = _deduplicated_stream(spark, data_dir, "stream_sessions_by_gap")
-    user_rows = events.with_user(unique.where(F.col("userId") != ""))
-    return sequences.sessionize_by_gap(user_rows, with_app_sessions=False)
+    """Two chained streams: the log deduplicated at first arrival, then
+    per-user gap sessions kept in state over that stream."""
+    base = _fresh_path(spark, "stream_sessions_by_gap")
+    unique_out, sessions_out = f"{base}/unique_events", f"{base}/sessions"
+    streams.dedup_stream(_event_stream(spark, data_dir), unique_out, f"{base}/checkpoint_unique")
+    unique = stream_core.file_stream(
+        spark, f"{unique_out}/batch=*/*.parquet",
+        spark.read.parquet(unique_out).drop("batch").schema,
+    )
+    sink = stream_core.ChangelogSink(sessions_out)
+    streams.sessions_stream(unique, sink, f"{base}/checkpoint_sessions", sequences.SESSION_GAP_MS)
+    return streams.final_sessions(spark, sink)
 
 
 def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:

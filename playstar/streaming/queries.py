@@ -171,3 +171,81 @@ def read_final(spark: SparkSession, sink: ChangelogSink, keys: list[str], column
     if latest is None:
         raise RuntimeError(f"stream wrote nothing to {sink.path}")
     return latest.select(*columns)
+
+
+# ---- gap sessions with per-user state --------------------------------------------
+
+SESSION_OUTPUT = (
+    "user_id int, session_start long, session_end long, events long, plays long, removed boolean"
+)
+SESSION_STATE = "starts array<long>, ends array<long>, events array<long>, plays array<long>"
+
+
+def _session_updater(gap_ms: int):
+    # Built inside a function so the state function ships to Python workers
+    # by value; it needs only pandas.
+    import pandas as pd
+
+    def update(key, batches, state):
+        (user_id,) = key
+        if state.hasTimedOut:
+            # every session of this user is closed and was emitted already
+            state.remove()
+            return
+        sessions = []
+        if state.exists:
+            starts, ends, events, plays = state.get
+            sessions = [list(s) for s in zip(starts, ends, events, plays)]
+        before = {s[0] for s in sessions}
+        for pdf in batches:
+            for ts, play in zip(pdf["ts"].tolist(), pdf["is_play"].tolist()):
+                sessions.append([int(ts), int(ts), 1, int(bool(play))])
+        sessions.sort()
+        merged = []
+        for s in sessions:
+            if merged and s[0] - merged[-1][1] < gap_ms:
+                last = merged[-1]
+                last[1] = max(last[1], s[1])
+                last[2] += s[2]
+                last[3] += s[3]
+            else:
+                merged.append(s)
+        after = {s[0] for s in merged}
+        rows = [(user_id, s[0], s[1], s[2], s[3], False) for s in merged]
+        rows += [(user_id, start, None, None, None, True) for start in sorted(before - after)]
+        # sessions that no event at or after the watermark can reach are final
+        watermark = state.getCurrentWatermarkMs()
+        open_sessions = [s for s in merged if s[1] + gap_ms > watermark]
+        if open_sessions:
+            state.update(tuple(list(col) for col in zip(*open_sessions)))
+            state.setTimeoutTimestamp(max(s[1] for s in open_sessions) + gap_ms)
+        else:
+            state.remove()
+        yield pd.DataFrame(rows, columns=["user_id", "session_start", "session_end", "events", "plays", "removed"])
+
+    return update
+
+
+def sessions_stream(unique_events: DataFrame, sink: ChangelogSink, checkpoint: str, gap_ms: int) -> None:
+    """Per user, sessions split at ``gap_ms`` of inactivity, kept in state
+    as events arrive (late ones included up to the watermark). Each
+    micro-batch emits the user's current sessions and marks sessions that a
+    late event merged into an earlier one as removed; sessions the
+    watermark has passed leave the state."""
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    value, bad = convert(F.col("userId"), T.IntegerType())
+    users = unique_events.where((F.col("userId") != "") & ~bad).select(
+        value.alias("user_id"), "ts", (F.col("page") == "NextSong").alias("is_play"),
+        event_time().alias("_event_time"),
+    ).withWatermark("_event_time", LATENESS)
+    sessions = users.groupBy("user_id").applyInPandasWithState(
+        _session_updater(gap_ms), SESSION_OUTPUT, SESSION_STATE, "update", GroupStateTimeout.EventTimeTimeout,
+    )
+    run_until_idle(changelog_query(sessions, sink, checkpoint))
+
+
+def final_sessions(spark: SparkSession, sink: ChangelogSink) -> DataFrame:
+    latest = read_final(spark, sink, ["user_id", "session_start"],
+                        ["user_id", "session_start", "session_end", "events", "plays", "removed"])
+    return latest.where(~F.col("removed")).drop("removed")

@@ -92,3 +92,72 @@ def test_dedup_stream_restart_equals_single_run(spark, scratch_dir):
     want = rows_of(jobs.dedup_log_events(spark, folder).select(*schemas.LOG_COLUMNS))
     assert_same_rows(got, want)
 
+
+
+def test_session_stream_with_late_files_equals_batch(spark, scratch_dir):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    events = spark.read.parquet(os.path.join(folder, "listen_events.parquet"))
+    files = sorted(r[0] for r in events.select("log_file").distinct().collect())
+    incoming, unique = f"{scratch_dir}/incoming", f"{scratch_dir}/unique"
+    sink = core.ChangelogSink(f"{scratch_dir}/sessions")
+    third = -(-len(files) // 3)
+    for i in range(3):
+        # consecutive runs of daily files arrive together; rows delivered late
+        # in a later file (within the 7-day bound) extend or join sessions
+        # seen in an earlier run
+        part = files[i * third:(i + 1) * third]
+        events.where(events.log_file.isin(part)).coalesce(1).write.parquet(f"{incoming}/part{i}")
+        streams.dedup_stream(
+            core.file_stream(spark, f"{incoming}/*/*.parquet", schemas.LISTEN_EVENTS_SCHEMA),
+            unique, f"{scratch_dir}/ck_unique")
+        unique_stream = core.file_stream(spark, f"{unique}/batch=*/*.parquet",
+                                         spark.read.parquet(unique).drop("batch").schema)
+        streams.sessions_stream(unique_stream, sink, f"{scratch_dir}/ck_sessions", 1_800_000)
+    got = rows_of(streams.final_sessions(spark, sink))
+    want = [r[:-1] for r in rows_of(jobs.sessionize_by_gap(spark, folder))]
+    assert_same_rows(got, want)
+
+
+class _FakeState:
+    """Stands in for Spark's GroupState in a direct call of the updater."""
+
+    def __init__(self, value=None, watermark=0):
+        self.value, self.watermark, self.timeout = value, watermark, None
+        self.hasTimedOut = False
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+    def remove(self):
+        self.value = None
+
+    def getCurrentWatermarkMs(self):
+        return self.watermark
+
+    def setTimeoutTimestamp(self, ts):
+        self.timeout = ts
+
+
+def test_session_state_merges_and_marks_removed():
+    import pandas as pd
+
+    update = streams._session_updater(1000)
+    state = _FakeState()
+    first = pd.concat(list(update((7,), [pd.DataFrame({"ts": [0, 500, 3000], "is_play": [True, False, True]})],
+                                  state)))
+    assert sorted(first[["session_start", "session_end", "events", "plays"]].values.tolist()) == [
+        [0, 500, 2, 1], [3000, 3000, 1, 1]]
+    # a late event at 1400 is within 1000 of both sessions: they become one
+    second = pd.concat(list(update((7,), [pd.DataFrame({"ts": [1400, 2200], "is_play": [False, True]})], state)))
+    live = second[~second["removed"]][["session_start", "session_end", "events", "plays"]].values.tolist()
+    assert live == [[0, 3000, 5, 3]]
+    assert second[second["removed"]]["session_start"].tolist() == [3000]
+    assert state.timeout == 4000
