@@ -9,17 +9,30 @@ work on DataFrames and know nothing about folders.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
-from playstar.plans import activity, approx, catalog, graph, ml, etl, events, incremental, matching, quality, reports, sequences, star
+from playstar import schemas
+from playstar.plans import (
+    activity,
+    approx,
+    catalog,
+    etl,
+    events,
+    graph,
+    incremental,
+    matching,
+    ml,
+    quality,
+    reports,
+    sequences,
+    star,
+)
 from playstar.session import new_run_id, warehouse_dir
 from playstar.sources import json_records as J
 from playstar.sources import tables as src
 from playstar.sources.store import TableStore
 from playstar.streaming import core as stream_core
 from playstar.streaming import queries as streams
-from playstar import schemas
 
 
 def _plays(spark: SparkSession, data_dir: str) -> DataFrame:
