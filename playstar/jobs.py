@@ -28,6 +28,7 @@ from playstar.plans import (
     star,
 )
 from playstar.session import new_run_id, warehouse_dir
+from playstar.sources import files
 from playstar.sources import json_records as J
 from playstar.sources import tables as src
 from playstar.sources.store import TableStore
@@ -161,6 +162,17 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
                        src.json_paths(spark, data_dir), src.song_files(spark, data_dir))
 
 
+def run_etl_from_files(spark: SparkSession, root: str, json_paths_df: DataFrame, database: str) -> DataFrame:
+    """The whole job from raw files: every log file below ``root/log_data``
+    and every song file below ``root/song_data``, at any depth."""
+    return etl.run_etl(
+        TableStore(spark, database),
+        files.read_log_lines(spark, f"{root}/log_data", root),
+        json_paths_df,
+        files.read_song_files(spark, f"{root}/song_data", root),
+    )
+
+
 def populate_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.populate_star(_store(spark, "populate_star"), _plays(spark, data_dir), _catalog(spark, data_dir))
 
@@ -482,8 +494,8 @@ def stream_load_log_files(spark: SparkSession, log_dir: str, json_paths_df: Data
     checkpoint and loads only files not loaded yet."""
     mapping = J.json_path_mapping(json_paths_df)
     streams.load_log_files_stream(
-        spark.readStream.option("wholetext", True).option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", True).text(log_dir)
+        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", True).text(log_dir, wholetext=True)
         .select("value", F.col("_metadata.file_path").alias("_arrival_file")),
         mapping, f"{out_dir}/staging_events", f"{out_dir}/quarantine", f"{out_dir}/checkpoint",
     )
