@@ -106,20 +106,35 @@ def parse_records(
         (F.try_variant_get(F.col("_v"), path, "string") if path else F.lit(None).cast("string")).alias(n)
         for n, (_, _, path) in zip(raw_names, mapping.fields)
     ]
+    # A JSON number keeps its kind in the VARIANT: every whole number that
+    # fits a long is stored as BIGINT, so a DECIMAL or DOUBLE under an integer
+    # column was written with a fraction or an exponent (12.0, 1e3) or is out
+    # of range, and is rejected even though its text may read as whole.
+    kinds = [
+        (F.schema_of_variant(F.try_variant_get(F.col("_v"), path, "variant"))
+         .rlike("^(DECIMAL|DOUBLE|FLOAT)")).alias(f"_frac_{i}")
+        for i, (_, dtype, path) in enumerate(mapping.fields)
+        if path and isinstance(dtype, (T.IntegerType, T.LongType))
+    ]
     blank = text.isNull() | text.rlike(_BLANK)
     stage1 = records.select(
         "*",
         blank.alias("_blank"),
         (variant.isNotNull() & text.rlike(_OBJECT_START)).alias("_object"),
         variant.alias("_v"),
-    ).select("*", *raws)
+    ).select("*", *raws, *kinds)
+    with_kind = {c.split("_frac_")[1] for c in stage1.columns if c.startswith("_frac_")}
 
     typed: list[Column] = []
     bad_any: Column = F.lit(False)
     missing_any: Column = F.lit(False)
-    for raw_name, (name, dtype, _) in zip(raw_names, mapping.fields):
+    for i, (raw_name, (name, dtype, _)) in enumerate(zip(raw_names, mapping.fields)):
         raw = F.col(raw_name)
         value, bad = convert(raw, dtype)
+        if str(i) in with_kind:
+            fraction = F.coalesce(F.col(f"_frac_{i}"), F.lit(False))
+            value = F.when(~fraction, value)
+            bad = bad | fraction
         if name in mapping.required:
             missing_any = missing_any | is_empty(raw)
         bad_any = bad_any | bad

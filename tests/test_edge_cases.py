@@ -102,6 +102,8 @@ LINES = [
     '{"sessionId":"14","ts":"1541105835796","status":"OK"}',
     '{"sessionId":15,"ts":1541105836796,"length":"1.234565","itemInSession":3.5}',
     '{"sessionId":16,"ts":1541105837796,"length":"1.234565","status":"404"}',
+    '{"sessionId":17,"ts":1541105838796,"itemInSession":3.0}',
+    '{"sessionId":18,"ts":1.5411058e12}',
 ]
 
 
@@ -123,6 +125,8 @@ def test_log_loader_edge_lines(spark):
     assert (got[8][J.STATUS], got[8][J.REASON]) == ("rejected", "bad_value")
     assert (got[9][J.STATUS], got[9][J.REASON]) == ("rejected", "bad_value")
     assert got[10][J.STATUS] == "loaded" and float(got[10]["length"]) == 1.23457 and got[10]["status"] == 404
+    assert (got[11][J.STATUS], got[11][J.REASON]) == ("rejected", "bad_value")
+    assert (got[12][J.STATUS], got[12][J.REASON]) == ("rejected", "bad_value")
 
 
 def test_plan_reads_only_needed_columns_and_pushes_the_page_filter(spark):
