@@ -35,6 +35,7 @@ STATUS, REASON = "_status", "_reason"
 
 _BLANK = r"^\s*$"
 _OBJECT_START = r"^\s*\{"
+_OBJECT_END = r"\}\s*$"
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,7 @@ def parse_records(
     stage1 = records.select(
         "*",
         blank.alias("_blank"),
-        (variant.isNotNull() & text.rlike(_OBJECT_START)).alias("_object"),
+        (variant.isNotNull() & text.rlike(_OBJECT_START) & text.rlike(_OBJECT_END)).alias("_object"),
         variant.alias("_v"),
     ).select("*", *raws, *kinds)
     with_kind = {c.split("_frac_")[1] for c in stage1.columns if c.startswith("_frac_")}
@@ -209,5 +210,6 @@ def parse_for_null_report(records: DataFrame, text_col: str, mapping: FieldMappi
         if name in mapping.required
     ]
     return records.select(
-        (variant.isNotNull() & text.rlike(_OBJECT_START)).alias("_object"), variant.alias("_v")
+        (variant.isNotNull() & text.rlike(_OBJECT_START) & text.rlike(_OBJECT_END)).alias("_object"),
+        variant.alias("_v")
     ).select("_object", *raws)

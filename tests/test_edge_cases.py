@@ -104,6 +104,7 @@ LINES = [
     '{"sessionId":16,"ts":1541105837796,"length":"1.234565","status":"404"}',
     '{"sessionId":17,"ts":1541105838796,"itemInSession":3.0}',
     '{"sessionId":18,"ts":1.5411058e12}',
+    '{"sessionId":19,"ts":1541105839796} trailing text',
 ]
 
 
@@ -127,6 +128,7 @@ def test_log_loader_edge_lines(spark):
     assert got[10][J.STATUS] == "loaded" and float(got[10]["length"]) == 1.23457 and got[10]["status"] == 404
     assert (got[11][J.STATUS], got[11][J.REASON]) == ("rejected", "bad_value")
     assert (got[12][J.STATUS], got[12][J.REASON]) == ("rejected", "bad_value")
+    assert (got[13][J.STATUS], got[13][J.REASON]) == ("rejected", "malformed")
 
 
 def test_plan_reads_only_needed_columns_and_pushes_the_page_filter(spark):
