@@ -96,3 +96,22 @@ def quarantine_reason_counts(parsed_lines: DataFrame, parsed_songs: DataFrame) -
     return events.unionByName(songs).groupBy("table_name", "file_date", "reason").agg(
         F.count(F.lit(1)).cast("long").alias("rejected")
     )
+
+
+# Check statement (DuckDB dialect, its own JSON functions) over the raw
+# tables, with the required keys of the log's path mapping spelled out.
+NULL_CONSTRAINT_REPORT_SQL = r"""
+WITH ev AS (SELECT line FROM raw_log_lines
+            WHERE json_valid(line) AND json_type(line::JSON) = 'OBJECT' AND regexp_matches(line, '\}\s*$')),
+so AS (SELECT body FROM song_files
+       WHERE json_valid(body) AND json_type(body::JSON) = 'OBJECT' AND regexp_matches(body, '\}\s*$'))
+SELECT 'staging_events' AS table_name, 'sessionId' AS column_name,
+       COUNT(*) FILTER (WHERE coalesce(json_type(json_extract(line, '$."sessionId"')), 'NULL') = 'NULL') AS null_rows,
+       COUNT(*) AS total_rows FROM ev
+UNION ALL
+SELECT 'staging_events', 'ts',
+       COUNT(*) FILTER (WHERE coalesce(json_type(json_extract(line, '$."ts"')), 'NULL') = 'NULL'), COUNT(*) FROM ev
+UNION ALL
+SELECT 'staging_songs', 'song_id',
+       COUNT(*) FILTER (WHERE coalesce(json_type(json_extract(body, '$."song_id"')), 'NULL') = 'NULL'), COUNT(*) FROM so
+"""
