@@ -115,3 +115,38 @@ UNION ALL
 SELECT 'staging_songs', 'song_id',
        COUNT(*) FILTER (WHERE coalesce(json_type(json_extract(body, '$."song_id"')), 'NULL') = 'NULL'), COUNT(*) FROM so
 """
+
+
+def _verify_load_sql() -> str:
+    from playstar.plans.star import SONGPLAY_ROWS_SQL, TYPED_EVENTS_SQL
+
+    def audit(name: str, source: str, required: list[str], key: str) -> str:
+        nulls = " OR ".join(f"{c} IS NULL" for c in required)
+        return (
+            f"SELECT '{name}' AS table_name, (SELECT COUNT(*) FROM {source}) AS row_count, "
+            f"(SELECT COUNT(*) FROM {source} WHERE {nulls}) AS null_violations, "
+            f"(SELECT COUNT(*) FROM (SELECT {key} FROM {source} WHERE {key} IS NOT NULL "
+            f"GROUP BY {key} HAVING COUNT(*) > 1)) AS duplicate_keys"
+        )
+
+    parts = [audit(spec.name, f"t_{spec.name}", list(spec.required), spec.key) for spec in S.ALL_TABLES]
+    return f"""
+WITH {TYPED_EVENTS_SQL}, {SONGPLAY_ROWS_SQL},
+t_staging_events AS (SELECT * FROM typed_events),
+t_staging_songs AS (SELECT * FROM song_catalog),
+t_songplays AS (
+  SELECT row_number() OVER (ORDER BY start_time NULLS FIRST, user_id NULLS FIRST, level NULLS FIRST,
+           song_id NULLS FIRST, artist_id NULLS FIRST, session_id NULLS FIRST, location NULLS FIRST,
+           user_agent NULLS FIRST) - 1 AS songplay_id, *
+  FROM songplay_rows),
+t_users AS (SELECT DISTINCT userId AS user_id, firstName, lastName, gender, level FROM typed_plays),
+t_songs AS (SELECT DISTINCT song_id, title, artist_id, CAST(year AS INTEGER) AS year,
+                   CAST(duration AS DECIMAL(18,5)) AS duration FROM song_catalog),
+t_artists AS (SELECT DISTINCT artist_id, artist_name, artist_location, CAST(artist_latitude AS DECIMAL(18,5)),
+                     CAST(artist_longitude AS DECIMAL(18,5)) FROM song_catalog),
+t_time AS (SELECT DISTINCT make_timestamp((ts // 1000) * 1000000) AS start_time FROM typed_plays)
+{" UNION ALL ".join(parts)}
+"""
+
+
+VERIFY_LOAD_SQL = _verify_load_sql()
