@@ -6,11 +6,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstar.llm.licences import scan_licences
 from playstar.llm.packing import pack_documents
 from playstar.llm.simhash import near_duplicate_groups
+from playstar.llm.syncmers import as_text, likeness, sketch, with_anchors, with_next
 from playstar.llm.token_files import read_token_files, write_token_files
 from playstar.llm.tokenizing import tokenizer_path
 from playstar.llm.toxicity import fit_toxicity, score_toxicity
+from playstar.llm.url_filter import Rule, judge_urls
 from playstar.session import checkpoint_dir, new_run_id
 from playstar.sources.tables import read_table
 
@@ -55,3 +58,63 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", _held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         F.size("offending").alias("offending_sentences"),
     )
+
+
+URL_RULES = (
+    Rule("com", "/", "allow"),
+    Rule("example.com", "/en/", "block"),
+    Rule("www.example.com", "/en/", "allow"),
+    Rule("net", "/es/", "block"),
+    Rule("net", "/fr/", "block"),
+)
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its url."""
+    return judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+JUDGED_URLS_SQL = r"""
+with parts as (
+    select page_id,
+        coalesce(translate(regexp_extract(url, '^.*?://([^/?#]*)([^?#]*)', 1, 's'),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '') as host,
+        coalesce(regexp_extract(url, '^.*?://([^/?#]*)([^?#]*)', 2, 's'), '') as path
+    from pages),
+rules(rule_host, rule_path, verdict) as (values
+    ('com', '/', 'allow'), ('example.com', '/en/', 'block'), ('www.example.com', '/en/', 'allow'),
+    ('net', '/es/', 'block'), ('net', '/fr/', 'block'))
+select page_id, host, path, arg_max(rule_host || rule_path, length(rule_host || rule_path)) as rule,
+    coalesce(arg_max(verdict, length(rule_host || rule_path)), 'allow') as verdict
+from parts left join rules
+    on (host = rule_host or ends_with(host, '.' || rule_host)) and starts_with(path, rule_path)
+group by all
+"""
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, in which the
+    start of the next document replaces the last third."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    own = with_anchors(docs, "text", "anchors").select("doc_id", "text", sketch("anchors").alias("sketch"))
+    n = F.length("text")
+    cut = F.floor(n / 3).cast("int")
+    edited = F.concat(F.substr("text", F.lit(1), n - cut), F.substr("next_text", F.lit(1), cut))
+    paired = with_next(own, ["text", "sketch"]).select(
+        "doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "sketch", "next_sketch"
+    )
+    changed = with_anchors(paired, "edited", "anchors").withColumn("edited_sketch", sketch("anchors"))
+    return changed.select(
+        "doc_id",
+        "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        as_text("sketch").alias("fingerprint"),
+        as_text("edited_sketch").alias("edited_fingerprint"),
+        likeness("sketch", "edited_sketch").alias("near_edited"),
+        likeness("sketch", "next_sketch").alias("near_next"),
+    )
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document states, with the sentences found."""
+    return scan_licences(read_table(spark, data_dir, "documents"))
