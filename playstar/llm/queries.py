@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playstar.llm.decontamination import find_leaks
 from playstar.llm.licences import scan_licences
 from playstar.llm.packing import pack_documents
 from playstar.llm.simhash import near_duplicate_groups
@@ -118,3 +119,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that every document states, with the sentences found."""
     return scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

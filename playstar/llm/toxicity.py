@@ -20,8 +20,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_PER_CLASS = 3000
@@ -155,18 +155,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER
     return fit([t or "" for t in rows.text], toxic, clean_weight=each)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Per row of ``docs``: doc_id, score (0 to 1) and ``offending``, the
-    sentences that are toxic by themselves, as start, end (characters) and
-    score. Null and empty texts score 0. Other columns are ignored."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def toxicity_of(text: str, model: ToxicityModel, spark: SparkSession) -> Column:
+    """A text column's ``score`` (0 to 1) and ``offending`` sentences, those
+    toxic by themselves, as start, end (characters) and score. Null and empty
+    texts score 0."""
+    shared = spark.sparkContext.broadcast(model)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.pandas_udf("score double, offending array<struct<start: int, end: int, score: double>>")
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = shared.value.scorer()
-        for batch in batches:
-            found = [own(t.as_py() or "") for t in batch.column(1)]
-            spans = pa.array([x[1] for x in found], pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x[0] for x in found], pa.float64()), spans], ["doc_id", "score", "offending"])
+        for texts in batches:
+            yield pd.DataFrame([own(t or "") for t in texts], columns=["score", "offending"])
+
+    return score(text)
 
-    schema = "doc_id long, score double, offending array<struct<start: int, end: int, score: double>>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema)
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Per row of ``docs``: doc_id, score and offending (see
+    ``toxicity_of``). Other columns are ignored."""
+    return docs.select("doc_id", toxicity_of("text", model, docs.sparkSession).alias("found")).select("doc_id", "found.*")
