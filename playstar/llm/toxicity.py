@@ -132,7 +132,7 @@ def fit(texts: list[str], toxic: np.ndarray, clean_weight: float = 1.0, steps: i
         slope = weight * np.where(toxic == 1, np.exp(clean) / p, -1.0)
         by_z = -slope[doc] / (1 + np.exp(-z))
         by_bias = by_z.sum() - (slope * plain).sum() / (1 + np.exp(-bias))
-        grad = np.append(np.bincount(col, by_z[row], minlength=len(names)) + 1e-5 * w, by_bias)
+        grad = np.append(np.bincount(col, by_z[row], minlength=len(names)) + 3e-5 * w, by_bias)
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
         move = 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
         w, bias = w - move[:-1], bias - move[-1]
