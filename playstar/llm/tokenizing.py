@@ -12,12 +12,17 @@ from __future__ import annotations
 
 import os
 import re
+import sys
+from array import array
 from itertools import chain
 
 import numpy as np
 
 ID = np.dtype("<u4")
-_CACHED_WORDS = 700_000  # about 150 MB in a worker; the cache starts anew beyond it
+# Words on which a tokenizer shows whether its model alone gives the same ids.
+_PROBES = ["the", "Word", "tokenizer", "ABC", "incomprehensibilities"]
+_MARKS = ".,;:!?"
+_CACHED_WORDS = 1_200_000  # about 250 MB in a worker; the cache starts anew beyond it
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
 _loaded: dict[str, WordwiseEncoder] = {}
@@ -54,9 +59,19 @@ class WordwiseEncoder:
         marks = self._ids(self._mark)
         self._mark_id = marks[0] if len(marks) == 1 else None
         self._words: dict[str, bytes] = {}
+        self._model = None
+        self._encode_words(_PROBES)
+        probes, self._words = self._words, {}
+        self._model = self._tokenizer.model if sys.byteorder == "little" else None
+        self._encode_words(_PROBES)
+        if self._words != probes:
+            self._model = None
+        self._words = {}
+        # Marks that follow a word or a line without a space.
+        self._lone = {x: np.array(self._ids(x), dtype=ID).tobytes() for x in (*_MARKS, "\n")}
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _split(self, text: str) -> list[str] | None:
         """The words whose ids make up the text's, or None if it must be
@@ -74,7 +89,45 @@ class WordwiseEncoder:
         words[0] = self._mark + words[0]
         return words
 
-    def _learn(self, words: list[str]) -> None:
+    def _compound(self, word: str) -> tuple[str, ...]:
+        """The simpler words and marks that a word consists of, if any: it
+        ends in a punctuation mark after a letter, or a line ends inside it."""
+        if "\n" in word and not self._drops_space:
+            lines = word.split("\n")
+            if all(lines) and lines[0] != self._mark:
+                return (lines[0], *chain.from_iterable(("\n", self._mark + x) for x in lines[1:]))
+        elif len(word) > 2 and word[-1] in _MARKS and word[-2] < "\u0250" and word[-2].isalpha():
+            return (word[:-1], word[-1])
+        return ()
+
+    def _learn(self, words: set[str]) -> None:
+        """Add the words' ids to the known ones: compounds from their parts,
+        the others in one call of the tokenizer, with marks between them."""
+        compounds = []
+        while words:
+            parts = [(w, p) for w in words if (p := self._compound(w))]
+            compounds.append(parts)
+            simple = words.difference(w for w, _ in parts)
+            self._encode_words(list(simple))
+            words = {x for _, p in parts for x in p if x not in self._lone}.difference(self._words)
+        for parts in reversed(compounds):
+            for word, own in parts:
+                self._words[word] = b"".join([self._lone.get(x) or self._words[x] for x in own])
+
+    def _encode_words(self, words: list[str]) -> None:
+        if self._model:
+            # Plain letters are one word to the tokenizer: only its merges are left to do.
+            merge = self._model.tokenize
+            space = "" if self._drops_space else "\u0120"
+            plain = [w for w in words if w.isascii() and w.isalpha()]
+            for w in plain:
+                word = w.lower() if self._drops_space else space + w
+                self._words[w] = array("I", [t.id for t in merge(word)]).tobytes()
+            if len(plain) == len(words):
+                return
+            words = [w for w in words if not (w.isascii() and w.isalpha())]
+        if not words:
+            return
         if self._drops_space:
             pieces = words
         else:
@@ -94,8 +147,7 @@ class WordwiseEncoder:
         if len(self._words) > _CACHED_WORDS:
             self._words.clear()
         new = set(chain.from_iterable(s for s in split if s)).difference(self._words)
-        if new:
-            self._learn(list(new))
+        self._learn(new)
         known = self._words.__getitem__
         return [
             b"".join(map(known, s)) if s else np.array(self._ids(t), dtype=ID).tobytes()
