@@ -18,6 +18,7 @@ What a worker holds depends on the benchmark, not on the documents.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -133,9 +134,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, np.ndarra
 
 
 def _held(words: np.ndarray, size: int) -> np.ndarray:
-    """The benchmark words of all passages, each once a passage."""
-    at = np.flatnonzero(words)
-    return np.unique((at // PASSAGE) * size + words[at]) % size
+    """How many passages hold each benchmark word."""
+    ordered = np.sort(words.reshape(-1, PASSAGE), axis=1)
+    new = np.ones(ordered.shape, dtype=bool)
+    new[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
+    return np.bincount(ordered[new], minlength=size)
 
 
 def _idf(numbered: DataFrame, size: int) -> np.ndarray:
@@ -145,7 +148,7 @@ def _idf(numbered: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, passages = np.zeros(size, dtype=np.int64), 0
         for _, words, first in _blocks(batches):
-            held += np.bincount(_held(words, size), minlength=size)
+            held += _held(words, size)
             passages += int(first[-1])
         held[0] = passages
         there = np.flatnonzero(held)
@@ -249,12 +252,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 160, limits: T
     def candidates(words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """First passage, width, item and cosine of windows near an item."""
         _, space, sought = shared.value
-        at = np.flatnonzero(space.any(axis=1)[words])
-        if not len(at):
+        if not len(words):
             return
-        sums = np.zeros((int(first[-1]), space.shape[1]), dtype=np.float32)
-        passages, begin = np.unique(at // PASSAGE, return_index=True)
-        sums[passages] = np.add.reduceat(space[words[at]], begin, axis=0)
+        # Word 0, which stands for all others, has no weight.
+        in_passages = words.reshape(-1, PASSAGE)
+        sums = space[in_passages[:, 0]]
+        for k in range(1, PASSAGE):
+            sums += space[in_passages[:, k]]
         left = np.repeat(first[1:], np.diff(first)) - np.arange(len(sums))  # passages to the document's end
         windows, width = sums, 1
         for wanted in WINDOWS:
@@ -275,6 +279,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 160, limits: T
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value[0]
+        counts = [Counter(w[w > 0].tolist()) for w in items.words]
         for docs, words, first in _blocks(batches):
             found: dict[tuple[int, int], tuple] = {}
             for passage, width, item, cosine in candidates(words, first):
@@ -284,6 +289,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 160, limits: T
                 start = max(begin, passage * PASSAGE - len(own))
                 end = min(int(first[doc + 1]) * PASSAGE, (passage + width) * PASSAGE + len(own))
                 there = words[start:end]
+                words_there = set(there.tolist())
+                if sum(n for w, n in counts[item].items() if w in words_there) < limits.much * len(own):
+                    continue
                 share = common_in_order(own, there) / len(own)
                 if share < limits.much:
                     continue
