@@ -35,7 +35,6 @@ STATUS, REASON = "_status", "_reason"
 
 _BLANK = r"^\s*$"
 _OBJECT_START = r"^\s*\{"
-_OBJECT_END = r"\}\s*$"
 
 
 @dataclass(frozen=True)
@@ -89,6 +88,22 @@ def json_path_mapping(json_paths: DataFrame, spec: S.TableSpec = S.STAGING_EVENT
     return FieldMapping.by_position(spec, paths)
 
 
+_END = "#end#"
+
+
+def _listed(text: Column) -> Column:
+    """The text as the first element of a JSON list that an end mark closes.
+    Text after the object, a second object included, then either breaks the
+    list or stands where the mark should be."""
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def _single_object(text: Column, listed: Column) -> Column:
+    """Whether the text is exactly one JSON object."""
+    marked = F.coalesce(F.try_variant_get(listed, "$[1]", "string") == _END, F.lit(False))
+    return marked & F.try_variant_get(listed, "$[2]", "variant").isNull() & text.rlike(_OBJECT_START)
+
+
 def parse_records(
     records: DataFrame,
     text_col: str,
@@ -101,7 +116,6 @@ def parse_records(
     if not records.isStreaming:
         records = spread_for_cpu(records)
     text = F.col(text_col)
-    variant = F.try_parse_json(text)
     raw_names = [f"_raw_{i}" for i in range(len(mapping.fields))]
     raws = [
         (F.try_variant_get(F.col("_v"), path, "string") if path else F.lit(None).cast("string")).alias(n)
@@ -118,11 +132,12 @@ def parse_records(
         if path and isinstance(dtype, (T.IntegerType, T.LongType))
     ]
     blank = text.isNull() | text.rlike(_BLANK)
-    stage1 = records.select(
-        "*",
+    listed = F.col("_listed")
+    stage1 = records.select("*", _listed(text).alias("_listed")).select(
+        *records.columns,
         blank.alias("_blank"),
-        (variant.isNotNull() & text.rlike(_OBJECT_START) & text.rlike(_OBJECT_END)).alias("_object"),
-        variant.alias("_v"),
+        _single_object(text, listed).alias("_object"),
+        F.try_variant_get(listed, "$[0]", "variant").alias("_v"),
     ).select("*", *raws, *kinds)
     with_kind = {c.split("_frac_")[1] for c in stage1.columns if c.startswith("_frac_")}
 
@@ -137,7 +152,8 @@ def parse_records(
             value = F.when(~fraction, value)
             bad = bad | fraction
         if name in mapping.required:
-            missing_any = missing_any | is_empty(raw)
+            # An empty text is a value of a text column, but no number.
+            missing_any = missing_any | (raw.isNull() if isinstance(dtype, T.StringType) else is_empty(raw))
         bad_any = bad_any | bad
         if ts_as_timestamp and name == "ts":
             value = millis_to_timestamp(value)
@@ -203,13 +219,13 @@ def null_required_counts(parsed: DataFrame, mapping: FieldMapping, table: str) -
 def parse_for_null_report(records: DataFrame, text_col: str, mapping: FieldMapping) -> DataFrame:
     """Parsed records keeping the raw per-column values (for null reports)."""
     text = F.col(text_col)
-    variant = F.try_parse_json(text)
     raws = [
         (F.try_variant_get(F.col("_v"), path, "string") if path else F.lit(None).cast("string")).alias(f"_raw_{i}")
         for i, (name, _dtype, path) in enumerate(mapping.fields)
         if name in mapping.required
     ]
-    return records.select(
-        (variant.isNotNull() & text.rlike(_OBJECT_START) & text.rlike(_OBJECT_END)).alias("_object"),
-        variant.alias("_v")
+    listed = F.col("_listed")
+    return records.select(text_col, _listed(text).alias("_listed")).select(
+        _single_object(text, listed).alias("_object"),
+        F.try_variant_get(listed, "$[0]", "variant").alias("_v"),
     ).select("_object", *raws)

@@ -1,7 +1,6 @@
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -42,10 +41,3 @@ def spark():
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="playstar-case-")
-
-
-def duck(data_dir: str, names) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for n in names:
-        con.execute(f"create view {n} as select * from '{data_dir}/{n}.parquet'")
-    return con

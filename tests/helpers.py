@@ -3,6 +3,8 @@ import decimal
 import math
 from collections import defaultdict
 
+import duckdb
+
 
 def _norm(v):
     if isinstance(v, decimal.Decimal):
@@ -53,3 +55,10 @@ def assert_same_rows(got, want, limit=5):
             problems.append((key, a[:3], b[:3]))
     if problems:
         raise AssertionError(f"rows differ: got {len(got)}, want {len(want)}; first differences: {problems[:limit]}")
+
+
+def duck(data_dir: str, names) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for n in names:
+        con.execute(f"create view {n} as select * from '{data_dir}/{n}.parquet'")
+    return con

@@ -5,8 +5,7 @@ import os
 
 import pytest
 
-from conftest import duck
-from helpers import assert_same_rows, duck_rows, rows_of
+from helpers import assert_same_rows, duck, duck_rows, rows_of
 from playstar import jobs
 from playstar.plans import incremental, star
 from playstar.session import new_run_id

@@ -11,6 +11,7 @@ import pytest
 
 from helpers import assert_same_rows, rows_of
 from playstar import jobs, schemas as S
+from playstar.sources import json_records as J
 
 WHOLE = re.compile(r"-?[0-9]+")
 NUMBER = re.compile(r"-?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?")
@@ -61,7 +62,8 @@ def load(text, keys, spec, skip_blank):
     if not isinstance(obj, dict):
         return "rejected", "malformed", None
     raw = {c: obj.get(k) if k is not None else None for c, k in keys.items()}
-    if any(raw[c] is None or raw[c] == "" for c in spec.required):
+    kinds = {f.name: f.dataType.simpleString() for f in spec.schema.fields}
+    if any(raw[c] is None or raw[c] == "" and kinds[c] != "string" for c in spec.required):
         return "rejected", "missing_required", None
     try:
         row = tuple(convert(raw[f.name], f.dataType.simpleString()) for f in spec.schema.fields)
@@ -126,3 +128,37 @@ def test_load_counts_add_up(spark, folder):
     total_files = pq.read_metadata(os.path.join(folder, "song_files.parquet")).num_rows
     so = counts["staging_songs"]
     assert so["loaded_rows"] + so["rejected_rows"] == total_files and so["skipped_rows"] == 0
+
+
+# Made-up lines and files for the test.
+LINE = '{"sessionId":1,"ts":2,"userId":"39"}'
+
+
+@pytest.mark.parametrize("line, status", [
+    (LINE, "loaded"),
+    (f"  {LINE} ", "loaded"),
+    (LINE + LINE, "rejected"),
+    (f"{LINE},{LINE}", "rejected"),
+    (f'{LINE},"#end#"', "rejected"),
+    (LINE + " junk }", "rejected"),
+    (LINE[:-1], "rejected"),
+    (f"[{LINE}]", "rejected"),
+    (LINE.replace("39", "39\\n"), "rejected"),
+    (LINE.replace('"ts":2', '"ts":""'), "rejected"),
+])
+def test_a_line_is_one_object_of_right_values(spark, line, status):
+    mapping = J.FieldMapping.by_name(S.STAGING_EVENTS)
+    rows = spark.createDataFrame([("f", 1, line)], "source_file string, line_no long, line string")
+    assert J.parse_log_lines(rows, mapping).first()[J.STATUS] == status
+
+
+@pytest.mark.parametrize("body, status", [
+    ('{"song_id":"","year":2000}', "loaded"),
+    ('{"song_id":null}', "rejected"),
+    ('{"song_id":"S"}{"song_id":"S"}', "rejected"),
+    ('{"song_id":"S"} junk }', "rejected"),
+    ('{"song_id":"S","year":"2000\\n"}', "rejected"),
+])
+def test_a_song_file_is_one_object_of_right_values(spark, body, status):
+    rows = spark.createDataFrame([("f", body)], "path string, body string")
+    assert J.parse_song_files(rows).first()[J.STATUS] == status

@@ -6,8 +6,7 @@ import unicodedata
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck
-from helpers import assert_same_rows, duck_rows, rows_of
+from helpers import assert_same_rows, duck, duck_rows, rows_of
 from playstar import jobs
 from playstar.plans import star
 

@@ -6,8 +6,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import duck
-from helpers import assert_same_rows, duck_rows, rows_of
+from helpers import assert_same_rows, duck, duck_rows, rows_of
 from playstar import jobs, schemas
 from playstar.streaming import core, queries as streams
 
