@@ -143,7 +143,8 @@ def _held(words: np.ndarray, size: int) -> np.ndarray:
 
 def _idf(numbered: DataFrame, size: int) -> np.ndarray:
     """Weight of each vocabulary word by the passages of all documents that
-    hold it; words in over a tenth of them say nothing and weigh 0."""
+    hold it. Even a word in all of them keeps some, so that an item that leaked
+    very often is still found."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, passages = np.zeros(size, dtype=np.int64), 0
@@ -158,8 +159,8 @@ def _idf(numbered: DataFrame, size: int) -> np.ndarray:
     held = np.zeros(size)
     for r in rows:
         held[r.word] = r.n
-    idf = np.log((held[0] + 1) / (held + 1)) + 1
-    idf[(held > max(0.1 * held[0], 10)) | (np.arange(size) == 0)] = 0
+    idf = np.log((held[0] + 1) / (held + 1)) + 0.1
+    idf[0] = 0
     return idf
 
 
