@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstar.session import cut_lineage, partitions_for
+from playstar.session import cut_lineage, range_partitioned
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -39,12 +39,11 @@ def assign_dense_ids(
 
     The id column is placed first; the remaining columns keep their order.
     """
-    n = num_partitions or partitions_for(df)
     keys = [_asc(c) for c in order_by]
     # Partition index and position inside the sorted partition are read in
     # the same task that sorts, then written with the rows, so they stay
     # consistent however the written table is split when read back.
-    ordered = df.repartitionByRange(max(n, 1), *keys).sortWithinPartitions(*keys)
+    ordered = range_partitioned(df, keys, num_partitions)
     positioned = cut_lineage(
         ordered.select("*", F.spark_partition_id().alias("_pid")).withColumn(
             "_pos",

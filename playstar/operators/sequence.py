@@ -22,7 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstar.session import cut_lineage, partitions_for
+from playstar.session import cut_lineage, range_partitioned
 
 _POSITION_BITS = 33
 
@@ -43,9 +43,8 @@ def position_rows(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     """Rows range-partitioned and sorted on (group, order), with their
     partition ``_pid`` and position ``_pos``, written to the checkpoint
     folder."""
-    n = num_partitions or partitions_for(df)
     keys = [_asc(c) for c in (*group_cols, *order_cols)]
-    ordered = df.repartitionByRange(max(n, 1), *keys).sortWithinPartitions(*keys)
+    ordered = range_partitioned(df, keys, num_partitions)
     return cut_lineage(
         ordered.select("*", F.spark_partition_id().alias("_pid")).withColumn(
             "_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), _POSITION_BITS)

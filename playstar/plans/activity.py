@@ -78,7 +78,9 @@ def level_changes(events: DataFrame) -> DataFrame:
     direction = F.when(F.col("page") == "Submit Upgrade", "upgrade").when(
         F.col("page") == "Submit Downgrade", "downgrade"
     )
-    return events.where(direction.isNotNull() & F.col("user_id").isNotNull()).select(
+    # The pages by name, so that the filter reaches the scan.
+    changes = events.where(F.col("page").isin("Submit Upgrade", "Submit Downgrade") & F.col("user_id").isNotNull())
+    return changes.select(
         "user_id", F.col("ts").alias("change_ts"), direction.alias("direction"), F.col("level").alias("level_before")
     )
 

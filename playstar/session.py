@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import itertools
 import uuid
+from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 # Settings the jobs are designed for: adaptive execution re-plans joins and
 # shuffle partition counts at runtime and splits skewed join partitions.
@@ -83,36 +84,14 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-_UNITS = {"": 1, "b": 1, "k": 1 << 10, "kb": 1 << 10, "m": 1 << 20, "mb": 1 << 20, "g": 1 << 30, "gb": 1 << 30,
-          "t": 1 << 40, "tb": 1 << 40}
+def range_partitioned(df: DataFrame, keys: Sequence[Column], num_partitions: int | None = None) -> DataFrame:
+    """``df`` in sorted partitions of consecutive ranges of ``keys``.
 
-
-def _bytes(text: str) -> int:
-    t = text.strip().lower()
-    digits = len(t) - len(t.lstrip("0123456789"))
-    return int(t[:digits]) * _UNITS[t[digits:].strip()]
-
-
-def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df`` (file sizes and statistics,
-    before running it)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def partitions_for(df: DataFrame, override_key: str = "playstar.range.partitions") -> int:
-    """How many range partitions to cut ``df`` into: one per advisory
-    partition size (``spark.sql.adaptive.advisoryPartitionSizeInBytes``) of
-    its estimated size, at most ``spark.sql.shuffle.partitions`` (the count
-    the cluster is configured for at full size; estimates above joins
-    without statistics can be far too large). The session setting
-    ``override_key`` fixes the number instead."""
-    conf = df.sparkSession.conf
-    fixed = conf.get(override_key, None)
-    if fixed:
-        return max(1, int(fixed))
-    ceiling = int(conf.get("spark.sql.shuffle.partitions"))
-    size = estimated_bytes(df)
-    if size <= 0:
-        return ceiling
-    advisory = _bytes(conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64MB"))
-    return max(1, min(ceiling, -(-size // advisory)))
+    Spark starts from ``spark.sql.adaptive.coalescePartitions
+    .initialPartitionNum`` (or ``spark.sql.shuffle.partitions``) ranges and
+    merges neighbours that are small; set it high on large clusters.
+    ``num_partitions``, or the session setting ``playstar.range.partitions``,
+    fixes the number instead."""
+    n = num_partitions or df.sparkSession.conf.get("playstar.range.partitions", None)
+    ranges = df.repartitionByRange(int(n), *keys) if n else df.repartitionByRange(*keys)
+    return ranges.sortWithinPartitions(*keys)
