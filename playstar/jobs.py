@@ -195,6 +195,10 @@ def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_songs(songplays_rows(spark, data_dir), _catalog(spark, data_dir))
 
 
+def catalog_freshness_by_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.catalog_freshness_by_release_year(songplays_rows(spark, data_dir), _catalog(spark, data_dir))
+
+
 def top_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.top_artists(songplays_rows(spark, data_dir), _catalog(spark, data_dir))
 
@@ -237,6 +241,10 @@ def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.daily_active_users(_user_events(spark, data_dir))
 
 
+def session_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.session_funnel_daily(src.listen_events(spark, data_dir))
+
+
 def session_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.session_summary(_user_events(spark, data_dir))
 

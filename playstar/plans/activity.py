@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playstar.functions.timefns import utc_date_of_millis
 from playstar.plans.events import is_play
 
 DAY_MS = 86_400_000
@@ -74,6 +75,32 @@ def error_rate_by_day(events: DataFrame) -> DataFrame:
                       (F.col("errors") / F.col("events")).cast("double").alias("error_rate"))
 
 
+def session_funnel_daily(listen_events: DataFrame) -> DataFrame:
+    """Per day on which sessions began, how many came to Home, then played a
+    song, then liked one after that. Only each session's earliest event of a
+    step matters, so every step is an aggregate and repeated rows count once."""
+    place = F.struct("ts", "itemInSession")
+    steps = listen_events.select("sessionId", "page", "ts", place.alias("place"))
+    sessions = steps.groupBy("sessionId").agg(
+        F.min("ts").alias("first_ts"), F.min(F.when(F.col("page") == "Home", F.col("place"))).alias("home")
+    )
+    after_home = steps.where(is_play()).join(sessions.where("home is not null"), "sessionId")
+    played = after_home.where("place > home").groupBy("sessionId").agg(F.min("place").alias("play"))
+    liked = (
+        steps.where("page = 'Thumbs Up'").join(played, "sessionId").where("place > play")
+        .select("sessionId", F.lit(True).alias("liked")).distinct()
+    )
+    daily = (
+        sessions.join(played, "sessionId", "left").join(liked, "sessionId", "left")
+        .groupBy(utc_date_of_millis("first_ts").alias("event_date"))
+        .agg(
+            F.count("*").alias("sessions"), F.count("home").alias("home_sessions"),
+            F.count("play").alias("play_sessions"), F.count("liked").alias("liked_sessions"),
+        )
+    )
+    return daily.withColumn("funnel_share", F.col("liked_sessions") / F.col("sessions"))
+
+
 def level_changes(events: DataFrame) -> DataFrame:
     direction = F.when(F.col("page") == "Submit Upgrade", "upgrade").when(
         F.col("page") == "Submit Downgrade", "downgrade"
@@ -273,3 +300,16 @@ SELECT event_date, COUNT(*) FILTER (WHERE page = 'Roll Advert' AND level = 'free
                  / COUNT(DISTINCT CASE WHEN level = 'free' THEN user_id END) END AS adverts_per_free_user
 FROM user_events GROUP BY 1
 """)
+
+SESSION_FUNNEL_DAILY_SQL = """
+WITH e AS (SELECT DISTINCT sessionId AS s, page, ts, itemInSession AS i FROM listen_events),
+plays AS (SELECT DISTINCT p.s, p.ts, p.i FROM e p JOIN e h ON p.s = h.s AND (p.ts, p.i) > (h.ts, h.i)
+          WHERE p.page = 'NextSong' AND h.page = 'Home'),
+likes AS (SELECT DISTINCT l.s FROM e l JOIN plays p ON l.s = p.s AND (l.ts, l.i) > (p.ts, p.i)
+          WHERE l.page = 'Thumbs Up'),
+per AS (SELECT s, CAST(make_timestamp(MIN(ts) * 1000) AS DATE) AS event_date, bool_or(page = 'Home') AS home
+        FROM e GROUP BY s)
+SELECT event_date, COUNT(*), COUNT(*) FILTER (home), COUNT(*) FILTER (s IN (SELECT s FROM plays)),
+       COUNT(*) FILTER (s IN (SELECT s FROM likes)), COUNT(*) FILTER (s IN (SELECT s FROM likes)) / COUNT(*)
+FROM per GROUP BY event_date
+"""
