@@ -92,7 +92,7 @@ def build_time_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five fact rows in id order."""
-    return build_songplays(spark, data_dir).orderBy("songplay_id").limit(5)
+    return star.first_songplays(_plays(spark, data_dir), _catalog(spark, data_dir))
 
 
 def match_plays_to_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,7 +266,7 @@ def level_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churned_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    return activity.churned_users(_user_events(spark, data_dir))
+    return activity.churned_users(src.listen_events(spark, data_dir))
 
 
 def weekly_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -352,21 +352,28 @@ def users_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- incremental and partitioned loads -----------------------------------------
 
-def append_daily_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_daily_batches(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Appends the days not yet loaded to the table at ``path`` (default: a
+    new one)."""
     plays = star.type_log_rows(star.plays_of(src.listen_events(spark, data_dir)), keep=("log_file",))
     return incremental.append_daily_batches(plays, _catalog(spark, data_dir),
-                                            _fresh_path(spark, "append_daily_batches"))
+                                            path or _fresh_path(spark, "append_daily_batches"))
 
 
-def upsert_users_current(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_users_current(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Merges the log's plays into the users stored in ``database`` (default:
+    a new one)."""
+    store = TableStore(spark, database) if database else _fresh_store(spark, "upsert_users_current")
     plays = star.type_log_rows(star.plays_of(src.listen_events(spark, data_dir)), keep=("log_file",))
-    return incremental.upsert_users_current(_fresh_store(spark, "upsert_users_current"), plays, new_run_id())
+    return incremental.upsert_users_current(store, plays, new_run_id())
 
 
-def backfill_staging_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def backfill_staging_day(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Reloads each file date of the log into the staged events at ``path``
+    (default: new ones)."""
     staged = incremental.staged_by_file_date(src.listen_events(spark, data_dir))
-    path = _fresh_path(spark, "backfill_staging_day")
-    incremental.backfill_staging_days(staged, path)
+    path = path or _fresh_path(spark, "backfill_staging_day")
+    incremental.backfill_staging(staged, path)
     return incremental.partition_counts(spark, path)
 
 
@@ -394,8 +401,8 @@ def approx_heavy_hitter_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    plays = approx.first_arrivals(star.plays_of(src.listen_events(spark, data_dir)))
-    return approx.sample_by_level(plays, {"free": 0.05, "paid": 0.01}, seed=42)
+    plays = star.plays_of(src.listen_events(spark, data_dir))
+    return approx.first_arrivals(approx.sample_by_level(plays, {"free": 0.05, "paid": 0.01}, seed=42))
 
 
 # ---- graphs ------------------------------------------------------------------------

@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playstar import schemas as S
 from playstar.functions.timefns import utc_date_of_millis
-from playstar.plans.events import is_play
+from playstar.plans.events import is_play, with_user
+from playstar.session import cut_lineage
 
 DAY_MS = 86_400_000
 
@@ -112,25 +114,24 @@ def level_changes(events: DataFrame) -> DataFrame:
     )
 
 
-def churned_users(events: DataFrame) -> DataFrame:
+def churned_users(listen_events: DataFrame) -> DataFrame:
     """Users with a 'Cancellation Confirmation' event: when, plays before,
-    level then and days since registration."""
-    users = events.where(F.col("user_id").isNotNull())
-    confirm = users.where(F.col("page") == "Cancellation Confirmation")
-    churn = confirm.groupBy("user_id").agg(F.min("ts").alias("churn_ts"))
-    at_churn = (
-        confirm.join(churn, "user_id")
-        .where(F.col("ts") == F.col("churn_ts"))
-        .groupBy("user_id", "churn_ts")
-        .agg(F.max(F.struct("level", "registration")).alias("e"))
+    level then and days since registration. The few churned users are found
+    first; only their plays are then freed from repeated rows and counted."""
+    users = with_user(listen_events).where(F.col("user_id").isNotNull())
+    churned = cut_lineage(
+        users.where(F.col("page") == "Cancellation Confirmation")
+        .groupBy("user_id", "ts").agg(F.max(F.struct("level", "registration")).alias("e"))
+        .groupBy("user_id").agg(F.min("ts").alias("churn_ts"), F.min_by("e", "ts").alias("e"))
     )
     plays_before = (
-        users.where(is_play()).join(churn, "user_id")
+        users.where(is_play()).join(churned.select("user_id", "churn_ts"), "user_id")
         .where(F.col("ts") < F.col("churn_ts"))
+        .select("user_id", *S.LOG_COLUMNS).distinct()
         .groupBy("user_id").agg(F.count(F.lit(1)).alias("plays_before"))
     )
     days = (F.col("churn_ts") - F.col("e.registration")).cast("long")
-    return at_churn.join(plays_before, "user_id", "left").select(
+    return churned.join(plays_before, "user_id", "left").select(
         "user_id",
         F.col("churn_ts").cast("long"),
         F.coalesce(F.col("plays_before"), F.lit(0)).cast("long").alias("plays_before"),

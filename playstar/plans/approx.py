@@ -5,9 +5,8 @@
   shuffle, and small groups stay in the sketch's exact list mode;
 * quantiles use Spark's Greenwald-Khanna ``percentile_approx``, whose result
   is always a value of the input;
-* heavy hitters are exact counts from a partially aggregated group-by
-  (task memory is bounded by Spark's spilling hash aggregate, and one very
-  popular song is one row per task), filtered at the share threshold;
+* heavy hitters come from Spark's frequent-items sketch, whose size does not
+  grow with the data;
 * sampling keeps a row when a seeded hash of the row falls below the
   stratum's probability, so the sample does not depend on partitioning or
   row order and the same seed always gives the same rows.
@@ -15,6 +14,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,23 +53,31 @@ def approx_session_duration_quantiles(sessions: DataFrame, accuracy: int = 10_00
     )
 
 
-def heavy_hitter_songs(plays: DataFrame, share: float = 0.01) -> DataFrame:
+def heavy_hitter_songs(plays: DataFrame, share: float = 0.01, tracked: int = 10_000) -> DataFrame:
     """(artist, song) pairs holding at least ``share`` of all plays with
-    non-null artist and song, with their play counts."""
+    non-null artist and song, with their estimated play counts. Each task
+    tracks ``tracked`` pairs at most; an estimate is never below the true
+    count and at most 3.5 / ``tracked`` of all plays above it."""
     named = plays.where(F.col("artist").isNotNull() & F.col("song").isNotNull())
-    counts = named.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("est_plays"))
-    # The total is one number: read it once, then filter with a literal.
-    total = counts.agg(F.coalesce(F.sum("est_plays"), F.lit(0))).first()[0]
-    return counts.where(F.col("est_plays") >= F.lit(share * total)).select(
-        "artist", "song", F.col("est_plays").cast("long")
+    # One text per pair: the artist's length, a space, artist and song.
+    pair = named.select(F.concat(F.length("artist").cast("string"), F.lit(" "), "artist", "song").alias("pair"))
+    found = pair.agg(
+        F.expr(f"approx_top_k(pair, {math.ceil(2 / share)}, {tracked})").alias("top"), F.count("*").alias("n")
+    ).select("n", F.explode("top").alias("t")).select("n", "t.item", F.col("t.count").alias("est_plays"))
+    digits = F.substring_index("item", " ", 1)
+    start = F.length(digits) + 2
+    return found.where(F.col("est_plays") >= share * F.col("n")).select(
+        F.substr("item", start, digits.cast("int")).alias("artist"),
+        F.substr("item", start + digits.cast("int")).alias("song"),
+        F.col("est_plays").cast("long"),
     )
 
 
 def sample_by_level(plays: DataFrame, fractions: dict[str, float], seed: int = 42) -> DataFrame:
-    """Keep each row independently with the probability of its ``level``
-    (other levels never), decided by a seeded 64-bit hash of the row."""
-    cols = [F.col(c) for c in plays.columns]
-    u = (F.xxhash64(*cols, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53))
+    """Keep each event independently with the probability of its ``level``
+    (other levels never), decided by a seeded 64-bit hash of the log columns,
+    so that all copies of an event are kept or left together."""
+    u = F.xxhash64(*S.LOG_COLUMNS, F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1)) / float(1 << 53)
     p = F.lit(0.0)
     for level, fraction in fractions.items():
         p = F.when(F.col("level") == F.lit(level), F.lit(fraction)).otherwise(p)

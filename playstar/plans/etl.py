@@ -11,16 +11,14 @@ Steps, each replacing its tables whole (see ``sources.store``):
    table is written completely (a null in a required column fails the write)
    before any of them is published, so a failure leaves the old star tables.
 
-Each input is parsed once: the parsed rows are persisted while the staged
-and quarantined parts are written from them, and the per-status counts are a
-three-row aggregate.
+Each input is parsed and written once, in a folder per status; the staged
+and the quarantine table each read their folder.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -45,10 +43,6 @@ class LoadCounts:
     skipped_rows: int
 
 
-def _status_counts(parsed: DataFrame) -> dict[str, int]:
-    return {r[J.STATUS]: int(r["n"]) for r in parsed.groupBy(J.STATUS).agg(F.count(F.lit(1)).alias("n")).collect()}
-
-
 def _load(
     store: TableStore,
     parsed: DataFrame,
@@ -58,16 +52,21 @@ def _load(
     text_col: str,
     run_id: str,
 ) -> LoadCounts:
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        versions = {
-            spec.name: store.stage(spec.name, J.loaded_rows(parsed, spec), run_id),
-            quarantine: store.stage(quarantine, J.rejected_rows(parsed, id_cols, text_col), run_id),
-        }
-        counts = _status_counts(parsed)
-    finally:
-        parsed.unpersist()
-    store.publish(versions)
+    """Write the parsed rows once, in a folder per status, and let each of the
+    two tables read its own. Only rejected rows keep their text and place."""
+    loaded, rejected = J.loaded_rows(parsed, spec), J.rejected_rows(parsed, id_cols, text_col)
+    is_rejected = F.col(J.STATUS) == J.REJECTED
+    place = [F.when(is_rejected, F.col(c)).alias(c) for c in (*id_cols, text_col)]
+    rows = parsed.select(*spec.columns, *place, F.col(J.REASON).alias("reason"), F.col(J.STATUS).alias("load_status"))
+    path = store.stage(f"{spec.name}_parsed", rows, run_id, partition_by=["load_status"])
+    written = store.spark.read.schema(rows.schema).parquet(path)
+    counts = {r["load_status"]: r["count"] for r in written.groupBy("load_status").count().collect()}
+    folders = {J.LOADED: f"{path}/load_status={J.LOADED}", J.REJECTED: f"{path}/load_status={J.REJECTED}"}
+    for status, folder in folders.items():
+        if status not in counts:
+            rows.drop("load_status").limit(0).write.parquet(folder)
+    store.publish({spec.name: folders[J.LOADED], quarantine: folders[J.REJECTED]},
+                  {spec.name: loaded.schema, quarantine: rejected.schema})
     return LoadCounts(spec.name, counts.get(J.LOADED, 0), counts.get(J.REJECTED, 0), counts.get(J.SKIPPED, 0))
 
 

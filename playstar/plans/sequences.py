@@ -2,15 +2,15 @@
 repeated listens, song-to-song transitions, gap-based sessions and level
 histories.
 
-Sequences (previous or next event, run starts) are computed with the
-range-partitioned operators of ``operators.sequence`` rather than windows
-partitioned by user or session, so one very active user or very long session
-is split over many tasks instead of running in one.
+Transitions and level histories use the range-partitioned operators of
+``operators.sequence`` rather than windows partitioned by user or session, so
+one very active user or very long session is split over many tasks instead of
+running in one. Gap sessions count events per time slot before ordering them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar import schemas as S
@@ -73,26 +73,30 @@ def sessionize_by_gap(user_events: DataFrame, gap_ms: int = SESSION_GAP_MS,
     """Per user, a new session at the first event and after every gap of
     ``gap_ms`` or more; one row per session.
 
-    The previous event of each event and the start of its session come from
-    the range-partitioned sequence operators (``operators.sequence``), so a
-    user with a huge history is spread over many tasks; the per-session
-    totals are then an ordinary partially aggregated group-by."""
-    events = user_events.where(F.col("user_id").isNotNull()).select("user_id", "ts", "page", "sessionId")
-    positioned = position_rows(events, ["user_id"], ["ts"])
-    with_prev = with_neighbour(positioned, ["user_id"], ["ts"], "previous")
-    starts = with_prev.withColumn(
-        "_start",
-        F.when(F.col("prev_ts").isNull() | (F.col("ts") - F.col("prev_ts") >= gap_ms), F.col("ts")),
+    Events of one user within one slot of ``gap_ms`` always share a session,
+    so they are first counted per slot and app session. Only those counts are
+    put in order, which keeps even a very active user's part small."""
+    slot = F.col("ts") - F.pmod("ts", F.lit(gap_ms))
+    slots = user_events.where(F.col("user_id").isNotNull()).groupBy(
+        "user_id", slot.alias("slot"), *(["sessionId"] if with_app_sessions else [])
+    ).agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.count(F.lit(1)).alias("events"), F.count_if(is_play()).alias("plays"),
     )
-    sessions = carry_forward(starts, ["user_id"], "_start", "session_start")
+    in_order = Window.partitionBy("user_id").orderBy("first_ts", "last_ts")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap = F.col("first_ts") - F.max("last_ts").over(before)
+    starts = slots.withColumn("start", F.when(gap.isNull() | (gap >= gap_ms), F.col("first_ts")))
+    sessions = starts.withColumn("session_start", F.max("start").over(so_far).cast("long"))
     aggs = [
-        F.max("ts").cast("long").alias("session_end"),
-        F.count(F.lit(1)).cast("long").alias("events"),
-        F.count_if(is_play()).cast("long").alias("plays"),
+        F.max("last_ts").cast("long").alias("session_end"),
+        F.sum("events").cast("long").alias("events"),
+        F.sum("plays").cast("long").alias("plays"),
     ]
     if with_app_sessions:
         aggs.append(F.count_distinct("sessionId").cast("long").alias("app_sessions"))
-    return sessions.groupBy("user_id", F.col("session_start").cast("long").alias("session_start")).agg(*aggs)
+    return sessions.groupBy("user_id", "session_start").agg(*aggs)
 
 
 def users_level_history(typed_events: DataFrame) -> DataFrame:

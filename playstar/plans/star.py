@@ -12,7 +12,7 @@ adaptive skew splitting (one very popular song is expected).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar import schemas as S
@@ -130,6 +130,15 @@ def build_songplays(plays: DataFrame, catalog: DataFrame, start_id: int = 0) ->
     return require_not_null(fact, S.SONGPLAYS.required, "songplays")
 
 
+def first_songplays(plays: DataFrame, catalog: DataFrame, n: int = 5) -> DataFrame:
+    """The fact's first n rows, found without numbering the others."""
+    order = [F.col(c).asc_nulls_first() for c in S.SONGPLAY_BUSINESS_COLUMNS]
+    first = songplay_rows(plays, catalog).orderBy(*order).limit(n)
+    place = F.row_number().over(Window.orderBy(*order)) - 1
+    return require_not_null(first.select(place.cast("long").alias("songplay_id"), "*"), S.SONGPLAYS.required,
+                            "songplays")
+
+
 # --------------------------------------------------------------------------
 # Dimensions
 # --------------------------------------------------------------------------

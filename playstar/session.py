@@ -65,18 +65,20 @@ _SESSION_TAG: str | None = None
 _counter = itertools.count()
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, *partition_by: str) -> DataFrame:
     """Write the rows as a Parquet table below the shared checkpoint folder
     and read them back: later plans start from that scan (with its file
     statistics), and a lost executor costs a re-read of the written files,
-    not a recomputation of everything before."""
+    not a recomputation of everything before. With ``partition_by`` each value
+    of those columns has its own folder, which a filter on them then reads
+    alone."""
     global _SESSION_TAG
     if _SESSION_TAG is None:
         _SESSION_TAG = new_run_id()
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/playstar-{_SESSION_TAG}/t{next(_counter):06d}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def new_run_id() -> str:

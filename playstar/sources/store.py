@@ -16,16 +16,23 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playstar.schemas import TableSpec
 from playstar.session import new_run_id, warehouse_dir
 
 
+def _columns(schema: T.StructType) -> list[tuple[str, T.DataType]]:
+    return [(f.name, f.dataType) for f in schema.fields]
+
+
 class TableStore:
     def __init__(self, spark: SparkSession, database: str, root: str | None = None):
         self.spark = spark
         self.database = database
         self.root = (root or f"{warehouse_dir(spark)}/{database}.db").rstrip("/")
+        self._written: set[str] = set()  # table versions written by this object
+        self._published: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
 
     def qualified(self, name: str) -> str:
@@ -54,13 +61,29 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
+        self._written.add(path)
         return path
 
-    def publish(self, versions: dict[str, str]) -> None:
-        """Point each table at its newly written folder."""
+    def _remove(self, path: str | None) -> None:
+        """Delete a table version, if this object wrote it."""
+        if path in self._written:
+            jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+            self._written.remove(path)
+
+    def publish(self, versions: dict[str, str], schemas: dict[str, T.StructType] | None = None) -> None:
+        """Point each table at its newly written folder. ``schemas`` names the
+        columns of tables that show only some of those in their files. A table
+        that keeps its columns is there throughout."""
         for name, path in versions.items():
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self.spark.catalog.createTable(f"{self.database}.{name}", path=path, source="parquet")
+            schema = (schemas or {}).get(name) or self.spark.read.parquet(path).schema
+            if self.exists(name) and _columns(self.read(name).schema) == _columns(schema):
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+                self.spark.catalog.refreshTable(f"{self.database}.{name}")
+            else:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+                self.spark.catalog.createTable(f"{self.database}.{name}", path=path, source="parquet", schema=schema)
+            self._published[name] = path
 
     def replace(self, tables: dict[str, DataFrame], sort_keys: dict[str, str] | None = None,
                 run_id: str | None = None) -> dict[str, str]:
@@ -68,15 +91,23 @@ class TableStore:
 
         The tables are independent, so their writes are submitted as
         concurrent Spark jobs; the first failure is raised after all writes
-        have finished, and then nothing is published."""
+        have finished, and then nothing is published and the written versions
+        are removed. So are the versions replaced, if this object wrote them:
+        don't keep DataFrames that read them."""
         run_id = run_id or new_run_id()
         sort_keys = sort_keys or {}
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
             futures = {
                 n: pool.submit(self.stage, n, df, run_id, sort_keys.get(n)) for n, df in tables.items()
             }
+        if any(f.exception() for f in futures.values()):
+            for name in tables:
+                self._remove(self.version_path(name, run_id))
         versions = {n: f.result() for n, f in futures.items()}
+        replaced = [self._published.get(n) for n in tables]
         self.publish(versions)
+        for path in replaced:
+            self._remove(path)
         return versions
 
     # ---- table lifecycle -------------------------------------------------
@@ -98,9 +129,11 @@ class TableStore:
 
     def drop_tables(self, names: Iterable[str]) -> None:
         """Remove the tables from the catalog (missing ones are ignored).
-        Their folders stay: a table's data is never deleted by a drop."""
+        Data written by this object goes too; that of earlier runs stays, for
+        the owner of the storage to delete."""
         for name in names:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self._remove(self._published.pop(name, None))
 
     def reset_tables(self, specs: Iterable[TableSpec]) -> list[str]:
         """Drop, then create every table empty."""

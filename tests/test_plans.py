@@ -13,7 +13,7 @@ PURE_JVM = [
     "load_audit_by_file", "catalog_artist_stats", "approx_distinct_listeners_per_song",
 ]
 
-PLAY_FILTERED = ["build_users", "build_time", "top_songs", "plays_by_hour", "unmatched_plays",
+PLAY_FILTERED = ["build_users", "build_time", "songplays_rows", "plays_by_hour", "unmatched_plays",
                  "catalog_match_rate_daily", "approx_distinct_listeners_per_song"]
 
 
