@@ -10,37 +10,39 @@
 
 Partition replacement uses Spark's dynamic partition overwrite, so a rerun
 of a day rewrites exactly that day's folder and leaves the others alone.
-The per-day loops run one Spark job per day over a persisted, already
-filtered input; the number of days, not the data, bounds the loop.
+The per-day loops first write the typed input with a folder per day, so
+that each day's run reads only its own rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql import types as T
 
 from playstar import schemas as S
 from playstar.functions.timefns import date_from_file_name, millis_to_timestamp
-from playstar.operators.constraints import require_not_null
-from playstar.operators.keys import assign_dense_ids
 from playstar.plans import star
+from playstar.session import cut_lineage
 from playstar.sources.store import TableStore
 
 
-def _distinct_days(df: DataFrame, col: str) -> list[dt.date]:
+def _days(by_day: DataFrame, col: str) -> list[dt.date]:
     # One row per calendar day present: bounded by the calendar, not the data.
-    return sorted(r[0] for r in df.select(col).where(F.col(col).isNotNull()).distinct().collect())
+    return sorted(r[0] for r in by_day.select(col).where(F.col(col).isNotNull()).distinct().collect())
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The rows written below ``path`` by earlier runs; none before the first."""
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def _overwrite_partitions(df: DataFrame, path: str, *partition_by: str) -> None:
@@ -63,39 +65,30 @@ def append_daily_batches(
 
     ``plays`` are typed plays carrying ``log_file``; a batch is every play
     whose file name carries the same date, deduplicated on its own. Batches
-    are taken in date order, and a batch's ids start at the number of rows
-    stored before it. Days already recorded in ``<path>/_loaded_days`` are
-    skipped, so a restart resumes at the first day not loaded.
-
-    All pending batches of one call are computed together: numbering their
-    rows in order of (batch date, business columns) from the stored row count
-    gives exactly the ids of running them one after another, in one job
-    instead of one per day. ``days`` limits the call to some dates (a daily
-    run passes one), ``stop_after`` to the first n pending ones. Each day's
-    rows replace that day's partition (``batch_date``) before the day is
-    recorded, so a day written but not recorded is rewritten, never doubled.
+    run one after another in date order, and a batch's ids start at the number
+    of rows stored before it. A day is recorded in ``<path>/_loaded_days`` once
+    its rows are stored, and recorded days are skipped, so a restart resumes at
+    the first day not loaded. ``days`` limits the call to some dates (a daily
+    run passes one), ``stop_after`` to the first n pending ones. A day's rows
+    replace that day's partition (``batch_date``), so a day written but not
+    recorded is rewritten, never doubled.
     """
     spark = plays.sparkSession
     table_path, days_path = f"{path}/songplays", f"{path}/_loaded_days"
-    batched = plays.withColumn("batch_date", date_from_file_name("log_file"))
-    loaded_df = _read_or_none(spark, days_path)
-    loaded = set() if loaded_df is None else {r[0] for r in loaded_df.collect()}
-    candidates = days if days is not None else _distinct_days(batched, "batch_date")
-    pending = sorted(d for d in candidates if d not in loaded)
-    if stop_after is not None:
-        pending = pending[:stop_after]
-    if pending:
-        if loaded and min(pending) < max(loaded):
-            raise ValueError("daily batches must be appended in date order")
-        stored = _read_or_none(spark, table_path)
-        start = 0 if stored is None else stored.where(F.col("batch_date").isin(sorted(loaded))).count()
-        rows = star.songplay_rows_by(batched.where(F.col("batch_date").isin(pending)), catalog, "batch_date")
-        numbered = assign_dense_ids(rows, ["batch_date", *S.SONGPLAY_BUSINESS_COLUMNS], id_col="songplay_id",
-                                    start=start)
-        fact = require_not_null(numbered, S.SONGPLAYS.required, "songplays")
-        _overwrite_partitions(fact, table_path, "batch_date")
-        spark.createDataFrame([(d,) for d in pending], "batch_date date").write.mode("append").parquet(days_path)
-    return spark.read.parquet(table_path).select(*S.SONGPLAYS.columns, "batch_date")
+    table_schema = T.StructType([*S.SONGPLAYS.schema.fields, T.StructField("batch_date", T.DateType())])
+    days_schema = T.StructType([T.StructField("batch_date", T.DateType())])
+    batched = cut_lineage(plays.withColumn("batch_date", date_from_file_name("log_file")), "batch_date")
+    loaded = {r[0] for r in _stored(spark, days_path, days_schema).collect()}
+    pending = sorted(set(_days(batched, "batch_date") if days is None else days) - loaded)[:stop_after]
+    if loaded and pending and pending[0] < max(loaded):
+        raise ValueError("daily batches must be appended in date order")
+    for day in pending:
+        start = _stored(spark, table_path, table_schema).where(F.col("batch_date").isin(sorted(loaded))).count()
+        fact = star.build_songplays(batched.where(F.col("batch_date") == F.lit(day)), catalog, start_id=start)
+        _overwrite_partitions(fact.withColumn("batch_date", F.lit(day)), table_path, "batch_date")
+        spark.createDataFrame([(day,)], days_schema).write.mode("append").parquet(days_path)
+        loaded.add(day)
+    return _stored(spark, table_path, table_schema)
 
 
 # --------------------------------------------------------------------------
@@ -128,24 +121,18 @@ def upsert_users_day(store: TableStore, day_plays: DataFrame, run_id: str) -> No
             "user_id", "first_name", "last_name", "gender", "level", "ts"
         )
         incoming = _latest(current.unionByName(incoming))
-    store.publish({"users_current": store.stage("users_current", incoming, run_id, sort_key="user_id")})
-
-
-def upsert_users_current(store: TableStore, plays: DataFrame, run_id: str, per_day: bool = False) -> DataFrame:
-    """Merge plays into the stored users table, day by day (date in
-    ``log_file``, in date order) when ``per_day``, else all days in one
-    merge. The merge keeps, per user, the greatest (ts, level, names,
-    gender), which is associative: one merge over several days equals merging
-    them one after another, and remerging a day changes nothing."""
-    if not per_day:
-        upsert_users_day(store, plays, run_id)
-    else:
-        dated = plays.withColumn("_day", date_from_file_name("log_file")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            for i, day in enumerate(_distinct_days(dated, "_day")):
-                upsert_users_day(store, dated.where(F.col("_day") == F.lit(day)), f"{run_id}-{i:05d}")
-        finally:
-            dated.unpersist()
+    store.replace({"users_current": incoming}, run_id=run_id)
+
+
+def upsert_users_current(store: TableStore, plays: DataFrame, run_id: str) -> DataFrame:
+    """Merge plays into the stored users table, one day after another (date in
+    ``log_file``; undated plays come first). The merge keeps, per user, the
+    greatest (ts, level, names, gender), so merging a day again changes
+    nothing."""
+    day = F.coalesce(date_from_file_name("log_file"), F.lit(dt.date(1970, 1, 1)))
+    by_day = cut_lineage(plays.withColumn("_day", day), "_day")
+    for i, day in enumerate(_days(by_day, "_day")):
+        upsert_users_day(store, by_day.where(F.col("_day") == F.lit(day)), f"{run_id}-{i:05d}")
     return store.read("users_current").select(
         "user_id", "first_name", "last_name", "gender", "level",
         millis_to_timestamp("ts").alias("last_play_time"),
@@ -162,18 +149,17 @@ def staged_by_file_date(listen_events: DataFrame) -> DataFrame:
     return typed.withColumn("file_date", date_from_file_name("log_file")).drop("log_file")
 
 
-def backfill_staging_days(staged: DataFrame, path: str, days: list[dt.date] | None = None) -> None:
-    """Replace the partitions of ``days`` (default: every file date present)
-    with the staged rows of those file dates; other partitions stay as they
-    are. One date is the usual daily backfill; several are replaced in one
-    write."""
-    rows = staged if days is None else staged.where(F.col("file_date").isin(list(days)))
-    _overwrite_partitions(rows.sortWithinPartitions("file_date"), path, "file_date")
+def backfill_staging_day(staged: DataFrame, path: str, day: dt.date) -> None:
+    """Replace the partition of ``day`` with the staged rows of that file
+    date; other partitions stay as they are."""
+    _overwrite_partitions(staged.where(F.col("file_date") == F.lit(day)), path, "file_date")
 
 
-def backfill_staging_day(staged: DataFrame, path: str, day: dt.date) -> None:
-    """Replace only the partition of ``day``."""
-    backfill_staging_days(staged, path, [day])
+def backfill_staging(staged: DataFrame, path: str) -> None:
+    """Backfill every file date present, one after another."""
+    by_day = cut_lineage(staged, "file_date")
+    for day in _days(by_day, "file_date"):
+        backfill_staging_day(by_day, path, day)
 
 
 def partition_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -105,7 +105,7 @@ class TableStore:
                 self._remove(self.version_path(name, run_id))
         versions = {n: f.result() for n, f in futures.items()}
         replaced = [self._published.get(n) for n in tables]
-        self.publish(versions)
+        self.publish(versions, {n: df.schema for n, df in tables.items()})
         for path in replaced:
             self._remove(path)
         return versions

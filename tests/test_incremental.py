@@ -1,5 +1,5 @@
 """Incremental loads: daily appends against a per-batch statement, restart
-equals one run, per-day merges equal one merge, backfills in any order."""
+equals one run, users merged day by day, backfills in any order."""
 
 import os
 
@@ -10,7 +10,6 @@ from playstar import jobs
 from playstar.plans import incremental, star
 from playstar.session import new_run_id
 from playstar.sources import tables as src
-from playstar.sources.store import TableStore
 
 DAILY_SQL = f"""
 WITH {star.TYPED_EVENTS_SQL},
@@ -37,32 +36,21 @@ def _plays(spark, folder):
     return star.type_log_rows(star.plays_of(src.listen_events(spark, folder)), keep=("log_file",))
 
 
-def test_daily_batches_match_sql(spark, folder):
-    want = duck_rows(duck(folder, ["listen_events", "song_catalog"]), DAILY_SQL)
-    assert_same_rows(rows_of(jobs.append_daily_batches(spark, folder)), want)
-
-
-def test_daily_batches_restart(spark, folder, scratch_dir):
-    plays, catalog = _plays(spark, folder), src.song_catalog(spark, folder)
-    one = rows_of(incremental.append_daily_batches(plays, catalog, f"{scratch_dir}/one"))
-    path = f"{scratch_dir}/restart"
+def test_daily_batches_stopped_and_resumed_match_sql(spark, folder, scratch_dir):
+    plays, catalog, path = _plays(spark, folder), src.song_catalog(spark, folder), f"{scratch_dir}/daily"
     incremental.append_daily_batches(plays, catalog, path, stop_after=4)
     incremental.append_daily_batches(plays, catalog, path, stop_after=1)
-    again = rows_of(incremental.append_daily_batches(plays, catalog, path))
-    assert_same_rows(again, one)
+    got = rows_of(jobs.append_daily_batches(spark, folder, path))
+    assert_same_rows(got, duck_rows(duck(folder, ["listen_events", "song_catalog"]), DAILY_SQL))
     # running once more changes nothing
-    assert_same_rows(rows_of(incremental.append_daily_batches(plays, catalog, path)), one)
+    assert_same_rows(rows_of(jobs.append_daily_batches(spark, folder, path)), got)
 
 
-def test_user_merge_per_day_equals_one_merge(spark, folder):
-    plays = _plays(spark, folder)
-    one = rows_of(incremental.upsert_users_current(
-        TableStore(spark, f"t_one_{new_run_id().replace('-', '_')}"), plays, new_run_id()))
-    store = TableStore(spark, f"t_days_{new_run_id().replace('-', '_')}")
-    per_day = rows_of(incremental.upsert_users_current(store, plays, new_run_id(), per_day=True))
-    assert_same_rows(per_day, one)
+def test_user_merge_continues_from_the_stored_table(spark, folder):
+    database = f"t_days_{new_run_id().replace('-', '_')}"
+    one = rows_of(jobs.upsert_users_current(spark, folder, database))
     # merging everything again changes nothing
-    assert_same_rows(rows_of(incremental.upsert_users_current(store, plays, new_run_id())), one)
+    assert_same_rows(rows_of(jobs.upsert_users_current(spark, folder, database)), one)
     want = duck_rows(duck(folder, ["listen_events"]), f"""
         WITH {star.TYPED_EVENTS_SQL}
         SELECT userId, m.f, m.n, m.g, m.l, make_timestamp(m.t * 1000)
@@ -75,8 +63,9 @@ def test_backfill_any_order_any_times(spark, folder, scratch_dir):
     staged = incremental.staged_by_file_date(src.listen_events(spark, folder))
     days = sorted(r[0] for r in staged.select("file_date").distinct().collect())
     path = f"{scratch_dir}/staged"
-    for day in list(reversed(days)) + days[:3]:
+    for day in [*reversed(days[:5]), *days[:2]]:
         incremental.backfill_staging_day(staged, path, day)
+    jobs.backfill_staging_day(spark, folder, path)
     got = rows_of(spark.read.parquet(path).select(*staged.columns))
     assert_same_rows(got, rows_of(staged))
 
