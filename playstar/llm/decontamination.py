@@ -6,9 +6,12 @@
    singular vectors come from a randomised decomposition: each passage is
    added, with a random sign, to one of 256 rows, and the sums of all tasks
    are a small matrix with nearly the same singular vectors.
-3. Windows of one, two or four passages are compared with the benchmark items
-   of that length by their cosine in that space, in blocks.
-4. Around each window found, the longest common subsequence of words decides:
+3. Windows of one, two or four passages, which overlap by half or more, are
+   compared with the benchmark items of that length by their cosine in that
+   space, in blocks.
+4. Each item's rarest four words in a row are looked up at every place, so
+   that an exact copy is found wherever it starts and whatever is beside it.
+5. Around each place found, the longest common subsequence of words decides:
    an item leaked if nearly all of it is there in order, or much of it
    together with its answer.
 
@@ -31,12 +34,15 @@ from pyspark.sql import functions as F
 from playstar.session import cut_lineage
 
 PASSAGE = 16
+HALF = PASSAGE // 2
 WINDOWS = (1, 2, 4)  # passages
+RUN = 4
 _SKETCH_ROWS = 256
 _WORDS_AT_ONCE = 256
 _EDGE = re.compile(r"^\W+|\W+$")
 _LAST_SENTENCE = re.compile(r"[^.!?\n]*[.!?\s]*$")
 _BLOCK = 1 << 20  # words handled at once
+_HALVES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -218,6 +224,40 @@ def _window(n_words: int) -> int:
     return next((w for w in WINDOWS if w * PASSAGE >= n_words), WINDOWS[-1])
 
 
+def _run_keys(words: np.ndarray) -> np.ndarray:
+    """A number for each ``RUN`` words in a row, spread over 64 bits."""
+    keys = np.zeros(max(len(words) - RUN + 1, 0), dtype=np.uint64)
+    for k in range(RUN):
+        keys = (keys + words[k : k + len(keys)].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(32)
+    return keys
+
+
+class _Runs:
+    """Each item's rarest run of words. Items shorter than a run have none."""
+
+    def __init__(self, items: list[np.ndarray], idf: np.ndarray):
+        found = []
+        for i, words in enumerate(items):
+            if len(words) >= RUN:
+                at = int(np.argmax(np.convolve(idf[words], np.ones(RUN), "valid")))
+                found.append((int(_run_keys(words[at : at + RUN])[0]), i, at))
+        found.sort()
+        self._keys = np.array([f[0] for f in found], dtype=np.uint64)
+        self._places = [f[1:] for f in found]
+        self._maybe = np.zeros(1 << 20, dtype=bool)
+        self._maybe[self._keys >> np.uint64(44)] = True
+
+    def places(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Where a run is, its item, and its place in the item."""
+        keys = _run_keys(words)
+        there = np.flatnonzero(self._maybe[keys >> np.uint64(44)])
+        low, high = (np.searchsorted(self._keys, keys[there], side) for side in ("left", "right"))
+        for k in np.flatnonzero(low < high):
+            for item, at in self._places[low[k] : high[k]]:
+                yield int(there[k]), item, at
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 160, limits: Thresholds = Thresholds()) -> DataFrame:
     """One row per document and benchmark item that leaked into it: doc_id,
     item_id, start_word and end_word (where it was looked for), cosine,
@@ -248,47 +288,48 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 160, limits: T
         if own:
             item, vector, length = zip(*own)
             sought[width] = np.array(item), (np.stack(vector) / np.array(length)[:, None]).T.astype(np.float32), np.array(length, dtype=np.float32)
-    shared = spark.sparkContext.broadcast((items, space, sought))
+    shared = spark.sparkContext.broadcast((items, space, sought, _Runs(items.words, idf)))
 
     def candidates(words: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
-        """First passage, width, item and cosine of windows near an item."""
-        _, space, sought = shared.value
-        if not len(words):
-            return
-        # Word 0, which stands for all others, has no weight.
-        in_passages = words.reshape(-1, PASSAGE)
-        sums = space[in_passages[:, 0]]
-        for k in range(1, PASSAGE):
-            sums += space[in_passages[:, k]]
-        left = np.repeat(first[1:], np.diff(first)) - np.arange(len(sums))  # passages to the document's end
-        windows, width = sums, 1
-        for wanted in WINDOWS:
-            while width < wanted:
-                after = np.zeros_like(windows)
-                after[:-width] = windows[width:]
-                windows = windows + after * (left > width)[:, None]
-                width *= 2
-            if wanted not in sought:
-                continue
-            item, vectors, length = sought[wanted]
-            norms = np.maximum(np.linalg.norm(windows, axis=1), 1e-9)
-            for a in range(0, len(windows), 8192):
-                dots = windows[a : a + 8192] @ vectors
-                least = np.maximum(limits.cosine * norms[a : a + 8192, None], limits.cover * length)
+        """First word, end, item and cosine of places near an item."""
+        items, space, sought, runs = shared.value
+        for place, item, at in runs.places(words):
+            own, end = items.words[item], place - at + len(items.words[item])
+            begin = int(first[np.searchsorted(first, place // PASSAGE, side="right") - 1]) * PASSAGE
+            start = max(begin, place - at)
+            a, b = (space[w].sum(axis=0) for w in (own, words[start:end]))
+            yield start, end, item, float(a @ b / max(np.linalg.norm(a) * np.linalg.norm(b), 1e-9))
+        left = 2 * np.repeat(first[1:], np.diff(first)).repeat(2) - np.arange(2 * first[-1])  # halves to the document's end
+        padded = np.concatenate([words, np.zeros(longest, dtype=np.int32)])
+        for begin in range(0, len(left), _HALVES_AT_ONCE):
+            near = left[begin : begin + _HALVES_AT_ONCE]
+            own = padded[begin * HALF : (begin + len(near)) * HALF + longest]
+            # Word 0, which stands for all others, has no weight.
+            sums = space[own[::HALF]]
+            for k in range(1, HALF):
+                sums += space[own[k::HALF]]
+            for width, (item, vectors, length) in sought.items():
+                step = 1 if width == 1 else 2
+                inside = near[::step, None] > np.arange(2 * width)
+                windows = sum(sums[k : k + len(near) : step] * inside[:, k, None] for k in range(2 * width))
+                norms = np.maximum(np.linalg.norm(windows, axis=1), 1e-9)
+                dots = windows @ vectors
+                least = np.maximum(limits.cosine * norms[:, None], limits.cover * length)
                 for w, p in zip(*np.nonzero(dots >= least)):
-                    yield a + int(w), wanted, int(item[p]), float(dots[w, p] / norms[a + w])
+                    start = (begin + int(w) * step) * HALF
+                    yield start, start + width * PASSAGE, int(item[p]), float(dots[w, p] / norms[w])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value[0]
         counts = [Counter(w[w > 0].tolist()) for w in items.words]
         for docs, words, first in _blocks(batches):
             found: dict[tuple[int, int], tuple] = {}
-            for passage, width, item, cosine in candidates(words, first):
-                doc = int(np.searchsorted(first, passage, side="right")) - 1
+            for start, end, item, cosine in candidates(words, first):
+                doc = int(np.searchsorted(first, start // PASSAGE, side="right")) - 1
                 own, answer = items.words[item], items.answers[item]
                 begin = int(first[doc]) * PASSAGE
-                start = max(begin, passage * PASSAGE - len(own))
-                end = min(int(first[doc + 1]) * PASSAGE, (passage + width) * PASSAGE + len(own))
+                start = max(begin, start - len(own))
+                end = min(int(first[doc + 1]) * PASSAGE, end + len(own))
                 there = words[start:end]
                 words_there = set(there.tolist())
                 if sum(n for w, n in counts[item].items() if w in words_there) < limits.much * len(own):

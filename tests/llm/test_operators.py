@@ -168,6 +168,14 @@ def test_leaks_are_found_and_clean_documents_left(spark):
     assert find_leaks(documents(spark, texts), benchmark.limit(0)).collect() == []
 
 
+def test_short_leaks_are_found_at_every_place(spark):
+    items = [text_of(n) for n in (15, 16) * 8]
+    texts = [f"{text_of(32 + at)} {item} {text_of(40)}" for item in items for at in range(16)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), benchmark).collect()}
+    assert got == {(i + 1, i // 16) for i in range(len(texts))}
+
+
 def test_common_subsequence():
     for _ in range(100):
         a, b = ([RANDOM.randint(0, 4) for _ in range(RANDOM.randint(1, 15))] for _ in range(2))
