@@ -8,7 +8,8 @@
    are a small matrix with nearly the same singular vectors.
 3. Windows of one, two or four passages, which overlap by half or more, are
    compared with the benchmark items of that length by their cosine in that
-   space, in blocks.
+   space, in blocks. A word counts once in each window, so that repeated
+   lines beside an item do not outweigh it.
 4. Each item's rarest four words in a row are looked up at every place, so
    that an exact copy is found wherever it starts and whatever is beside it.
 5. Around each place found, the longest common subsequence of words decides:
@@ -27,6 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -224,6 +226,14 @@ def _window(n_words: int) -> int:
     return next((w for w in WINDOWS if w * PASSAGE >= n_words), WINDOWS[-1])
 
 
+def _repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Row and word of every occurrence after a word's first in its row, by
+    row; zeros are left out."""
+    ordered = np.sort(windows, axis=1)
+    row, at = np.nonzero((ordered[:, 1:] == ordered[:, :-1]) & (ordered[:, 1:] > 0))
+    return row, ordered[row, at]
+
+
 def _run_keys(words: np.ndarray) -> np.ndarray:
     """A number for each ``RUN`` words in a row, spread over 64 bits."""
     keys = np.zeros(max(len(words) - RUN + 1, 0), dtype=np.uint64)
@@ -283,7 +293,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 160, limits: T
     parts = [(i, w[a : a + longest]) for i, w in enumerate(items.words) for a in range(0, len(w), longest)]
     sought = {}
     for width in WINDOWS:
-        own = [(i, space[w].sum(axis=0)) for i, w in parts if _window(len(w)) == width]
+        own = [(i, space[np.unique(w)].sum(axis=0)) for i, w in parts if _window(len(w)) == width]
         own = [(i, v, np.linalg.norm(v)) for i, v in own if v.any()]
         if own:
             item, vector, length = zip(*own)
@@ -297,7 +307,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 160, limits: T
             own, end = items.words[item], place - at + len(items.words[item])
             begin = int(first[np.searchsorted(first, place // PASSAGE, side="right") - 1]) * PASSAGE
             start = max(begin, place - at)
-            a, b = (space[w].sum(axis=0) for w in (own, words[start:end]))
+            a, b = (space[np.unique(w)].sum(axis=0) for w in (own, words[start:end]))
             yield start, end, item, float(a @ b / max(np.linalg.norm(a) * np.linalg.norm(b), 1e-9))
         left = 2 * np.repeat(first[1:], np.diff(first)).repeat(2) - np.arange(2 * first[-1])  # halves to the document's end
         padded = np.concatenate([words, np.zeros(longest, dtype=np.int32)])
@@ -312,6 +322,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 160, limits: T
                 step = 1 if width == 1 else 2
                 inside = near[::step, None] > np.arange(2 * width)
                 windows = sum(sums[k : k + len(near) : step] * inside[:, k, None] for k in range(2 * width))
+                held = sliding_window_view(own, width * PASSAGE)[: len(near) * HALF : step * HALF]
+                window, word = _repeats(held * inside.repeat(HALF, axis=1))
+                if len(window):
+                    new = np.flatnonzero(np.diff(window, prepend=-1))
+                    windows[window[new]] -= np.add.reduceat(space[word], new, axis=0)
                 norms = np.maximum(np.linalg.norm(windows, axis=1), 1e-9)
                 dots = windows @ vectors
                 least = np.maximum(limits.cosine * norms[:, None], limits.cover * length)

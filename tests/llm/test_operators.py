@@ -176,6 +176,17 @@ def test_short_leaks_are_found_at_every_place(spark):
     assert got == {(i + 1, i // 16) for i in range(len(texts))}
 
 
+def test_leaks_between_repeated_lines_are_found(spark):
+    # Reworded at every fourth word, so that no four words in a row are left.
+    items = [text_of(34) for _ in range(12)]
+    reworded = [" ".join("other" if k % 4 == 3 else w for k, w in enumerate(i.split())) for i in items]
+    lines = [f"{word} " * 40 for word in items[-1].split()]
+    texts = [f"{text_of(20 + k)} {lines[k]}{t} {lines[k]}" for k, t in enumerate(reworded[:-1])] + [text_of(2000) for _ in range(9)]
+    benchmark = spark.createDataFrame([(i, t, " ".join(t.split()[:3])) for i, t in enumerate(items)], "item_id long, text string, answer string")
+    got = {(r.doc_id, r.item_id) for r in find_leaks(documents(spark, texts), benchmark).collect()}
+    assert got == {(i + 1, i) for i in range(11)}
+
+
 def test_common_subsequence():
     for _ in range(100):
         a, b = ([RANDOM.randint(0, 4) for _ in range(RANDOM.randint(1, 15))] for _ in range(2))
