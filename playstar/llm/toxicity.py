@@ -2,10 +2,10 @@
 document labels (multiple-instance learning).
 
 Labels say whether a document is toxic, not where. Each sentence gets a
-probability from its words, and the document's is their noisy-or: it is toxic
-if at least one sentence is. Fitting that to the labels puts the weight on
-what toxic documents have and others lack, so the same scores point to the
-sentences.
+probability from its words, and the document's is that of its worst sentence,
+so that the faint chances of many clean sentences do not add up in a long
+document. Fitting that to the labels puts the weight on what toxic documents
+have and others lack, so the same scores point to the sentences.
 
 A word counts by itself and by its five-letter parts, so unseen forms of a
 known stem score too. Only parts that occur in clearly more toxic documents
@@ -67,15 +67,13 @@ class ToxicityModel:
         def score(text: str) -> tuple[float, list[dict]]:
             """The document's score and its offending sentences' places."""
             z = np.array([sentence(s) for s in _SENTENCE_END.split(text.lower()) if s])
-            # log of the chance that no sentence is toxic
-            clean = -np.logaddexp(0.0, z).sum()
             found = []
             if len(z) and z.max() >= 0:
                 for m in _SENTENCE.finditer(text):
                     own = sentence(_SENTENCE_END.sub("", m[0].lower()))
                     if own >= 0:
                         found.append({"start": m.start(), "end": m.end(), "score": float(1 / (1 + np.exp(-own)))})
-            return float(-np.expm1(clean)), found
+            return float(1 / (1 + np.exp(-z.max()))) if len(z) else 0.0, found
 
         return score
 
@@ -104,35 +102,33 @@ def fit(texts: list[str], toxic: np.ndarray, clean_weight: float = 1.0, steps: i
     names = _telling_parts(texts, toxic)
     number = {p: i for i, p in enumerate(names)}
     word_parts: dict[str, list[int]] = defaultdict(list)
-    doc, plain = [], np.zeros(len(texts))  # of each sentence with telling parts; sentences without, by document
-    row, col = [], []
+    doc, row, col = [], [], []  # each sentence's document; sentences and their telling parts
     for d, text in enumerate(texts):
+        plain = False  # one sentence without telling parts stands for all of a document's
         for sentence in _SENTENCE_END.split(text.lower()):
             own: list[int] = []
             for word in sentence.split():
                 if word not in word_parts:
                     word_parts[word] = [number[p] for p in parts(word) if p in number]
                 own += word_parts[word]
-            if own:
+            if own or sentence and not plain:
                 row += [len(doc)] * len(own)
                 col += own
                 doc.append(d)
-            elif sentence:
-                plain[d] += 1
+                plain = plain or not own
     row, col, doc = (np.array(x, dtype=np.int64) for x in (row, col, doc))
-    weight = np.where(toxic == 1, 1.0, clean_weight)
+    there, first, place = np.unique(doc, return_index=True, return_inverse=True)
+    weight = np.where(toxic == 1, 1.0, clean_weight)[there]
     weight /= weight.sum()
     w, bias = np.zeros(len(names)), -6.0
     m, v = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, steps + 1):
         z = bias + np.bincount(row, w[col], minlength=len(doc))
-        clean = -np.bincount(doc, np.logaddexp(0, z), minlength=len(texts)) - plain * np.logaddexp(0, bias)
-        # d loss / d clean, where the document's chance is 1 - exp(clean)
-        p = np.maximum(-np.expm1(clean), 1e-12)
-        slope = weight * np.where(toxic == 1, np.exp(clean) / p, -1.0)
-        by_z = -slope[doc] / (1 + np.exp(-z))
-        by_bias = by_z.sum() - (slope * plain).sum() / (1 + np.exp(-bias))
-        grad = np.append(np.bincount(col, by_z[row], minlength=len(names)) + 3e-5 * w, by_bias)
+        top = np.maximum.reduceat(z, first)
+        worst = z == top[place]  # equally bad sentences share the blame
+        slope = weight * (1 / (1 + np.exp(-top)) - toxic[there]) / np.add.reduceat(worst.astype(float), first)
+        by_z = slope[place] * worst
+        grad = np.append(np.bincount(col, by_z[row], minlength=len(names)) + 3e-5 * w, by_z.sum())
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
         move = 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
         w, bias = w - move[:-1], bias - move[-1]

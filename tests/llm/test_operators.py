@@ -19,7 +19,7 @@ from playstar.llm.token_files import read_token_files, write_token_files
 from playstar.llm.token_totals import commit_changes, read_totals
 from playstar.llm.tokenizing import tokenizer_path
 from playstar.llm.tool_calls import Parameter, link_tool_calls
-from playstar.llm.toxicity import fit_toxicity, score_toxicity
+from playstar.llm.toxicity import fit, fit_toxicity, score_toxicity
 from playstar.llm.url_filter import Rule, judge_urls
 
 # Columns that operators add themselves must not disturb them.
@@ -156,6 +156,19 @@ def test_toxicity_is_learned_and_located(spark):
     assert all(r.score < 1e-6 for r in score_toxicity(docs, fit_toxicity(docs, labels.limit(0))).collect())
 
 
+@pytest.fixture(scope="module")
+def insults():
+    # A model of made-up insults and texts.
+    texts = [text_of(30) + (f" You grubnax{i % 3}. " if i % 4 == 0 else " You there. ") + text_of(30) for i in range(400)]
+    return fit(texts, np.arange(400) % 4 == 0)
+
+
+def test_long_clean_texts_are_not_toxic(insults):
+    score = insults.scorer()
+    clean = "".join(text_of(4) for _ in range(100_000))
+    assert score(clean)[0] < 0.5 and score(clean + " You grubnax1.")[0] >= 0.5
+
+
 def test_leaks_are_found_and_clean_documents_left(spark):
     items = [text_of(30) + " " + text_of(8) for _ in range(10)]
     reworded = items[3].split()
