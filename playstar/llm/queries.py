@@ -97,14 +97,13 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edited text, in which the
     start of the next document replaces the last third."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    own = with_anchors(docs, "text", "anchors").select("doc_id", "text", sketch("anchors").alias("sketch"))
     n = F.length("text")
     cut = F.floor(n / 3).cast("int")
     edited = F.concat(F.substr("text", F.lit(1), n - cut), F.substr("next_text", F.lit(1), cut))
-    paired = with_next(own, ["text", "sketch"]).select(
-        "doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "sketch", "next_sketch"
-    )
-    changed = with_anchors(paired, "edited", "anchors").withColumn("edited_sketch", sketch("anchors"))
+    # Anchors take more room than text, so they are found after the documents have moved.
+    changed = with_next(docs, ["text"]).withColumn("edited", edited).withColumn("n_chars", n.cast("long"))
+    for text, name in (("text", "sketch"), ("next_text", "next_sketch"), ("edited", "edited_sketch")):
+        changed = with_anchors(changed, text, "anchors").withColumn(name, sketch("anchors")).drop("anchors")
     return changed.select(
         "doc_id",
         "n_chars",

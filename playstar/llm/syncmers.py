@@ -6,18 +6,20 @@ them alone, so an edit changes the anchors near it and no others, and copied
 passages keep theirs wherever they stand. About half of all places are kept,
 and no long stretch goes without.
 
-A fingerprint is the 128 smallest anchor hashes. The likeness of two
-fingerprints estimates the share of anchors that the texts have in common,
-and is exact for texts with fewer anchors.
+A fingerprint is all anchors with their places. The likeness of two is the
+share of their different anchors that both have in the same order.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORDS = 5
-KEPT = 128
+_HASH = 1 << 31  # in a fingerprint, a hash counts so many times, and its place is added
+_OTHER = 1 << 30  # above all places
 _SPACE = " \t\n\r\f\x0b"
 
 
@@ -49,21 +51,75 @@ def with_anchors(df: DataFrame, text: str, anchors: str) -> DataFrame:
 
 
 def sketch(anchors: str) -> Column:
-    """The smallest anchor hashes, in order."""
-    return F.slice(F.sort_array(F.array_distinct(F.col(f"{anchors}.hash"))), 1, KEPT)
+    """All anchors, each as one number of its hash and its place, in order of
+    the hashes."""
+    return F.sort_array(F.transform(anchors, lambda a: a["hash"] * _HASH + a["word"]))
 
 
 def as_text(sketch: str) -> Column:
-    """A sketch as hex digits, eight for each hash; empty without anchors."""
-    return F.array_join(F.transform(sketch, lambda h: F.lower(F.lpad(F.hex(h), 8, "0"))), "")
+    """A sketch as hex digits, 16 for each anchor; empty without anchors."""
+    return F.array_join(F.transform(sketch, lambda a: F.lower(F.lpad(F.hex(a), 16, "0"))), "")
+
+
+def _with(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)``, with the value worked out once."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
+def _same_hash(a: Column, b: Column) -> Column:
+    return F.shiftright(a, 31) == F.shiftright(b, 31)
+
+
+def _place(a: Column) -> Column:
+    return a.bitwiseAND(F.lit(_OTHER - 1))
+
+
+def _in_order(pairs: Column) -> Column:
+    """``pairs``: places of shared anchors in both texts, in order of the
+    first. How many are in the stretches that, taken together, hold the most
+    anchors in the same order in both texts."""
+
+    def shift(pair: Column) -> Column:
+        return F.shiftright(pair, 30) - _place(pair)
+
+    def longest(starts: Column) -> Column:
+        def stretch(at: Column, k: Column) -> Column:
+            end = F.coalesce(F.get(starts, k + 1), F.size(pairs))
+            first, last = _place(F.get(pairs, at)), _place(F.get(pairs, end - 1))
+            return F.struct(first.alias("first"), last.alias("last"), (end - at).cast("long").alias("n"))
+
+        def most(chains: Column) -> Column:
+            return F.coalesce(F.array_max(F.transform(chains, lambda c: c["n"])), F.lit(0).cast("long"))
+
+        def add(chains: Column, s: Column) -> Column:
+            n = s["n"] + most(F.filter(chains, lambda c: c["last"] < s["first"]))
+            return F.concat(chains, F.array(F.struct(s["last"].alias("last"), n.alias("n"))))
+
+        none = F.array().cast("array<struct<last: bigint, n: bigint>>")
+        return F.aggregate(F.transform(starts, stretch), none, add, most)
+
+    new = F.transform(pairs, lambda p, i: F.when((i == 0) | (shift(p) != shift(F.get(pairs, i - 1))), i))
+    return _with(F.array_compact(new), longest)
 
 
 def likeness(a: str, b: str) -> Column:
-    """0 to 1: of the smallest hashes of both sketches together, the share
-    that both have. Two texts without anchors are alike."""
-    both = F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT)
-    shared = F.size(F.array_intersect(both, F.array_intersect(a, b)))
-    return F.when(F.size(both) == 0, 1.0).otherwise(shared / F.size(both))
+    """0 to 1: of the different anchors of both sketches together, the share
+    that both have in the same order. An anchor that a text repeats counts
+    where it is first. Two texts without anchors are alike."""
+
+    def firsts(sketch: str) -> Column:
+        return F.filter(sketch, lambda m, i: (i == 0) | ~_same_hash(m, F.get(sketch, i - 1)))
+
+    def compare(both: Column) -> Column:
+        def pair(m: Column, i: Column) -> Column:
+            after = F.get(both, i + 1)
+            return F.when(_same_hash(m, after), _place(m) * _OTHER + _place(after))
+
+        pairs = F.sort_array(F.array_compact(F.transform(both, pair)))
+        share = _with(pairs, lambda p: _in_order(p) / (F.size(both) - F.size(p)))
+        return F.when(F.size(both) == 0, 1.0).otherwise(share)
+
+    return _with(F.sort_array(F.concat(firsts(a), F.transform(firsts(b), lambda m: m + _OTHER))), compare)
 
 
 _IDS = 1024  # neighbouring ids that are put in order together

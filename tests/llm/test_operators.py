@@ -219,6 +219,16 @@ def test_fingerprints_show_shared_text(spark):
     assert got[1] == got[2] == 1 and 0.2 < got[3] < 0.5 and got[4] < 0.05 and got[5] == got[6] == 0
 
 
+def test_fingerprints_of_long_texts_show_small_changes(spark):
+    words = text_of(8000).split()
+    passage, half = " ".join(words[4000:4050]), len(words) // 2
+    texts = [words, [*words[:half], "other", *words[half:]], [*words[half:], *words[:half]], [*text_of(8000).split(), passage]]
+    own = with_anchors(documents(spark, [" ".join(t) for t in texts]), "text", "anchors").withColumn("sketch", sketch("anchors"))
+    first = own.where("doc_id = 1").selectExpr("sketch as other")
+    got = {r.doc_id: r.near for r in own.crossJoin(first).select("doc_id", likeness("sketch", "other").alias("near")).collect()}
+    assert got[1] == 1 and 0.99 < got[2] < 1 and 0.4 < got[3] < 0.6 and 0 < got[4] < 0.02
+
+
 def test_next_document_in_descending_order(spark):
     ids = [0, 1, 5, 1023, 1024, 5000, 2**21, 2**21 + 1, -7]
     got = {r.doc_id: r.next_text for r in with_next(documents(spark, [str(i) for i in ids], ids), ["text"]).collect()}
