@@ -44,8 +44,8 @@ class _Weights(dict):
         self._of = of_parts
 
     def __missing__(self, word: str) -> float:
-        weight = sum(self._of.get(p, 0.0) for p in parts(word)) if len(word) < 100 else 0.0
-        if len(self) < 1_000_000:
+        weight = sum(self._of.get(p, 0.0) for p in parts(word))
+        if len(word) < 100 and len(self) < 1_000_000:
             self[word] = weight
         return weight
 

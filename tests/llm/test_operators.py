@@ -169,6 +169,12 @@ def test_long_clean_texts_are_not_toxic(insults):
     assert score(clean)[0] < 0.5 and score(clean + " You grubnax1.")[0] >= 0.5
 
 
+def test_text_without_spaces_is_scored(insults):
+    score = insults.scorer()
+    plain = text_of(40).replace(" ", "")
+    assert score(plain[:-1] + "grubnax1" + plain)[0] > score(plain[:-1] + plain)[0]
+
+
 def test_leaks_are_found_and_clean_documents_left(spark):
     items = [text_of(30) + " " + text_of(8) for _ in range(10)]
     reworded = items[3].split()
