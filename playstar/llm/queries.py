@@ -3,19 +3,24 @@ the folder of the tables (documents, pages, benchmark, labels, ...)."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.llm.decontamination import find_leaks
+from playstar.llm.languages import fit_languages, identify_languages
 from playstar.llm.licences import scan_licences
 from playstar.llm.packing import pack_documents
+from playstar.llm.resampling import resample
 from playstar.llm.simhash import near_duplicate_groups
 from playstar.llm.syncmers import as_text, likeness, sketch, with_anchors, with_next
 from playstar.llm.token_files import read_token_files, write_token_files
 from playstar.llm.tokenizing import tokenizer_path
 from playstar.llm.toxicity import fit_toxicity, score_toxicity
 from playstar.llm.url_filter import Rule, judge_urls
-from playstar.session import checkpoint_dir, new_run_id
+from playstar.llm.vector_codes import compress_vectors
+from playstar.session import checkpoint_dir, cut_lineage, new_run_id
 from playstar.sources.tables import read_table
 
 
@@ -45,9 +50,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def _held_out(doc_id: str) -> Column:
-    """A fifth of the documents, whose labels no model may see."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 5 == 0, F.lit(False))
+def _held_out(doc_id: str, of: int = 5, rest: int = 0) -> Column:
+    """One in ``of`` documents, whose labels no model may see."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % of == rest, F.lit(False))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +128,32 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark items found in documents."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents with at least 20 words, drawn by their
+    likeness to the benchmark texts."""
+    docs, target = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    drawn = resample(docs, target, run=1, buckets=10_000, min_words=20, percent=10, seed="2024")
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes of all embeddings, their errors (also summed per label; null if
+    the sum has no place in a long), and a checksum of the codebooks."""
+    coded, books = compress_vectors(read_table(spark, data_dir, "embeddings"), keep=["label"], scale=4096)
+    coded = cut_lineage(coded)
+    by_label = coded.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.lower(F.array_join(F.transform("code", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, by dictionaries made from documents
+    that are not held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _held_out("doc_id", of=4, rest=2)
+    found = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "rejected")
