@@ -77,7 +77,7 @@ class Level:
     words: tuple[int, ...]
 
     def reports(self, key: Column) -> Column:
-        words = F.array(*[F.lit(w) for w in self.words]) if len(self.words) < 64 else F.from_json(
+        words = F.array(*[F.lit(w).cast("long") for w in self.words]) if len(self.words) < 64 else F.from_json(
             F.lit("[" + ",".join(map(str, self.words)) + "]"), "array<long>"
         )
         hit = F.lit(True)
