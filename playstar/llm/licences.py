@@ -14,10 +14,35 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Known sentences by identifier.
+# Names that licences go by, in "Licensed under the ..." and the like.
+NAMES = {
+    "MIT": ("MIT License", "MIT"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"),
+    "GPL-2.0-only": ("GNU General Public License, version 2", "GNU GPL v2", "GPLv2"),
+    "GPL-3.0-only": ("GNU General Public License, version 3", "GNU General Public License v3.0", "GNU GPL v3", "GPLv3"),
+    "LGPL-2.1-only": ("GNU Lesser General Public License, version 2.1", "LGPLv2.1"),
+    "LGPL-3.0-only": ("GNU Lesser General Public License, version 3", "LGPLv3"),
+    "AGPL-3.0-only": ("GNU Affero General Public License, version 3", "AGPLv3"),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "ISC": ("ISC License",),
+    "BSD-2-Clause": ("BSD 2-Clause License", "2-Clause BSD License"),
+    "BSD-3-Clause": ("BSD 3-Clause License", "3-Clause BSD License"),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"),
+    "CC-BY-4.0": ("CC BY 4.0",),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0",),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0",),
+    "Unlicense": ("Unlicense",),
+}
+
+# Identifiers for lines such as "SPDX-License-Identifier: MIT", besides those above.
+MORE_IDS = ("GPL-2.0-or-later", "GPL-3.0-or-later", "LGPL-2.1-or-later", "LGPL-3.0-or-later", "AGPL-3.0-or-later")
+
+_PUBLISHED = "as published by the Free Software Foundation"
+_OR_LATER = "of the License, or (at your option) any later version."
+
+# Sentences of licence texts and of the notices that stand in files, by
+# identifier. A colon or semicolon ends a sentence, too.
 SENTENCES = {
-    "mit-name": "Released under the MIT License.",
-    "mit-licensed": "Licensed under the MIT License.",
     "mit-grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
     'associated documentation files (the "Software"), to deal in the Software without restriction, including without '
     "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
@@ -26,17 +51,31 @@ SENTENCES = {
     "substantial portions of the Software.",
     "as-is": 'THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT '
     "LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
-    "apache-name": "Licensed under the Apache License, Version 2.0.",
     "apache-header": 'Licensed under the Apache License, Version 2.0 (the "License");',
     "apache-comply": "you may not use this file except in compliance with the License.",
-    "gpl3-name": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-    "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
-    "your option) any later version.",
-    "gpl-warranty": "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY;",
-    "cc-by-nc-name": "Licensed under CC BY-NC 4.0.",
-    "cc-by-name": "Licensed under CC BY 4.0.",
-    "cc-by-sa-name": "Licensed under CC BY-SA 4.0.",
+    "free-program": "This program is free software:",
+    "free-library": "This library is free software:",
+    "gnu-terms": f"you can redistribute it and/or modify it under the terms of the GNU General Public License {_PUBLISHED};",
+    "gnu2-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License "
+    f"version 2 {_PUBLISHED}.",
+    "gnu-lesser-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+    f"License {_PUBLISHED};",
+    "version2-later": f"either version 2 {_OR_LATER}",
+    "version21-later": f"either version 2.1 {_OR_LATER}",
+    "gnu3-terms": "you can redistribute it and/or modify it under the terms of the GNU General Public License "
+    f"{_PUBLISHED}, either version 3 {_OR_LATER}",
+    "gnu-lesser3-terms": "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+    f"License {_PUBLISHED}, either version 3 {_OR_LATER}",
+    "gnu-affero3-terms": "you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+    f"License {_PUBLISHED}, either version 3 {_OR_LATER}",
+    "mozilla-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, v.",
+    "mozilla-copy": "If a copy of the MPL was not distributed with this file, You can obtain one at "
+    "https://mozilla.org/MPL/2.0/.",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+    "fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    "cc0-grant": "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+    "neighboring rights to this software to the public domain worldwide.",
+    "unlicense-grant": "This is free and unencumbered software released into the public domain.",
     "bsd-grant": "Redistribution and use in source and binary forms, with or without modification, are permitted "
     "provided that the following conditions are met:",
     "bsd-source": "Redistributions of source code must retain the above copyright notice, this list of conditions and "
@@ -46,44 +85,53 @@ SENTENCES = {
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse "
     "or promote products derived from this software without specific prior written permission.",
 }
+SENTENCES |= {f"{licence} named {i}": f"Licensed under the {name}." for licence, own in NAMES.items() for i, name in enumerate(own)}
+SENTENCES |= {f"{licence} tagged": f"SPDX-License-Identifier: {licence}" for licence in (*NAMES, *MORE_IDS)}
 
 # Licence, and the sentences that state it, in order.
 RULES = (
-    ("MIT", ("mit-name",)),
-    ("MIT", ("mit-licensed",)),
     ("MIT", ("mit-grant", "mit-notice", "as-is")),
-    ("Apache-2.0", ("apache-name",)),
     ("Apache-2.0", ("apache-header", "apache-comply")),
-    ("GPL-3.0-only", ("gpl3-name",)),
-    ("GPL-3.0-or-later", ("gpl-free", "gpl-warranty")),
-    ("CC-BY-NC-4.0", ("cc-by-nc-name",)),
-    ("CC-BY-4.0", ("cc-by-name",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-name",)),
+    ("GPL-2.0-only", ("free-program", "gnu2-terms")),
+    ("GPL-2.0-or-later", ("free-program", "gnu-terms", "version2-later")),
+    ("GPL-3.0-or-later", ("free-program", "gnu3-terms")),
+    ("LGPL-2.1-or-later", ("free-library", "gnu-lesser-terms", "version21-later")),
+    ("LGPL-3.0-or-later", ("gnu-lesser3-terms",)),
+    ("AGPL-3.0-or-later", ("free-program", "gnu-affero3-terms")),
+    ("MPL-2.0", ("mozilla-terms", "mozilla-copy")),
+    ("ISC", ("isc-grant",)),
+    ("CC0-1.0", ("cc0-grant",)),
+    ("Unlicense", ("unlicense-grant",)),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorse")),
+    *((licence, (f"{licence} named {i}",)) for licence, own in NAMES.items() for i in range(len(own))),
+    *((licence, (f"{licence} tagged",)) for licence in (*NAMES, *MORE_IDS)),
 )
 
-_END = r"[.:;!?](?=\s|$)"
+_END = r"(?<!Identifier)[.:;!?](?=\s|$)"
 _ACROSS_LINES = rf"{_END}|\n\s*\n"
 _WITHIN_LINES = rf"{_END}|\n"
 _NOT_WORDS = r"[^\p{L}\p{N}]+"
+# Ways to begin a statement that names the licence; they count as one.
+_LEAD = (
+    r"^(?:(?:this|the) (?:project|work|program|software|library|package|code|file|repository|dataset|text) is )?"
+    r"(?:licensed|released|distributed|published|available) under (?:the )?(?:terms of the )?"
+)
 
 
 def normalised(text: Column) -> Column:
-    """Lower case, with one space for each run of other than letters and digits."""
-    return F.trim(F.regexp_replace(F.lower(text), _NOT_WORDS, " "))
+    """Lower case, with one space for each run of other than letters and
+    digits; statements that name their licence begin alike."""
+    return F.regexp_replace(F.trim(F.regexp_replace(F.lower(text), _NOT_WORDS, " ")), _LEAD, "licensed under ")
 
 
 def known_sentences(text: Column, ends: str, sentences: dict[str, str]) -> Column:
     """The known sentences of a text in order: their number among all its
     sentences, from 0, and their identifier."""
     names = F.create_map(*chain.from_iterable((normalised(F.lit(s)), F.lit(i)) for i, s in sentences.items()))
-    longest = max(map(len, sentences.values())) * 2
 
     def known(sentence: Column, at: Column) -> Column:
-        # Far longer sentences can't be known ones, however they are normalised.
-        name = F.when(F.length(sentence) <= longest, F.element_at(names, normalised(sentence)))
-        return F.struct(at.alias("sentence"), name.alias("id"))
+        return F.struct(at.alias("sentence"), F.element_at(names, normalised(sentence)).alias("id"))
 
     return F.filter(F.transform(F.split(text, ends), known), lambda x: x["id"].isNotNull())
 
