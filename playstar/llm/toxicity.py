@@ -1,11 +1,11 @@
 """Toxic documents, and the sentences that make them so, learned from
 document labels (multiple-instance learning).
 
-Labels say whether a document is toxic, not where. Each sentence gets a
-probability from its words, and the document's is that of its worst sentence,
-so that the faint chances of many clean sentences do not add up in a long
-document. Fitting that to the labels puts the weight on what toxic documents
-have and others lack, so the same scores point to the sentences.
+Labels say whether a document is toxic, not where. Each telling sentence gets
+a probability from its words, and the document is toxic if any of them is
+(noisy-or). Sentences without a telling part add nothing, so that a long clean
+document stays clean. Fitting that to the labels puts the weight on what toxic
+documents have and others lack, so the same scores point to the sentences.
 
 A word counts by itself and by its five-letter parts, so unseen forms of a
 known stem score too. Only parts that occur in clearly more toxic documents
@@ -45,15 +45,16 @@ class _Weights(dict):
 
     def __missing__(self, word: str) -> float:
         weight = sum(self._of.get(p, 0.0) for p in parts(word))
-        if len(word) < 100 and len(self) < 1_000_000:
+        if len(word) < 100 and len(self) < 300_000:  # at most 50 MB
             self[word] = weight
         return weight
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Sentence score: ``bias`` plus the weights of its words' parts, through
-    a logistic function."""
+    """Chance that a telling sentence is toxic: ``bias`` plus the weights of
+    its words' parts, through a logistic function. Sentences whose words
+    weigh nothing have none."""
 
     bias: float
     weights: dict[str, float]
@@ -62,18 +63,21 @@ class ToxicityModel:
         known = _Weights(self.weights)
 
         def sentence(text: str) -> float:
-            return self.bias + sum(map(known.__getitem__, text.split()))
+            words = [x for x in map(known.__getitem__, text.split()) if x]
+            return self.bias + sum(words) if words else -np.inf
 
         def score(text: str) -> tuple[float, list[dict]]:
             """The document's score and its offending sentences' places."""
-            z = np.array([sentence(s) for s in _SENTENCE_END.split(text.lower()) if s])
+            z = np.array([x for s in _SENTENCE_END.split(text.lower()) if (x := sentence(s)) > -np.inf])
+            own = float(-np.expm1(-np.logaddexp(0, z).sum()))
             found = []
-            if len(z) and z.max() >= 0:
+            if own >= 0.5:
+                worst = min(z.max(), 0)  # where none is toxic by itself, the worst stands for them
                 for m in _SENTENCE.finditer(text):
-                    own = sentence(_SENTENCE_END.sub("", m[0].lower()))
-                    if own >= 0:
-                        found.append({"start": m.start(), "end": m.end(), "score": float(1 / (1 + np.exp(-own)))})
-            return float(1 / (1 + np.exp(-z.max()))) if len(z) else 0.0, found
+                    here = sentence(_SENTENCE_END.sub("", m[0].lower()))
+                    if here >= worst:
+                        found.append({"start": m.start(), "end": m.end(), "score": float(1 / (1 + np.exp(-here)))})
+            return own, found
 
         return score
 
@@ -98,36 +102,37 @@ def fit(texts: list[str], toxic: np.ndarray, clean_weight: float = 1.0, steps: i
     documents each one given stands for."""
     toxic = np.asarray(toxic, dtype=np.int64)
     if not len(toxic) or toxic.min() == toxic.max():
-        return ToxicityModel(30.0 if len(toxic) and toxic[0] else -30.0, {})
+        return ToxicityModel(0.0, {})
     names = _telling_parts(texts, toxic)
     number = {p: i for i, p in enumerate(names)}
     word_parts: dict[str, list[int]] = defaultdict(list)
-    doc, row, col = [], [], []  # each sentence's document; sentences and their telling parts
+    doc, row, col = [], [], []  # each telling sentence's document; sentences and their telling parts
     for d, text in enumerate(texts):
-        plain = False  # one sentence without telling parts stands for all of a document's
         for sentence in _SENTENCE_END.split(text.lower()):
             own: list[int] = []
             for word in sentence.split():
                 if word not in word_parts:
                     word_parts[word] = [number[p] for p in parts(word) if p in number]
                 own += word_parts[word]
-            if own or sentence and not plain:
+            if own:
                 row += [len(doc)] * len(own)
                 col += own
                 doc.append(d)
-                plain = plain or not own
     row, col, doc = (np.array(x, dtype=np.int64) for x in (row, col, doc))
-    there, first, place = np.unique(doc, return_index=True, return_inverse=True)
-    weight = np.where(toxic == 1, 1.0, clean_weight)[there]
+    if not len(doc):
+        return ToxicityModel(0.0, {})
+    there, place = np.unique(doc, return_inverse=True)
+    label = toxic[there]
+    weight = np.where(label == 1, 1.0, clean_weight)
     weight /= weight.sum()
     w, bias = np.zeros(len(names)), -6.0
     m, v = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, steps + 1):
         z = bias + np.bincount(row, w[col], minlength=len(doc))
-        top = np.maximum.reduceat(z, first)
-        worst = z == top[place]  # equally bad sentences share the blame
-        slope = weight * (1 / (1 + np.exp(-top)) - toxic[there]) / np.add.reduceat(worst.astype(float), first)
-        by_z = slope[place] * worst
+        # A document is clean with a chance of exp(-doubt).
+        doubt = np.maximum(np.bincount(place, np.logaddexp(0, z)), 1e-9)
+        slope = weight * np.where(label == 1, -1 / np.expm1(np.minimum(doubt, 500)), 1.0)
+        by_z = slope[place] / (1 + np.exp(-z))
         grad = np.append(np.bincount(col, by_z[row], minlength=len(names)) + 3e-5 * w, by_z.sum())
         m, v = 0.9 * m + 0.1 * grad, 0.99 * v + 0.01 * grad**2
         move = 0.1 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-8)
@@ -138,7 +143,8 @@ def fit(texts: list[str], toxic: np.ndarray, clean_weight: float = 1.0, steps: i
 def fit_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> ToxicityModel:
     """Fit to ``labels`` (doc_id, toxic 0 or 1; others are ignored) of
     ``docs``, on at most ``per_class`` documents of either label, picked by a
-    hash of their id. Without both labels every score is the one label's."""
+    hash of their id. Without both labels nothing tells them apart, and every
+    score is 0."""
     known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     there = {r.toxic: r.n for r in known.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     order = F.xxhash64("doc_id")
