@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstar.llm.tokenizing import encode_rows
+from playstar.llm.tokenizing import CACHED_WORDS, encode_rows
 from playstar.session import cut_lineage
 
 _PIECES = "doc_id long, piece int, start long, length int, ids binary, nth long, part int"
@@ -105,7 +105,7 @@ def _runs(plan: list[tuple[int, tuple[int, ...]]], capacity: int):
     return table[np.lexsort((table[:, 1], table[:, 0]))]
 
 
-def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int) -> DataFrame:
+def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int, cached_words: int) -> DataFrame:
     """Each document's ids (null text: none) and ``end_id``, cut into pieces
     of ``capacity`` ids where longer. ``part`` and ``nth`` number the pieces
     of equal length within the task that made them."""
@@ -123,7 +123,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int)
                 arrays["part"] = pa.array([part] * len(rows["nth"]), pa.int32())
                 return pa.RecordBatch.from_pydict(arrays)
 
-            for doc_id, ids in zip(batch.column(0).to_pylist(), encode_rows(tokenizer, batch.column(1).to_pylist(), end_id)):
+            encoded = encode_rows(tokenizer, batch.column(1).to_pylist(), end_id, cached_words=cached_words)
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoded):
                 for k, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]
                     n = len(own) // 4
@@ -139,7 +140,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, end_id: int, capacity: int)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, _PIECES)
 
 
-def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048,
+                   cached_words: int = CACHED_WORDS) -> DataFrame:
     """Pack all documents into sequences of at most ``capacity`` ids.
 
     One row per piece: doc_id, piece (from 0), start (the document's ids
@@ -147,9 +149,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     offset (the piece's place there; places have no gaps). Only documents
     longer than ``capacity`` are cut. Null and empty texts are one end id.
     Documents that share a doc_id, or lack one, are packed separately. Other
-    columns are ignored; no documents give no rows.
+    columns are ignored; no documents give no rows. Each worker keeps the ids of
+    ``cached_words`` words; fewer take less memory and more time.
     """
-    pieces = cut_lineage(tokenize_pieces(docs, tokenizer, end_id, capacity))
+    pieces = cut_lineage(tokenize_pieces(docs, tokenizer, end_id, capacity, cached_words))
     # How many pieces of each length earlier tasks made.
     by_task = cut_lineage(pieces.groupBy("part", "length").agg(F.count("*").alias("n")))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)

@@ -22,7 +22,7 @@ ID = np.dtype("<u4")
 # Words on which a tokenizer shows whether its model alone gives the same ids.
 _PROBES = ["the", "Word", "tokenizer", "ABC", "incomprehensibilities"]
 _MARKS = ".,;:!?"
-_CACHED_WORDS = 1_200_000  # about 250 MB in a worker; the cache starts anew beyond it
+CACHED_WORDS = 1_200_000  # about 250 MB in a worker; the cache starts anew beyond it
 _OTHER_SPACE = re.compile(r"[^\S \n]")
 
 _loaded: dict[str, WordwiseEncoder] = {}
@@ -59,6 +59,7 @@ class WordwiseEncoder:
         marks = self._ids(self._mark)
         self._mark_id = marks[0] if len(marks) == 1 else None
         self._words: dict[str, bytes] = {}
+        self._letters = 0  # of the words kept
         self._model = None
         self._encode_words(_PROBES)
         probes, self._words = self._words, {}
@@ -142,11 +143,15 @@ class WordwiseEncoder:
         ends = chain((4 * cuts).tolist(), [len(raw)])
         self._words.update((w, raw[a:b]) for w, a, b in zip(words, starts, ends))
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str], cached_words: int = CACHED_WORDS) -> list[bytes]:
+        """``cached_words``: how many words, of 20 letters on average, to keep
+        for later texts."""
         split = [self._split(t) for t in texts]
-        if len(self._words) > _CACHED_WORDS:
+        if len(self._words) > cached_words or self._letters > 20 * cached_words:
             self._words.clear()
+            self._letters = 0
         new = set(chain.from_iterable(s for s in split if s)).difference(self._words)
+        self._letters += sum(map(len, new))
         self._learn(new)
         known = self._words.__getitem__
         return [
@@ -155,11 +160,11 @@ class WordwiseEncoder:
         ]
 
 
-def encode_rows(path: str, texts: list[str | None], end_id: int, at_once: int = 256):
+def encode_rows(path: str, texts: list[str | None], end_id: int, at_once: int = 256, cached_words: int = CACHED_WORDS):
     """Each text's ids (null: no text) followed by ``end_id``, as bytes; a
     few hundred texts are encoded at a time, so memory stays bounded."""
     end = np.array([end_id], dtype=ID).tobytes()
     own = encoder(path)
     for i in range(0, len(texts), at_once):
-        for ids in own.encode([t or "" for t in texts[i : i + at_once]]):
+        for ids in own.encode([t or "" for t in texts[i : i + at_once]], cached_words):
             yield ids + end

@@ -2,10 +2,12 @@
 for the tests, with missing values, empty tables and columns that clash with
 the operators' own."""
 
+import math
 import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -19,8 +21,8 @@ from playstar.llm.token_files import read_token_files, write_token_files
 from playstar.llm.token_totals import commit_changes, read_totals
 from playstar.llm.tokenizing import tokenizer_path
 from playstar.llm.tool_calls import Parameter, link_tool_calls
-from playstar.llm.toxicity import fit, fit_toxicity, score_toxicity
-from playstar.llm.url_filter import Rule, judge_urls
+from playstar.llm.toxicity import fit, fit_toxicity, parts, score_toxicity
+from playstar.llm.url_filter import Rule, build_cascade, judge_urls
 
 # Columns that operators add themselves must not disturb them.
 SCHEMA = "doc_id long, text string, score double, piece int, print long, `_id` long, length int"
@@ -169,6 +171,20 @@ def test_long_clean_texts_are_not_toxic(insults):
     assert score(clean)[0] < 0.5 and score(clean + " You grubnax1.")[0] >= 0.5
 
 
+def test_scores_are_noisy_or_of_telling_sentences(insults):
+    def plain(text):
+        clean = 1.0
+        for sentence in text.lower().replace("!", ".").split("."):
+            weights = [sum(insults.weights.get(p, 0.0) for p in parts(w)) for w in sentence.split()]
+            if any(weights):
+                clean *= 1 - 1 / (1 + math.exp(-insults.bias - sum(weights)))
+        return 1 - clean
+
+    score = insults.scorer()
+    for text in ("", "You there.", "You grubna.", "A rubna. No ubnax! " * 3, text_of(30) + " You grubnax1. " + text_of(30)):
+        assert score(text)[0] == pytest.approx(plain(text), abs=1e-9)
+
+
 def test_text_without_spaces_is_scored(insults):
     score = insults.scorer()
     plain = text_of(40).replace(" ", "")
@@ -250,6 +266,32 @@ def test_licences_need_their_sentences_in_order(spark):
     assert {r.doc_id: r.licences for r in got} == {1: ["MIT"], 2: ["MIT"], **{i: [] for i in range(3, 14)}}
 
 
+def test_licence_notices(spark):
+    boxed = "\n".join(f" * {line:<70} *" for line in " ".join(
+        SENTENCES[k] for k in ("mit-grant", "mit-notice", "as-is")).replace(", ", ",\n").split("\n"))
+    gnu = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General "
+           "Public License as published by the Free Software Foundation{} either version {} of the License, or (at your "
+           "option) any later version.")
+    notices = {
+        boxed: "MIT",
+        "This project is licensed under the MIT License.": "MIT",
+        "The software is released under the terms of the Apache License 2.0.": "Apache-2.0",
+        "// SPDX-License-Identifier: GPL-2.0-or-later\nint x;": "GPL-2.0-or-later",
+        "# SPDX-License-Identifier: MIT": "MIT",
+        gnu.format("program", "", ";", "2"): "GPL-2.0-or-later",
+        gnu.format("program", "", ",", "3").replace(";", ":"): "GPL-3.0-or-later",
+        gnu.format("library", "Lesser ", ";", "2.1"): "LGPL-2.1-or-later",
+        gnu.format("program", "Affero ", ",", "3"): "AGPL-3.0-or-later",
+        SENTENCES["mozilla-terms"] + " 2.0. " + SENTENCES["mozilla-copy"]: "MPL-2.0",
+        SENTENCES["isc-grant"]: "ISC",
+        SENTENCES["cc0-grant"]: "CC0-1.0",
+        "Notice.\n" + SENTENCES["unlicense-grant"]: "Unlicense",
+        "Licensed under the Mozilla Public License, version 2.0.": "MPL-2.0",
+    }
+    got = {r.doc_id: r.licences for r in scan_licences(documents(spark, list(notices))).collect()}
+    assert got == {i: [licence] for i, licence in enumerate(notices.values(), 1)}
+
+
 def test_url_rules(spark):
     urls = ["http://A.Example.com/en/x?y", "https://example.com/en", "https://notexample.com/en/", "ftp://b.net#x", None, "x", "http://com/"]
     pages = spark.createDataFrame([(i, u, "?") for i, u in enumerate(urls)], "page_id long, url string, rule string")
@@ -263,6 +305,24 @@ def test_url_rules(spark):
     assert judge_urls(pages.limit(0), rules).collect() == []
 
 
+def test_a_single_rule_and_small_filters(spark):
+    # Few keys leave most of a filter's words 0.
+    hosts = [f"site{i}.org" for i in range(200)]
+    pages = spark.createDataFrame([(i, f"http://{h}/") for i, h in enumerate(hosts)], "page_id long, url string")
+    for i in range(60, 72):
+        got = judge_urls(pages, [Rule(hosts[i], "/", "block")]).where("verdict = 'block'").collect()
+        assert [r.page_id for r in got] == [i]
+
+
+def test_cascade_is_exact_over_its_universe(spark):
+    universe = spark.range(60_000).select(F.concat(F.lit("k"), "id").alias("key"), "id")
+    listed = universe.where("id % 7 = 3")
+    cascade = build_cascade(universe, listed)
+    assert len(cascade.levels) > 2
+    wrong = universe.where(cascade.lists(F.col("key")) != (F.col("id") % 7 == 3))
+    assert wrong.count() == 0
+
+
 def test_tool_calls(spark):
     # Made-up calls.
     calls = spark.createDataFrame(
