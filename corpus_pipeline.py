@@ -4,6 +4,10 @@ Toxic documents go, one document of each near-duplicate group stays,
 documents that hold benchmark items go, and the rest is packed into sequences.
 Each stage takes (spark, docs, data_dir) and returns the documents it keeps
 with all their columns; the last returns the packed pieces.
+
+Stages judge rows, not ids: rows that share a doc_id or lack one are kept or
+dropped each by its own text. Null and empty texts are neither toxic nor
+leaks, and are copies of each other. No documents give none.
 """
 
 from __future__ import annotations
@@ -27,23 +31,35 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     return docs.where(~toxic)
 
 
+def _with_row_key(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, written so that it stays."""
+    key = f"{max(docs.columns, key=len)}_row"  # longer than any column there
+    return cut_lineage(docs.withColumn(key, F.monotonically_increasing_id())), key
+
+
+def _without(docs: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    keys = cut_lineage(dropped.select(F.col("doc_id").alias(key)).distinct())
+    return docs.join(keys, key, "left_anti").drop(key)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group; documents
-    without a doc_id stay."""
-    groups = near_duplicate_groups(docs, shingle_words=4, radius=4)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(cut_lineage(copies), "doc_id", "left_anti")
+    """One document of each group."""
+    rows, key = _with_row_key(docs)
+    groups = near_duplicate_groups(rows.select(F.col(key).alias("doc_id"), "text"), shingle_words=4, radius=4)
+    return _without(rows, key, groups.where("doc_id != component_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without benchmark items."""
-    leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
-    return docs.join(cut_lineage(leaks.select("doc_id").distinct()), "doc_id", "left_anti")
+    rows, key = _with_row_key(docs)
+    leaks = find_leaks(rows.select(F.col(key).alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return _without(rows, key, leaks)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of documents with their ids and places in sequences of 2048."""
-    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), end_id=0, capacity=2048)
+    # A smaller word cache than usual: the workers served other stages before.
+    return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), end_id=0, capacity=2048, cached_words=400_000)
 
 
 STAGES = [
