@@ -16,6 +16,7 @@ from playstar.plans import (
     activity,
     approx,
     catalog,
+    daily,
     etl,
     events,
     graph,
@@ -162,6 +163,22 @@ def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
                        src.json_paths(spark, data_dir), src.song_files(spark, data_dir))
 
 
+def run_etl_daily(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """The job run for one log day after another. Name a ``database`` to go on
+    from the days it holds; otherwise the tables are new."""
+    store = TableStore(spark, database) if database else _fresh_store(spark, "run_etl_daily")
+    return daily.run_etl_daily(store, src.raw_log_lines(spark, data_dir), src.json_paths(spark, data_dir),
+                               src.song_files(spark, data_dir))
+
+
+def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the seven tables from the raw input, then drop them with their
+    data and create them empty."""
+    store = _store(spark, "reset_tables")
+    etl.run_etl(store, src.raw_log_lines(spark, data_dir), src.json_paths(spark, data_dir), src.song_files(spark, data_dir))
+    return etl.reset_tables(store)
+
+
 def run_etl_from_files(spark: SparkSession, root: str, json_paths_df: DataFrame, database: str) -> DataFrame:
     """The whole job from raw files: every log file below ``root/log_data``
     and every song file below ``root/song_data``, at any depth."""

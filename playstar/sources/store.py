@@ -1,45 +1,46 @@
-"""Parquet tables in a catalog database, replaced whole on every run.
-
-A write never touches the files a reader currently sees: each table version
-goes to a fresh folder ``<root>/<table>/v<run_id>``, and only after every
-table of a step is written completely are the catalog entries pointed at the
-new folders (a metadata-only swap). A run that stops part-way therefore
-leaves the published tables as they were, and a rerun replaces them whole:
-nothing is doubled and nothing of the stopped run becomes visible.
+"""Parquet tables in a catalog database, replaced whole or appended to.
+
+What readers see under a table's name is a view of one stored table, which
+Spark's catalog manages. A write goes to a new stored table, and only after
+every table of a step is written completely do the views move to them; then
+the old ones are dropped, and Spark removes their data. A run that stops
+part-way therefore leaves the published tables as they were, and the next one
+replaces them whole: nothing is doubled, and what the stopped run stored is
+dropped too, whichever session wrote it.
+
+One job at a time may write to a database. Don't keep DataFrames that read a
+table while it is replaced.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from playstar.schemas import TableSpec
 from playstar.session import new_run_id, warehouse_dir
 
 
-def _columns(schema: T.StructType) -> list[tuple[str, T.DataType]]:
-    return [(f.name, f.dataType) for f in schema.fields]
-
-
 class TableStore:
     def __init__(self, spark: SparkSession, database: str, root: str | None = None):
         self.spark = spark
         self.database = database
         self.root = (root or f"{warehouse_dir(spark)}/{database}.db").rstrip("/")
-        self._written: set[str] = set()  # table versions written by this object
-        self._published: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.root}'")
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
 
-    def version_path(self, name: str, run_id: str) -> str:
-        return f"{self.root}/{name}/v{run_id}"
+    def stored(self, name: str) -> list[str]:
+        """The stored tables of ``name``, the newest last: the published one,
+        and what a stopped run may have left."""
+        found = self.spark.sql(f"SHOW TABLES IN `{self.database}` LIKE '{name}__*'").collect()
+        return sorted(r.tableName for r in found)
 
     def stage(
         self,
@@ -49,10 +50,11 @@ class TableStore:
         sort_key: str | None = None,
         partition_by: Sequence[str] = (),
     ) -> str:
-        """Write one table version without publishing it. ``sort_key``
-        stores the rows clustered: range partitions written in key order,
-        sorted inside each file, so readers skip row groups by min/max."""
-        path = self.version_path(name, run_id)
+        """Store rows for ``name`` without publishing them; returns the stored
+        table's name. ``sort_key`` stores the rows clustered: range partitions
+        written in key order, sorted inside each file, so readers skip row
+        groups by min/max."""
+        stored = f"{name}__{re.sub(r'[^0-9a-z]', '_', run_id.lower())}"
         out = df
         if sort_key is not None:
             key = F.col(sort_key).asc_nulls_first()
@@ -60,55 +62,45 @@ class TableStore:
         writer = out.write.mode("errorifexists").format("parquet")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.save(path)
-        self._written.add(path)
-        return path
-
-    def _remove(self, path: str | None) -> None:
-        """Delete a table version, if this object wrote it."""
-        if path in self._written:
-            jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-            jvm_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
-            self._written.remove(path)
-
-    def publish(self, versions: dict[str, str], schemas: dict[str, T.StructType] | None = None) -> None:
-        """Point each table at its newly written folder. ``schemas`` names the
-        columns of tables that show only some of those in their files. A table
-        that keeps its columns is there throughout."""
-        for name, path in versions.items():
-            schema = (schemas or {}).get(name) or self.spark.read.parquet(path).schema
-            if self.exists(name) and _columns(self.read(name).schema) == _columns(schema):
-                self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
-                self.spark.catalog.refreshTable(f"{self.database}.{name}")
-            else:
-                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-                self.spark.catalog.createTable(f"{self.database}.{name}", path=path, source="parquet", schema=schema)
-            self._published[name] = path
+        writer.saveAsTable(self.qualified(stored))
+        return stored
+
+    def publish(self, name: str, stored: str, columns: Sequence[str] | None = None, where: str = "true") -> None:
+        """Let ``name`` show a stored table: all of it, or some columns and rows."""
+        shown = ", ".join(f"`{c}`" for c in columns) if columns else "*"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.qualified(name)} AS SELECT {shown} FROM {self.qualified(stored)} WHERE {where}"
+        )
+
+    def drop_stored(self, name: str, keep: str | None = None) -> None:
+        """Drop the stored tables of ``name`` with their data, but ``keep``."""
+        for stored in self.stored(name):
+            if stored != keep:
+                self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(stored)}")
 
     def replace(self, tables: dict[str, DataFrame], sort_keys: dict[str, str] | None = None,
-                run_id: str | None = None) -> dict[str, str]:
+                run_id: str | None = None) -> None:
         """Write every table completely, then publish all of them.
 
         The tables are independent, so their writes are submitted as
         concurrent Spark jobs; the first failure is raised after all writes
-        have finished, and then nothing is published and the written versions
-        are removed. So are the versions replaced, if this object wrote them:
-        don't keep DataFrames that read them."""
+        have finished, and then nothing is published."""
         run_id = run_id or new_run_id()
         sort_keys = sort_keys or {}
         with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
             futures = {
                 n: pool.submit(self.stage, n, df, run_id, sort_keys.get(n)) for n, df in tables.items()
             }
-        if any(f.exception() for f in futures.values()):
-            for name in tables:
-                self._remove(self.version_path(name, run_id))
-        versions = {n: f.result() for n, f in futures.items()}
-        replaced = [self._published.get(n) for n in tables]
-        self.publish(versions, {n: df.schema for n, df in tables.items()})
-        for path in replaced:
-            self._remove(path)
-        return versions
+        failed = [f.exception() for f in futures.values() if f.exception()]
+        if failed:
+            for future in futures.values():
+                if not future.exception():
+                    self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(future.result())}")
+            raise failed[0]
+        for name, future in futures.items():
+            self.publish(name, future.result())
+        for name, future in futures.items():
+            self.drop_stored(name, keep=future.result())
 
     # ---- table lifecycle -------------------------------------------------
 
@@ -116,30 +108,16 @@ class TableStore:
         """Create each table empty, with its declared schema, unless it
         already exists; existing tables are left alone. Returns the names
         created."""
-        created, versions = [], {}
-        run_id = new_run_id()
-        for spec in specs:
-            if self.exists(spec.name):
-                continue
-            empty = self.spark.createDataFrame([], spec.schema)
-            versions[spec.name] = self.stage(spec.name, empty, run_id)
-            created.append(spec.name)
-        self.publish(versions)
-        return created
+        missing = [s for s in specs if not self.exists(s.name)]
+        self.replace({s.name: self.spark.createDataFrame([], s.schema) for s in missing})
+        return [s.name for s in missing]
 
     def drop_tables(self, names: Iterable[str]) -> None:
-        """Remove the tables from the catalog (missing ones are ignored).
-        Data written by this object goes too; that of earlier runs stays, for
-        the owner of the storage to delete."""
+        """Remove the tables and their data, whichever session wrote it;
+        missing ones are ignored."""
         for name in names:
-            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self._remove(self._published.pop(name, None))
-
-    def reset_tables(self, specs: Iterable[TableSpec]) -> list[str]:
-        """Drop, then create every table empty."""
-        specs = list(specs)
-        self.drop_tables(s.name for s in specs)
-        return self.create_tables(specs)
+            self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
+            self.drop_stored(name)
 
     def insert(self, spec: TableSpec, df: DataFrame) -> None:
         """Append rows to a table by column position, as an INSERT without
@@ -148,16 +126,11 @@ class TableStore:
         repeats its rows."""
         if len(df.columns) != len(spec.columns):
             raise ValueError(f"{spec.name} has {len(spec.columns)} columns, the rows have {len(df.columns)}")
-        if not self.exists(spec.name):
-            self.create_tables([spec])
+        self.create_tables([spec])
         positional = df.toDF(*spec.columns).select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
         )
-        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(spec.name)}").where(
-            F.col("col_name") == "Location"
-        ).first()["data_type"]
-        positional.write.mode("append").parquet(location)
-        self.spark.catalog.refreshTable(f"{self.database}.{spec.name}")
+        positional.write.insertInto(self.qualified(self.stored(spec.name)[-1]))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
