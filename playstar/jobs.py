@@ -16,6 +16,7 @@ from playstar.plans import (
     activity,
     approx,
     catalog,
+    concurrency,
     daily,
     etl,
     events,
@@ -23,10 +24,12 @@ from playstar.plans import (
     incremental,
     matching,
     ml,
+    provenance,
     quality,
     reports,
     sequences,
     star,
+    user_versions,
 )
 from playstar.session import new_run_id, warehouse_dir
 from playstar.sources import files
@@ -171,12 +174,24 @@ def run_etl_daily(spark: SparkSession, data_dir: str, database: str | None = Non
                                src.song_files(spark, data_dir))
 
 
-def reset_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the seven tables from the raw input, then drop them with their
-    data and create them empty."""
-    store = _store(spark, "reset_tables")
-    etl.run_etl(store, src.raw_log_lines(spark, data_dir), src.json_paths(spark, data_dir), src.song_files(spark, data_dir))
-    return etl.reset_tables(store)
+def trace_songplays_to_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return provenance.trace_songplays_to_lines(src.raw_log_lines(spark, data_dir), src.json_paths(spark, data_dir),
+                                               src.song_files(spark, data_dir))
+
+
+def songplays_user_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fact row with its user's attributes as of its time."""
+    store = _store(spark, "songplays_user_versions")
+    user_versions.store_user_versions(store, star.type_log_rows(src.listen_events(spark, data_dir)))
+    return user_versions.plays_with_versions(build_songplays(spark, data_dir), store.read("user_versions"))
+
+
+def locate_lines(spark: SparkSession, root: str, json_paths_df: DataFrame) -> DataFrame:
+    """Every line of the log files below ``root``: file, line_no, its load
+    status (for a rejected line the reason) and its text."""
+    parsed = J.parse_log_lines(files.read_log_lines(spark, root, root), J.json_path_mapping(json_paths_df))
+    status = F.when(F.col(J.STATUS) == J.REJECTED, F.col(J.REASON)).otherwise(F.col(J.STATUS))
+    return parsed.select(F.col("source_file").alias("file"), "line_no", status.alias("status"), "line")
 
 
 def run_etl_from_files(spark: SparkSession, root: str, json_paths_df: DataFrame, database: str) -> DataFrame:
@@ -206,6 +221,16 @@ def duplicate_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# ---- songs playing at once --------------------------------------------------------
+
+def peak_concurrent_streams_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return concurrency.peak_concurrent_streams_hourly(src.listen_events(spark, data_dir))
+
+
+def shared_account_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return concurrency.shared_account_time(src.listen_events(spark, data_dir))
+
+
 # ---- reports over the fact ---------------------------------------------------
 
 def top_songs(spark: SparkSession, data_dir: str) -> DataFrame:

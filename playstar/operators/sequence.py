@@ -129,3 +129,17 @@ def carry_forward(positioned: DataFrame, group_cols: Sequence[str], value_col: s
     return filled.join(F.broadcast(carry), "_pid", "left").select(
         *positioned.columns, F.coalesce(F.col("_fill"), F.col("_carry")).alias(out_col)
     )
+
+
+def running_total(df: DataFrame, order_cols: Sequence[str], value_col: str, out_col: str) -> DataFrame:
+    """Adds ``out_col``: the sum of ``value_col`` over all rows up to and
+    including each one. Rows must differ in ``order_cols``. Every partition
+    adds up its own rows; only its sum moves on to the later ones."""
+    positioned = position_rows(df, (), order_cols)
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    sums = positioned.groupBy("_pid").agg(F.sum(value_col).alias("_sum"))
+    earlier = sums.select("_pid", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_earlier"))
+    own = F.sum(value_col).over(_in_partition().rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return positioned.select("*", own.alias("_own")).join(F.broadcast(earlier), "_pid").select(
+        *df.columns, (F.col("_own") + F.col("_earlier")).alias(out_col)
+    )

@@ -68,11 +68,17 @@ def loaded_days(store: TableStore) -> set[dt.date]:
     return {r.run_date for r in store.read(etl.LOADED_DAYS).select("run_date").distinct().collect()}
 
 
-def load_day(store: TableStore, day: dt.date, log_lines: DataFrame, json_paths: DataFrame,
-             song_files: DataFrame | None = None) -> None:
-    """Load one day's log lines, and song files if any came, into prepared
-    tables. A day that is complete is left as it is."""
-    if day in loaded_days(store):
+def parsed_days(log_lines: DataFrame, json_paths: DataFrame) -> DataFrame:
+    """Log lines with a ``run_date``, parsed and written with a folder per day."""
+    parsed = J.parse_log_lines(log_lines, J.json_path_mapping(json_paths))
+    return cut_lineage(etl.parsed_rows(parsed, S.STAGING_EVENTS, *etl.LINE_COLUMNS, "run_date"), "run_date")
+
+
+def load_day(store: TableStore, day: dt.date, parsed: DataFrame, song_files: DataFrame | None = None) -> None:
+    """Load one day of the ``parsed_days``, and song files if any came, into
+    prepared tables. A day that is complete is left as it is."""
+    done = loaded_days(store)
+    if day in done:
         return
     for name in etl.ALL_NAMES:
         store.spark.sql(f"ALTER TABLE {store.qualified(_by_day(name))} DROP IF EXISTS PARTITION (run_date = DATE'{day}')")
@@ -84,24 +90,29 @@ def load_day(store: TableStore, day: dt.date, log_lines: DataFrame, json_paths:
         rows = store.read(_by_day(name)).where(F.col("run_date") == F.lit(day))
         return rows.where(F.col("load_status") == J.LOADED) if name in _QUARANTINES else rows
 
-    parsed = J.parse_log_lines(log_lines, J.json_path_mapping(json_paths))
-    add(S.STAGING_EVENTS.name, etl.parsed_rows(parsed, S.STAGING_EVENTS, *etl.LINE_COLUMNS))
+    def stored(name: str) -> DataFrame:
+        # The complete days by name, so that Spark opens their partitions only.
+        rows = store.read(_by_day(name)).where(F.col("run_date").isin(sorted(done)))
+        rows = rows.where(F.col("load_status") == J.LOADED) if name in _QUARANTINES else rows
+        return rows.select(*S.BY_NAME[name].columns)
+
+    add(S.STAGING_EVENTS.name, parsed.where(F.col("run_date") == F.lit(day)).drop("run_date"))
     if song_files is not None:
-        parsed = J.parse_song_files(song_files)
-        add(S.STAGING_SONGS.name, etl.parsed_rows(parsed, S.STAGING_SONGS, *etl.FILE_COLUMNS))
+        files = J.parse_song_files(song_files)
+        add(S.STAGING_SONGS.name, etl.parsed_rows(files, S.STAGING_SONGS, *etl.FILE_COLUMNS))
 
     new_songs = added(S.STAGING_SONGS.name).select(S.STAGING_SONGS.columns)
-    catalog = store.read(S.STAGING_SONGS.name).unionByName(new_songs)
+    catalog = stored(S.STAGING_SONGS.name).unionByName(new_songs)
     plays = star.plays_of(added(S.STAGING_EVENTS.name).select(S.STAGING_EVENTS.columns))
     first, last = plays.agg(F.min("ts"), F.max("ts")).first()
 
     def of_these_times(name: str) -> DataFrame:
         # A day's file holds events of a few days: only stored rows of that time can equal its rows.
-        return store.read(name).where(
+        return stored(name).where(
             F.col("start_time").between(millis_to_second(F.lit(first)), millis_to_second(F.lit(last)))
         )
 
-    greatest = store.read("songplays").agg(F.max("songplay_id")).first()[0]
+    greatest = stored("songplays").agg(F.max("songplay_id")).first()[0]
     business = S.SONGPLAY_BUSINESS_COLUMNS
 
     def fact() -> DataFrame:
@@ -111,15 +122,16 @@ def load_day(store: TableStore, day: dt.date, log_lines: DataFrame, json_paths:
 
     new = {
         "songplays": fact,
-        "users": lambda: star.build_users(plays).subtract(store.read("users")),
+        "users": lambda: star.build_users(plays).subtract(stored("users")),
         "time": lambda: star.build_time(plays).subtract(of_these_times("time")),
     }
     if song_files is not None:
-        new["songs"] = lambda: star.build_songs(new_songs).subtract(store.read("songs"))
-        new["artists"] = lambda: star.build_artists(new_songs).subtract(store.read("artists"))
+        new["songs"] = lambda: star.build_songs(new_songs).subtract(stored("songs"))
+        new["artists"] = lambda: star.build_artists(new_songs).subtract(stored("artists"))
     with ThreadPoolExecutor(max_workers=len(new)) as pool:
-        for done in [pool.submit(lambda name=name, rows=rows: add(name, rows())) for name, rows in new.items()]:
-            done.result()
+        writes = [pool.submit(lambda name=name, rows=rows: add(name, rows())) for name, rows in new.items()]
+    for write in writes:
+        write.result()
 
     counts = [added(n).agg(F.count(F.lit(1)).alias("rows_added")).select(F.lit(n).alias("table_name"), "rows_added")
               for n in etl.ALL_NAMES]
@@ -140,8 +152,7 @@ def run_etl_daily(store: TableStore, raw_lines: DataFrame, json_paths: DataFrame
     # One row per calendar day: bounded by the calendar, not the data.
     pending = sorted({r[0] for r in dated.select("run_date").distinct().collect()} - done)
     if pending:
-        lines = cut_lineage(dated.where(F.col("run_date").isin(pending)), "run_date")
+        parsed = parsed_days(dated.where(F.col("run_date").isin(pending)), json_paths)
         for i, day in enumerate(pending):
-            of_day = lines.where(F.col("run_date") == F.lit(day)).drop("run_date")
-            load_day(store, day, of_day, json_paths, None if done or i else song_files)
+            load_day(store, day, parsed, None if done or i else song_files)
     return store.read(etl.LOADED_DAYS)

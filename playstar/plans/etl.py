@@ -75,11 +75,12 @@ def _load(
     return LoadCounts(spec.name, counts[J.LOADED], counts[J.REJECTED], counts[J.SKIPPED])
 
 
-def parsed_rows(parsed: DataFrame, spec: S.TableSpec, id_cols: tuple[str, ...], text_col: str) -> DataFrame:
-    """The columns of a staging table, of its quarantine, and the status."""
+def parsed_rows(parsed: DataFrame, spec: S.TableSpec, id_cols: tuple[str, ...], text_col: str, *keep: str) -> DataFrame:
+    """The columns of a staging table, of its quarantine, the status, and the
+    input columns ``keep``."""
     is_rejected = F.col(J.STATUS) == J.REJECTED
     place = [F.when(is_rejected, F.col(c)).alias(c) for c in (*id_cols, text_col)]
-    return parsed.select(*spec.columns, *place, F.col(J.REASON).alias("reason"), F.col(J.STATUS).alias("load_status"))
+    return parsed.select(*spec.columns, *place, F.col(J.REASON).alias("reason"), F.col(J.STATUS).alias("load_status"), *keep)
 
 
 def show_loaded_and_rejected(store: TableStore, stored: str, spec: S.TableSpec, quarantine: str,

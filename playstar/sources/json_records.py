@@ -173,8 +173,9 @@ def parse_records(
     return stage1.select(*records.columns, *typed, status.alias(STATUS), reason.alias(REASON))
 
 
-def loaded_rows(parsed: DataFrame, spec: S.TableSpec) -> DataFrame:
-    return parsed.where(F.col(STATUS) == LOADED).select(*spec.columns)
+def loaded_rows(parsed: DataFrame, spec: S.TableSpec, *keep: str) -> DataFrame:
+    """The typed rows, with the input columns ``keep`` behind them."""
+    return parsed.where(F.col(STATUS) == LOADED).select(*spec.columns, *keep)
 
 
 def rejected_rows(parsed: DataFrame, id_cols: Sequence[str], text_col: str) -> DataFrame:

@@ -102,6 +102,15 @@ class TableStore:
         for name, future in futures.items():
             self.drop_stored(name, keep=future.result())
 
+    def overwrite_parts(self, stored: str, rows: DataFrame, part: str) -> None:
+        """Replace the partitions of a stored table that occur in ``rows``,
+        which may be read from it. Spark writes the new files aside and removes
+        the old ones when all are there."""
+        place = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(stored)}").where("col_name = 'Location'").first()
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        writer.partitionBy(part).parquet(place.data_type)
+        self.spark.catalog.refreshTable(f"{self.database}.{stored}")
+
     # ---- table lifecycle -------------------------------------------------
 
     def create_tables(self, specs: Iterable[TableSpec]) -> list[str]:
