@@ -60,16 +60,21 @@ class Thresholds:
     much: float = 0.6
 
 
+CACHED_WORDS = 1_000_000  # about 100 MB in a worker
+
+
 class _Numbers(dict):
-    """A word's number, whatever its case and the punctuation around it."""
+    """A word's number, whatever its case and the punctuation around it;
+    ``kept`` words are remembered."""
 
-    def __init__(self, vocabulary: dict[str, int]):
+    def __init__(self, vocabulary: dict[str, int], kept: int = CACHED_WORDS):
         super().__init__()
+        self._kept = kept
         self._vocabulary = vocabulary
 
     def __missing__(self, word: str) -> int:
         number = self._vocabulary.get(_EDGE.sub("", word).lower(), 0)
-        if len(word) < 100 and len(self) < 300_000:  # at most 50 MB
+        if len(word) < 100 and len(self) < self._kept:
             self[word] = number
         return number
 
@@ -102,11 +107,11 @@ def read_items(benchmark: DataFrame) -> Items:
     return Items([r.item_id for r in rows], [numbers.of(r.text) for r in rows], [numbers.of(a) for a in answers], vocabulary)
 
 
-def _numbered(docs: DataFrame, items: Items) -> DataFrame:
+def _numbered(docs: DataFrame, items: Items, cached_words: int) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(items.vocabulary)
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers = _Numbers(shared.value)
+        numbers = _Numbers(shared.value, cached_words)
         for batch in batches:
             words = pa.array([numbers.of(t.as_py() or "").tobytes() for t in batch.column(1)], pa.binary())
             yield pa.RecordBatch.from_arrays([batch.column(0), words], ["doc_id", "words"])
@@ -268,7 +273,8 @@ class _Runs:
                 yield int(there[k]), item, at
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 160, limits: Thresholds = Thresholds()) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 160, limits: Thresholds = Thresholds(),
+               cached_words: int = CACHED_WORDS) -> DataFrame:
     """One row per document and benchmark item that leaked into it: doc_id,
     item_id, start_word and end_word (where it was looked for), cosine,
     in_order (share of the item's words there in order) and answer (the same
@@ -276,7 +282,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 160, limits: T
 
     Null and empty texts hold nothing; rows that share a doc_id are searched
     separately. Without documents or items there are no rows. Other columns
-    are ignored.
+    are ignored. Each worker keeps the numbers of ``cached_words`` words.
     """
     spark = docs.sparkSession
     kind = dict(benchmark.dtypes)["item_id"]
@@ -284,7 +290,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rank: int = 160, limits: T
     items = read_items(benchmark)
     if not items.ids:
         return spark.createDataFrame([], schema)
-    numbered = cut_lineage(_numbered(docs, items))
+    numbered = cut_lineage(_numbered(docs, items, cached_words))
     idf = _idf(numbered, len(items.vocabulary) + 1)
     # Rare words tell items apart, so they weigh twice.
     space = (idf[:, None] ** 2 * singular_vectors(numbered, idf, rank)).astype(np.float32)
