@@ -8,6 +8,8 @@ with all their columns; the last returns the packed pieces.
 Stages judge rows, not ids: rows that share a doc_id or lack one are kept or
 dropped each by its own text. Null and empty texts are neither toxic nor
 leaks, and are copies of each other. No documents give none.
+
+Word caches are smaller than usual, since the same workers serve all stages.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from playstar.llm.toxicity import fit_toxicity, toxicity_of
 from playstar.session import cut_lineage
 from playstar.sources.tables import read_table
 
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below one half."""
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
@@ -52,13 +53,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without benchmark items."""
     rows, key = _with_row_key(docs)
-    leaks = find_leaks(rows.select(F.col(key).alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    texts = rows.select(F.col(key).alias("doc_id"), "text")
+    leaks = find_leaks(texts, read_table(spark, data_dir, "benchmark"), cached_words=300_000)
     return _without(rows, key, leaks)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of documents with their ids and places in sequences of 2048."""
-    # A smaller word cache than usual: the workers served other stages before.
     return pack_documents(docs, tokenizer_path("word_bpe_49k.json"), end_id=0, capacity=2048, cached_words=400_000)
 
 
