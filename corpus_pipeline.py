@@ -25,6 +25,7 @@ from playstar.llm.toxicity import fit_toxicity, toxicity_of
 from playstar.session import cut_lineage
 from playstar.sources.tables import read_table
 
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that score below one half."""
     model = fit_toxicity(docs, read_table(spark, data_dir, "labels"))
