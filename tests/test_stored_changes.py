@@ -10,6 +10,7 @@ from playstar import schemas as S
 from playstar.functions.timefns import millis_to_second
 from playstar.plans import erasure, etl, new_songs, provenance, star, user_versions
 from playstar.session import new_run_id
+from playstar.sources import json_records as J
 from playstar.sources import tables as src
 from playstar.sources.store import TableStore
 from pyspark.sql import functions as F
@@ -106,8 +107,7 @@ def test_lines_of_each_fact_row(spark, data_dir):
     for r in store.read("staging_songs").collect():
         songs[r.artist_name, r.title].add((r.song_id, r.artist_id))
     want = set()
-    # One line at a time through the loader's own typing, matched here by hand.
-    from playstar.sources import json_records as J
+    # Lines typed by the loader, matched here by hand.
     lines = J.parse_log_lines(raw, J.json_path_mapping(paths)).where("page = 'NextSong'")
     for r in J.loaded_rows(lines, S.STAGING_EVENTS, "source_file", "line_no").withColumn("at", millis_to_second("ts")).collect():
         for song_id, artist_id in songs.get((r.artist, r.song), ()):
