@@ -16,6 +16,7 @@ from playstar.plans import (
     activity,
     approx,
     catalog,
+    clustering,
     concurrency,
     daily,
     etl,
@@ -26,7 +27,9 @@ from playstar.plans import (
     ml,
     provenance,
     quality,
+    ratings,
     reports,
+    royalties,
     sequences,
     star,
     user_versions,
@@ -447,6 +450,21 @@ def sample_plays_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.first_arrivals(approx.sample_by_level(plays, {"free": 0.05, "paid": 0.01}, seed=42))
 
 
+def song_approval(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ratings.song_approval(src.listen_events(spark, data_dir))
+
+
+def artist_income_shares_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return royalties.artist_income_shares_monthly(songplays_rows(spark, data_dir))
+
+
+def cluster_songplays_by_user_and_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores the fact for lookups by user and by day; returns what each costs."""
+    store = _store(spark, "cluster_songplays_by_user_and_day")
+    clustering.store_clustered(store, build_songplays(spark, data_dir))
+    return clustering.lookup_costs(store)
+
+
 # ---- graphs ------------------------------------------------------------------------
 
 def song_transition_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
