@@ -17,9 +17,12 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playstar.operators.sequence import position_rows, with_neighbour
+
 WORDS = 5
 _HASH = 1 << 31  # in a fingerprint, a hash counts so many times, and its place is added
 _OTHER = 1 << 30  # above all places
+_BANDS = 64  # of a text, for comparing the order of anchors
 _SPACE = " \t\n\r\f\x0b"
 
 
@@ -77,29 +80,36 @@ def _place(a: Column) -> Column:
 def _in_order(pairs: Column) -> Column:
     """``pairs``: places of shared anchors in both texts, in order of the
     first. How many are in the stretches that, taken together, hold the most
-    anchors in the same order in both texts."""
+    anchors in the same order in both texts.
+
+    The second text is cut into 64 bands. For each band the most anchors of a
+    selection that ends there or before is kept, so the work grows with the
+    text and not with its square. Order within a band doesn't count."""
 
     def shift(pair: Column) -> Column:
         return F.shiftright(pair, 30) - _place(pair)
 
-    def longest(starts: Column) -> Column:
+    def longest(starts: Column, words: Column) -> Column:
+        def band(pair: Column) -> Column:
+            return F.floor(_place(pair) * _BANDS / words).cast("int")
+
         def stretch(at: Column, k: Column) -> Column:
             end = F.coalesce(F.get(starts, k + 1), F.size(pairs))
-            first, last = _place(F.get(pairs, at)), _place(F.get(pairs, end - 1))
+            first, last = band(F.get(pairs, at)), band(F.get(pairs, end - 1))
             return F.struct(first.alias("first"), last.alias("last"), (end - at).cast("long").alias("n"))
 
-        def most(chains: Column) -> Column:
-            return F.coalesce(F.array_max(F.transform(chains, lambda c: c["n"])), F.lit(0).cast("long"))
+        def add(most: Column, s: Column) -> Column:
+            longer = F.get(most, s["first"]) + s["n"]
+            return F.transform(most, lambda n, i: F.when(i >= s["last"], F.greatest(n, longer)).otherwise(n))
 
-        def add(chains: Column, s: Column) -> Column:
-            n = s["n"] + most(F.filter(chains, lambda c: c["last"] < s["first"]))
-            return F.concat(chains, F.array(F.struct(s["last"].alias("last"), n.alias("n"))))
-
-        none = F.array().cast("array<struct<last: bigint, n: bigint>>")
-        return F.aggregate(F.transform(starts, stretch), none, add, most)
+        none = F.array_repeat(F.lit(0).cast("long"), _BANDS)
+        return F.aggregate(F.transform(starts, stretch), none, add, lambda most: F.get(most, F.lit(_BANDS - 1)))
 
     new = F.transform(pairs, lambda p, i: F.when((i == 0) | (shift(p) != shift(F.get(pairs, i - 1))), i))
-    return _with(F.array_compact(new), longest)
+    words = F.array_max(F.transform(pairs, _place)) + 1
+    return F.when(F.size(pairs) == 0, F.lit(0).cast("long")).otherwise(
+        _with(F.struct(F.array_compact(new).alias("starts"), words.alias("words")), lambda v: longest(v["starts"], v["words"]))
+    )
 
 
 def likeness(a: str, b: str) -> Column:
@@ -136,20 +146,11 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     """
     lowest = -(1 << 63)
     keyed = docs.select(F.coalesce("doc_id", F.lit(lowest)).alias("_id"), "doc_id", *columns)
-    span, wide = F.floor(F.col("_id") / _IDS), F.floor(F.col("_span") / _IDS)
-    tops = keyed.groupBy(span.alias("_span")).agg(F.max("_id").alias("_top")).withColumn("_wide", wide)
-    # The next lower range's top: within wide ranges first, then across these few.
-    inside = tops.withColumn("_after", F.lead("_top").over(Window.partitionBy("_wide").orderBy(F.desc("_span"))))
-    heads = tops.groupBy("_wide").agg(F.max("_top").alias("_head"))
-    down = Window.orderBy(F.desc("_wide"))
-    heads = heads.select(
-        "_wide",
-        F.coalesce(
-            F.lead("_head").over(down),
-            F.max("_head").over(down.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-        ).alias("_across"),
-    )
-    after = inside.join(heads, "_wide").select("_span", F.coalesce("_after", "_across").alias("_id"))
+    span = F.floor(F.col("_id") / _IDS)
+    tops = keyed.groupBy(span.alias("_span")).agg(F.max("_id").alias("_top"))
+    highest = keyed.agg(F.max("_id")).first()[0]
+    below = with_neighbour(position_rows(tops, (), ["_span"]), (), ["_top"])
+    after = below.select("_span", F.coalesce("prev__top", F.lit(highest).cast("long")).alias("_id"))
     own = keyed.select(span.alias("_span"), "_id", F.lit(True).alias("_own"), "doc_id", *columns)
     copies = keyed.join(after, "_id").select("_span", "_id", F.lit(False).alias("_own"), "doc_id", *columns)
     order = Window.partitionBy("_span").orderBy(F.desc("_own"), F.desc("_id"))

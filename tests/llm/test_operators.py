@@ -251,8 +251,21 @@ def test_fingerprints_of_long_texts_show_small_changes(spark):
     assert got[1] == 1 and 0.99 < got[2] < 1 and 0.4 < got[3] < 0.6 and 0 < got[4] < 0.02
 
 
-def test_next_document_in_descending_order(spark):
-    ids = [0, 1, 5, 1023, 1024, 5000, 2**21, 2**21 + 1, -7]
+def test_likeness_of_very_long_texts_with_moved_sentences(spark):
+    words = [f"w{RANDOM.randrange(50_000)}" for _ in range(200_000)]
+    sentences = [words[i : i + 10] for i in range(0, len(words), 10)]
+    moved = sorted(range(len(sentences)), key=lambda i: i + RANDOM.randrange(40))
+    mixed = RANDOM.sample(range(len(sentences)), len(sentences))
+    texts = [" ".join(w for i in order for w in sentences[i]) for order in (range(len(sentences)), moved, mixed)]
+    own = with_anchors(documents(spark, texts), "text", "anchors").withColumn("sketch", sketch("anchors"))
+    first = own.where("doc_id = 1").selectExpr("sketch as other")
+    got = {r.doc_id: r.near for r in own.crossJoin(first).select("doc_id", likeness("sketch", "other").alias("near")).collect()}
+    assert got[1] == 1 and got[2] > 0.3 and got[3] < got[2] / 3
+
+
+@pytest.mark.parametrize("more", [[], [RANDOM.randrange(-(2**63), 2**63) for _ in range(500)]])
+def test_next_document_in_descending_order(spark, more):
+    ids = [0, 1, 5, 1023, 1024, 5000, 2**21, 2**21 + 1, -7, *more]
     got = {r.doc_id: r.next_text for r in with_next(documents(spark, [str(i) for i in ids], ids), ["text"]).collect()}
     order = sorted(ids, reverse=True)
     assert got == {a: str(b) for a, b in zip(order, order[1:] + order[:1])}
