@@ -113,7 +113,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: dict[str, Seque
     )
     levels = call_levels(own).select(F.col("conv_id").alias("lc"), F.col("call_id").alias("li"), "level")
     ordered = own.join(levels, _same(own, levels, KEY, ["lc", "li"]))
-    linked = ordered.join(theirs, _same(ordered, theirs, KEY, ["c", "i"]), "full")
+    linked = ordered.join(theirs.hint("shuffle_hash"), _same(ordered, theirs, KEY, ["c", "i"]), "full")
     called = F.col("calls").isNotNull()
     parsed = linked.select(
         F.when(called, F.col("conv_id")).otherwise(F.col("c")).alias("conv_id"),
