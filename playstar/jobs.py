@@ -40,6 +40,7 @@ from playstar.sources import json_records as J
 from playstar.sources import tables as src
 from playstar.sources.store import TableStore
 from playstar.streaming import core as stream_core
+from playstar.streaming import etl as stream_loading
 from playstar.streaming import queries as streams
 
 
@@ -575,3 +576,19 @@ def stream_load_log_files(spark: SparkSession, log_dir: str, json_paths_df: Data
         mapping, f"{out_dir}/staging_events", f"{out_dir}/quarantine", f"{out_dir}/checkpoint",
     )
     return spark.read.parquet(f"{out_dir}/staging_events").select(*schemas.STAGING_EVENTS.columns)
+
+
+def stream_etl(spark: SparkSession, log_dir: str, song_dir: str, json_paths_df: DataFrame, out_dir: str,
+               checkpoint: str, files_per_batch: int = 1000) -> DataFrame:
+    """The whole job over the log and song files that have arrived below two
+    folders since the last call with this ``checkpoint``; returns the row
+    counts of the seven tables below ``out_dir``, which
+    ``StreamedTables(spark, out_dir).read`` reads.
+
+    A micro-batch takes up to ``files_per_batch`` files of each kind. After a
+    stop at any point, the next call goes on without loading a file twice."""
+    tables = stream_loading.StreamedTables(spark, out_dir)
+    mapping = J.json_path_mapping(json_paths_df)
+    stream_core.run_until_idle(
+        stream_loading.load_stream(tables, log_dir, song_dir, mapping, checkpoint, files_per_batch))
+    return tables.row_counts()
