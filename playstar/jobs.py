@@ -498,53 +498,53 @@ def _event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_core.file_stream(spark, src.table_glob(data_dir, "listen_events"), schemas.LISTEN_EVENTS_SCHEMA)
 
 
-def _stream_paths(spark: SparkSession, job: str) -> tuple[str, str]:
-    base = _fresh_path(spark, job)
+# Each of these jobs takes an ``out_dir`` that keeps its output and checkpoint:
+# the next call with it reads only what has arrived since. Without one, a call
+# starts anew.
+
+def _stream_paths(spark: SparkSession, job: str, out_dir: str | None) -> tuple[str, str]:
+    base = out_dir or _fresh_path(spark, job)
     return f"{base}/output", f"{base}/checkpoint"
 
 
-def _windowed_job(spark: SparkSession, data_dir: str, job: str, build, keys, columns) -> DataFrame:
-    out, checkpoint = _stream_paths(spark, job)
+def _windowed_job(spark: SparkSession, data_dir: str, job: str, out_dir: str | None, build, keys, columns) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, job, out_dir)
     sink = stream_core.ChangelogSink(out)
     streams.windowed_to_sink(build(_event_stream(spark, data_dir)), sink, checkpoint)
     return streams.read_final(spark, sink, keys, columns)
 
 
-def stream_plays_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _windowed_job(spark, data_dir, "stream_plays_per_window", streams.plays_per_window,
+def stream_plays_per_window(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _windowed_job(spark, data_dir, "stream_plays_per_window", out_dir, streams.plays_per_window,
                          ["window_start"], ["window_start", "window_end", "plays", "paid_plays"])
 
 
-def stream_error_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _windowed_job(spark, data_dir, "stream_error_counts_hourly", streams.error_counts_hourly,
+def stream_error_counts_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _windowed_job(spark, data_dir, "stream_error_counts_hourly", out_dir, streams.error_counts_hourly,
                          ["window_start"], ["window_start", "window_end", "errors"])
 
 
-def stream_trending_songs_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    counts = _windowed_job(spark, data_dir, "stream_trending_songs_hourly", streams.song_counts_hourly,
+def stream_trending_songs_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    counts = _windowed_job(spark, data_dir, "stream_trending_songs_hourly", out_dir, streams.song_counts_hourly,
                            ["window_start", "artist", "song"], ["window_start", "artist", "song", "plays"])
     return streams.top_songs_per_window(counts)
 
 
-def stream_user_level_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _windowed_job(spark, data_dir, "stream_user_level_state", streams.user_level_state,
+def stream_user_level_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _windowed_job(spark, data_dir, "stream_user_level_state", out_dir, streams.user_level_state,
                          ["user_id"], ["user_id", "level", "last_ts", "events"])
 
 
-def _deduplicated_stream(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    out, checkpoint = _stream_paths(spark, job)
+def stream_dedup_events(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, "stream_dedup_events", out_dir)
     streams.dedup_stream(_event_stream(spark, data_dir), out, checkpoint)
     return spark.read.parquet(out).select(*schemas.LOG_COLUMNS, "log_file")
 
 
-def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _deduplicated_stream(spark, data_dir, "stream_dedup_events")
-
-
-def stream_sessions_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sessions_by_gap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Two chained streams: the log deduplicated at first arrival, then
     per-user gap sessions kept in state over that stream."""
-    base = _fresh_path(spark, "stream_sessions_by_gap")
+    base = out_dir or _fresh_path(spark, "stream_sessions_by_gap")
     unique_out, sessions_out = f"{base}/unique_events", f"{base}/sessions"
     streams.dedup_stream(_event_stream(spark, data_dir), unique_out, f"{base}/checkpoint_unique")
     unique = stream_core.file_stream(
@@ -556,26 +556,23 @@ def stream_sessions_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.final_sessions(spark, sink)
 
 
-def stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, checkpoint = _stream_paths(spark, "stream_songplays")
+def stream_songplays(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out, checkpoint = _stream_paths(spark, "stream_songplays", out_dir)
     streams.songplays_stream(_event_stream(spark, data_dir), _catalog(spark, data_dir), out, checkpoint)
     return spark.read.parquet(out).select(*schemas.SONGPLAY_BUSINESS_COLUMNS)
 
 
 def stream_load_log_files(spark: SparkSession, log_dir: str, json_paths_df: DataFrame, out_dir: str,
-                          files_per_batch: int = 8) -> DataFrame:
-    """Stage the log files below ``log_dir`` as they arrive, each file read
-    whole, up to ``files_per_batch`` files per micro-batch; returns the
-    staged rows. Rerunning with the same ``out_dir`` resumes from its
-    checkpoint and loads only files not loaded yet."""
+                          files_per_batch: int = 1000) -> DataFrame:
+    """Stage the log files below ``log_dir`` as they arrive, up to
+    ``files_per_batch`` files per micro-batch; returns the staged rows.
+    Rerunning with the same ``out_dir`` resumes from its checkpoint and loads
+    only files not loaded yet."""
+    tables = stream_loading.StreamedTables(spark, out_dir)
     mapping = J.json_path_mapping(json_paths_df)
-    streams.load_log_files_stream(
-        spark.readStream.option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", True).text(log_dir, wholetext=True)
-        .select("value", F.col("_metadata.file_path").alias("_arrival_file")),
-        mapping, f"{out_dir}/staging_events", f"{out_dir}/quarantine", f"{out_dir}/checkpoint",
-    )
-    return spark.read.parquet(f"{out_dir}/staging_events").select(*schemas.STAGING_EVENTS.columns)
+    stream_core.run_until_idle(
+        stream_loading.log_stream(tables, log_dir, mapping, f"{out_dir}/checkpoint", files_per_batch))
+    return tables.read(schemas.STAGING_EVENTS.name)
 
 
 def stream_etl(spark: SparkSession, log_dir: str, song_dir: str, json_paths_df: DataFrame, out_dir: str,

@@ -16,7 +16,6 @@ from playstar import schemas as S
 from playstar.functions.coerce import convert
 from playstar.plans import star
 from playstar.plans.events import is_play
-from playstar.sources import json_records as J
 from playstar.streaming.core import (
     ARRIVAL,
     ChangelogSink,
@@ -138,30 +137,6 @@ def songplays_stream(events: DataFrame, catalog: DataFrame, out_path: str, check
     )
 
 
-def load_log_files_stream(
-    files: DataFrame, mapping: J.FieldMapping, out_path: str, quarantine_path: str, checkpoint: str
-) -> None:
-    """Stage log files as they arrive (each file whole: one row of text per
-    file). Lines are numbered from 1, parsed and typed as the batch loader
-    does; accepted lines go to ``out_path`` and rejected ones, with file,
-    line number and reason, to ``quarantine_path``, one folder per batch."""
-    staged, quarantine = ChangelogSink(out_path), ChangelogSink(quarantine_path)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.select(
-            F.regexp_replace(F.col("_arrival_file"), r"^.*?/(log_data/)", "$1").alias("source_file"),
-            F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
-        ).select("source_file", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
-        parsed = J.parse_log_lines(lines, mapping).cache()
-        try:
-            staged.write(J.loaded_rows(parsed, S.STAGING_EVENTS), batch_id)
-            quarantine.write(J.rejected_rows(parsed, ("source_file", "line_no"), "line"), batch_id)
-        finally:
-            parsed.unpersist()
-
-    run_until_idle(files.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write))
-
-
 def windowed_to_sink(df: DataFrame, sink: ChangelogSink, checkpoint: str) -> None:
     run_until_idle(changelog_query(df, sink, checkpoint))
 
@@ -198,8 +173,11 @@ def _session_updater(gap_ms: int):
             sessions = [list(s) for s in zip(starts, ends, events, plays)]
         before = {s[0] for s in sessions}
         for pdf in batches:
-            for ts, play in zip(pdf["ts"].tolist(), pdf["is_play"].tolist()):
-                sessions.append([int(ts), int(ts), 1, int(bool(play))])
+            # Runs of events without a gap, found for a whole Arrow batch at once.
+            own = pdf.sort_values("ts")
+            run = own["ts"].diff().ge(gap_ms).cumsum()
+            runs = own.groupby(run).agg(start=("ts", "min"), end=("ts", "max"), n=("ts", "size"), plays=("is_play", "sum"))
+            sessions += runs.astype("int64").values.tolist()
         sessions.sort()
         merged = []
         for s in sessions:

@@ -92,6 +92,20 @@ def test_dedup_stream_restart_equals_single_run(spark, scratch_dir):
     assert_same_rows(got, want)
 
 
+def test_jobs_go_on_where_they_stopped(spark, scratch_dir):
+    source = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    folder = f"{scratch_dir}/input"
+    spark.read.parquet(f"{source}/song_catalog.parquet").write.parquet(f"{folder}/song_catalog.parquet")
+    events = spark.read.parquet(f"{source}/listen_events.parquet")
+    half = sorted(r[0] for r in events.select("log_file").distinct().collect())[15]
+    continued = [jobs.stream_songplays, jobs.stream_user_level_state, jobs.stream_plays_per_window,
+                 jobs.stream_sessions_by_gap]
+    for arrived in (events.log_file <= half, events.log_file > half):
+        events.where(arrived).coalesce(1).write.mode("append").parquet(f"{folder}/listen_events.parquet")
+        got = {job: rows_of(job(spark, folder, f"{scratch_dir}/{job.__name__}")) for job in continued}
+    for job, rows in got.items():
+        assert_same_rows(rows, rows_of(job(spark, source)))
+
 
 def test_session_stream_with_late_files_equals_batch(spark, scratch_dir):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
