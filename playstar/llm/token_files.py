@@ -33,8 +33,15 @@ _FILES = "file string, part int, n_docs long, n_tokens long"
 _DOCS = "doc_id long, start long, n_tokens long, ids binary"
 
 
+def arrow_uri(path: str) -> str:
+    """A folder as Arrow names it: Hadoop's ``s3a`` and ``s3n`` are its ``s3``.
+    Arrow finds the store's credentials and region in the environment."""
+    scheme, colon, rest = path.partition("://")
+    return f"s3://{rest}" if colon and scheme.lower() in ("s3a", "s3n") else path
+
+
 def _open_folder(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path)
+    return fs.FileSystem.from_uri(arrow_uri(path))
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_bytes: int = 2) -> None:

@@ -17,7 +17,7 @@ from playstar.llm.licences import SENTENCES, scan_licences
 from playstar.llm.packing import pack_documents, plan_sequences
 from playstar.llm.simhash import fingerprint, near_duplicate_groups, near_links
 from playstar.llm.syncmers import likeness, sketch, with_anchors, with_next
-from playstar.llm.token_files import read_token_files, write_token_files
+from playstar.llm.token_files import arrow_uri, read_token_files, write_token_files
 from playstar.llm.token_totals import commit_changes, read_totals
 from playstar.llm.tokenizing import tokenizer_path
 from playstar.llm.tool_calls import Parameter, link_tool_calls
@@ -67,6 +67,14 @@ def test_token_files_give_back_all_ids(spark, scratch_dir):
     assert read_token_files(spark, f"file://{scratch_dir}/b").collect() == []
 
 
+@pytest.mark.parametrize("path, want", [
+    ("s3a://bucket/a b/c", "s3://bucket/a b/c"), ("S3N://bucket/a", "s3://bucket/a"), ("s3://bucket/a", "s3://bucket/a"),
+    ("hdfs://host:8020/s3a://a", "hdfs://host:8020/s3a://a"), ("file:/tmp/s3a", "file:/tmp/s3a"), ("/tmp/s3a", "/tmp/s3a"),
+])
+def test_folders_by_their_arrow_name(path, want):
+    assert arrow_uri(path) == want
+
+
 def test_every_piece_is_packed_once_without_gaps(spark):
     got = pack_documents(documents(spark, TEXTS), tokenizer_path("word_bpe_49k.json"), end_id=0, capacity=100).collect()
     places = sorted((r.sequence_id, r.offset, r.length) for r in got)
