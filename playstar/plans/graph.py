@@ -54,7 +54,7 @@ def pagerank(
     to the pseudo-node -1: the sum arriving at -1 is the dangling rank, read
     by the next iteration from the same checkpointed table. Iteration stops
     when the L1 change of the ranks falls below ``tol`` (checked every
-    ``check_every`` iterations) or after ``max_iter``.
+    ``check_every`` iterations); if ``max_iter`` don't suffice, the job fails.
     """
     edges = cut_lineage(edges)
     nodes = cut_lineage(_node_ids(edges, key_cols))
@@ -104,5 +104,7 @@ def pagerank(
         else:
             ranks = ranks_from(arrivals)
         arrivals = step(ranks)
+    else:
+        raise RuntimeError(f"ranks still change by {tol} or more after {max_iter} iterations")
     final = ranks_from(arrivals)
     return nodes.join(final, "node").select(*key_cols, "rank")

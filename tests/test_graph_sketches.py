@@ -48,6 +48,13 @@ def test_pagerank_small_graph_with_nulls_and_dangling(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
+def test_pagerank_fails_if_ranks_still_change(spark):
+    edges = spark.createDataFrame([("a", "b", 1), ("b", "c", 1), ("c", "a", 2), ("c", "b", 1)],
+                                  "from_song string, to_song string, transitions long")
+    with pytest.raises(RuntimeError, match="after 3 iterations"):
+        graph.pagerank(edges, ["song"], "transitions", max_iter=3)
+
+
 def test_pagerank_over_transitions(spark, folder):
     edges = rows_of(jobs.next_song_transitions(spark, folder))
     want = _numpy_pagerank([((a, s), (b, t), w) for a, s, b, t, w in edges], iters=400)
