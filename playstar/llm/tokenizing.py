@@ -11,7 +11,6 @@ either way.
 from __future__ import annotations
 
 import os
-import re
 import sys
 from array import array
 from itertools import chain
@@ -23,7 +22,8 @@ ID = np.dtype("<u4")
 _PROBES = ["the", "Word", "tokenizer", "ABC", "incomprehensibilities"]
 _MARKS = ".,;:!?"
 CACHED_WORDS = 1_200_000  # about 250 MB in a worker; the cache starts anew beyond it
-_OTHER_SPACE = re.compile(r"[^\S \n]")
+# White space besides blanks and line feeds; a search for each is faster than one pattern.
+_OTHER_SPACES = [c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n"]
 
 _loaded: dict[str, WordwiseEncoder] = {}
 
@@ -84,8 +84,9 @@ class WordwiseEncoder:
             return text.replace("\n", " ").split(" ")
         if "  " in text or " \n" in text or "\n " in text or text[0] in " \n" or text[-1] in " \n":
             return None
-        if _OTHER_SPACE.search(text):
-            return None
+        for c in _OTHER_SPACES:
+            if c in text:
+                return None
         words = text.split(" ")
         words[0] = self._mark + words[0]
         return words
@@ -120,13 +121,14 @@ class WordwiseEncoder:
             # Plain letters are one word to the tokenizer: only its merges are left to do.
             merge = self._model.tokenize
             space = "" if self._drops_space else "\u0120"
-            plain = [w for w in words if w.isascii() and w.isalpha()]
-            for w in plain:
-                word = w.lower() if self._drops_space else space + w
-                self._words[w] = array("I", [t.id for t in merge(word)]).tobytes()
-            if len(plain) == len(words):
-                return
-            words = [w for w in words if not (w.isascii() and w.isalpha())]
+            others = []
+            for w in words:
+                if w.isascii() and w.isalpha():
+                    word = w.lower() if self._drops_space else space + w
+                    self._words[w] = array("I", [t.id for t in merge(word)]).tobytes()
+                else:
+                    others.append(w)
+            words = others
         if not words:
             return
         if self._drops_space:
