@@ -114,12 +114,16 @@ def songplay_rows_by(plays: DataFrame, catalog: DataFrame, *carry: str, distinct
     c = catalog.where(F.col("artist_name").isNotNull() & F.col("title").isNotNull()).select(
         "artist_name", "title", "song_id", "artist_id"
     )
+    if distinct:
+        # The most popular song's plays meet in one task. It must not hold them:
+        # a hash join keeps only songs, and duplicates are removed elsewhere.
+        c = c.hint("shuffle_hash")
     matched = match_catalog(p, c).select(
         *[f"p.{k}" for k in carry],
         "p.start_time", "p.user_id", "p.level", "c.song_id", "c.artist_id",
         "p.session_id", "p.location", "p.user_agent",
     )
-    return matched.distinct() if distinct else matched
+    return matched.repartition(*matched.columns).distinct() if distinct else matched
 
 
 def build_songplays(plays: DataFrame, catalog: DataFrame, start_id: int = 0) -> DataFrame:

@@ -47,3 +47,11 @@ def test_catalog_reports_read_only_needed_columns(spark, folder):
 def test_normalised_match_uses_only_vectorised_python(spark, folder):
     plan = _plan(jobs.normalized_catalog_match(spark, folder))
     assert "ArrowEvalPython" in plan and "BatchEvalPython" not in plan
+
+
+def test_matching_holds_songs_not_plays(spark, folder):
+    """The plays of a very popular song meet in one task, which must not sort them or look for duplicates."""
+    plan = jobs.songplays_rows(spark, folder)._jdf.queryExecution().sparkPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    above_join = plan.split("ShuffledHashJoin")[0]
+    assert above_join.rindex("HashAggregate") < above_join.rindex("REPARTITION_BY_COL")
