@@ -83,19 +83,23 @@ def quarantine_reason_counts(parsed_lines: DataFrame, parsed_songs: DataFrame) -
     """Rejected log lines and song files per staging table, source file date
     and reason: where and why the load is losing input. Song files carry no
     date (their folders are named by track id), so their date is null."""
-    events = parsed_lines.where(F.col(J.STATUS) == J.REJECTED).select(
+    # Lines are counted, not filtered: a filter would parse each of them several times.
+    rejected = (F.col(J.STATUS) == J.REJECTED).alias("is_rejected")
+    events = parsed_lines.select(
         F.lit("staging_events").alias("table_name"),
         date_from_file_name("source_file").alias("file_date"),
         F.col(J.REASON).alias("reason"),
+        rejected,
     )
-    songs = parsed_songs.where(F.col(J.STATUS) == J.REJECTED).select(
+    songs = parsed_songs.select(
         F.lit("staging_songs").alias("table_name"),
         F.lit(None).cast("date").alias("file_date"),
         F.col(J.REASON).alias("reason"),
+        rejected,
     )
     return events.unionByName(songs).groupBy("table_name", "file_date", "reason").agg(
-        F.count(F.lit(1)).cast("long").alias("rejected")
-    )
+        F.count_if("is_rejected").cast("long").alias("rejected")
+    ).where("rejected > 0")
 
 
 # Check statement (DuckDB dialect, its own JSON functions) over the raw

@@ -55,3 +55,8 @@ def test_matching_holds_songs_not_plays(spark, folder):
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
     above_join = plan.split("ShuffledHashJoin")[0]
     assert above_join.rindex("HashAggregate") < above_join.rindex("REPARTITION_BY_COL")
+
+
+def test_rejected_lines_are_counted_from_one_parse(spark, folder):
+    plan = jobs.quarantine_reason_counts(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().count("parse_json") + plan.lower().count("parsejson") == 2  # log lines and song files
