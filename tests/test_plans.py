@@ -6,6 +6,7 @@ import os
 import pytest
 
 from playstar import jobs
+from playstar.plans import provenance
 
 PURE_JVM = [
     "build_songplays", "build_users", "build_time", "top_songs", "plays_by_hour", "daily_active_users",
@@ -57,6 +58,18 @@ def test_matching_holds_songs_not_plays(spark, folder):
     assert above_join.rindex("HashAggregate") < above_join.rindex("REPARTITION_BY_COL")
 
 
+def _parses(df):
+    """How often the plan of ``df`` parses a text."""
+    plan = df._jdf.queryExecution().optimizedPlan().toString().lower()
+    return plan.count("parse_json") + plan.count("parsejson")
+
+
 def test_rejected_lines_are_counted_from_one_parse(spark, folder):
-    plan = jobs.quarantine_reason_counts(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.lower().count("parse_json") + plan.lower().count("parsejson") == 2  # log lines and song files
+    assert _parses(jobs.quarantine_reason_counts(spark, folder)) == 2  # log lines and song files
+
+
+def test_traced_lines_are_parsed_once(spark, folder, monkeypatch):
+    written, cut_lineage = [], provenance.cut_lineage
+    monkeypatch.setattr(provenance, "cut_lineage", lambda df: written.append(_parses(df)) or cut_lineage(df))
+    jobs.trace_songplays_to_lines(spark, folder)
+    assert sum(written) == 2  # log lines and song files
