@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playstar.session import cut_lineage, range_partitioned
+from playstar.session import cut_lineage, partitioned_by_range
 
 _POSITION_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
@@ -32,18 +32,31 @@ def assign_dense_ids(
     id_col: str = "id",
     start: int | Column = 0,
     num_partitions: int | None = None,
+    ranges_of: int | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Number the rows ``start`` .. ``start + n - 1`` in ascending order of
     ``order_by`` (nulls first). Ties get consecutive ids in an arbitrary but
     fixed order; pass a total order for repeatable ids.
 
     The id column is placed first; the remaining columns keep their order.
+
+    ``ranges_of`` cuts the ranges by the first so many columns only, when few
+    rows share their values: Spark samples these columns on the driver.
+    ``distinct`` keeps one of the rows that are equal in ``order_by``.
     """
     keys = [_asc(c) for c in order_by]
+    if distinct:
+        # Equal rows share a range and stand together in its order, so that
+        # removing them takes neither another shuffle nor a table of all rows.
+        first = F.row_number().over(Window.partitionBy(*order_by).orderBy(order_by[0])) == 1
+        ranges = partitioned_by_range(df, keys[:ranges_of], num_partitions)
+        ordered = ranges.select("*", first.alias("_first")).where("_first").drop("_first").sortWithinPartitions(*keys)
+    else:
+        ordered = partitioned_by_range(df, keys[:ranges_of], num_partitions).sortWithinPartitions(*keys)
     # Partition index and position inside the sorted partition are read in
     # the same task that sorts, then written with the rows, so they stay
     # consistent however the written table is split when read back.
-    ordered = range_partitioned(df, keys, num_partitions)
     positioned = cut_lineage(
         ordered.select("*", F.spark_partition_id().alias("_pid")).withColumn(
             "_pos",

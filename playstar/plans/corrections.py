@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playstar import schemas as S
-from playstar.operators.keys import assign_dense_ids
 from playstar.plans import star
 from playstar.session import cut_lineage, new_run_id
 from playstar.sources.store import TableStore
@@ -50,7 +49,7 @@ def _correct_songplays(store: TableStore, plays: DataFrame, catalog: DataFrame)
     added, removed = sum(r.new for r in touched.values()), sum(r.gone for r in touched.values())
     if touched:
         start = (stored.agg(F.max("songplay_id")).first()[0] or 0) + 1
-        rows = assign_dense_ids(changes.where(is_new).select(*key), key, "songplay_id", start=start).select("*", _part())
+        rows = star.number_songplays(changes.where(is_new).select(*key), start=start).select("*", _part())
         kept = stored.where(F.col("part").isin(list(touched))).join(changes.where(~is_new).select("songplay_id"), "songplay_id", "left_anti")
         after = kept.select(stored.columns).unionByName(rows)
         left = {r.part for r in after.select("part").distinct().collect()}

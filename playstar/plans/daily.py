@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from playstar import schemas as S
 from playstar.functions.timefns import date_from_file_name, millis_to_second
 from playstar.operators.constraints import require_not_null
-from playstar.operators.keys import assign_dense_ids
 from playstar.plans import etl, star
 from playstar.session import cut_lineage
 from playstar.sources import json_records as J
@@ -117,7 +116,7 @@ def load_day(store: TableStore, day: dt.date, parsed: DataFrame, song_files: Dat
 
     def fact() -> DataFrame:
         rows = star.songplay_rows(plays, catalog).subtract(of_these_times("songplays").select(business))
-        rows = assign_dense_ids(rows, business, "songplay_id", start=0 if greatest is None else greatest + 1)
+        rows = star.number_songplays(rows, start=0 if greatest is None else greatest + 1)
         return require_not_null(rows, S.SONGPLAYS.required, "songplays")
 
     new = {

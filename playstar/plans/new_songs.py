@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from playstar import schemas as S
 from playstar.operators.constraints import require_not_null
-from playstar.operators.keys import assign_dense_ids
 from playstar.plans import star
 from playstar.sources.store import TableStore
 
@@ -29,7 +28,7 @@ def add_plays_of_new_songs(store: TableStore, plays: DataFrame, delivery: DataFr
     stored = store.read("songplays")
     start = stored.count()
     same_songs = stored.join(new.select("song_id").distinct(), "song_id", "left_semi").select(business)
-    rows = assign_dense_ids(star.songplay_rows(plays, new).subtract(same_songs), business, "songplay_id", start=start)
+    rows = star.number_songplays(star.songplay_rows(plays, new).subtract(same_songs), start=start)
     store.insert(S.SONGPLAYS, require_not_null(rows, S.SONGPLAYS.required, "songplays"))
     store.insert(S.STAGING_SONGS, delivery.select(S.STAGING_SONGS.columns).subtract(known.select(S.STAGING_SONGS.columns)))
     return store.read("songplays").where(F.col("songplay_id") >= start)

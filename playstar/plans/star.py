@@ -114,7 +114,7 @@ def songplay_rows_by(plays: DataFrame, catalog: DataFrame, *carry: str, distinct
     c = catalog.where(F.col("artist_name").isNotNull() & F.col("title").isNotNull()).select(
         "artist_name", "title", "song_id", "artist_id"
     )
-    if distinct:
+    if not plays.isStreaming:
         # The most popular song's plays meet in one task. It must not hold them:
         # a hash join keeps only songs, and duplicates are removed elsewhere.
         c = c.hint("shuffle_hash")
@@ -129,11 +129,19 @@ def songplay_rows_by(plays: DataFrame, catalog: DataFrame, *carry: str, distinct
 def build_songplays(plays: DataFrame, catalog: DataFrame, start_id: int = 0) -> DataFrame:
     """songplays: distinct matched plays numbered densely from ``start_id`` in
     ascending order of the eight business columns, nulls first."""
-    rows = songplay_rows(plays, catalog)
-    fact = assign_dense_ids(rows, S.SONGPLAY_BUSINESS_COLUMNS, id_col="songplay_id", start=start_id)
+    fact = number_songplays(songplay_rows_by(plays, catalog, distinct=False), start=start_id, distinct=True)
     return require_not_null(fact, S.SONGPLAYS.required, "songplays")
 
 
+def number_songplays(rows: DataFrame, *before: str, start: int = 0, distinct: bool = False) -> DataFrame:
+    """``rows`` with ``songplay_id``, dense from ``start`` in ascending order of
+    the columns ``before`` and the eight business columns. ``distinct`` keeps
+    one of the rows that are equal in all of these."""
+    # Few rows share a time and a user, so these cut even ranges.
+    return assign_dense_ids(rows, [*before, *S.SONGPLAY_BUSINESS_COLUMNS], id_col="songplay_id", start=start,
+                            ranges_of=len(before) + 2, distinct=distinct)
+
+
 def first_songplays(plays: DataFrame, catalog: DataFrame, n: int = 5) -> DataFrame:
     """The fact's first n rows, found without numbering the others."""
     order = [F.col(c).asc_nulls_first() for c in S.SONGPLAY_BUSINESS_COLUMNS]
@@ -205,8 +213,8 @@ def build_time(plays: DataFrame, ts_unit: str = "millis", weekday: str = "day",
 
 def build_star(plays: DataFrame, catalog: DataFrame, guard: bool = True) -> dict[str, DataFrame]:
     """All five star tables from plays and catalog, keyed by table name."""
-    fact = build_songplays(plays, catalog) if guard else assign_dense_ids(
-        songplay_rows(plays, catalog), S.SONGPLAY_BUSINESS_COLUMNS, id_col="songplay_id"
+    fact = build_songplays(plays, catalog) if guard else number_songplays(
+        songplay_rows_by(plays, catalog, distinct=False), distinct=True
     )
     return {
         "songplays": fact,

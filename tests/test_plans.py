@@ -6,6 +6,7 @@ import os
 import pytest
 
 from playstar import jobs
+from playstar.operators import keys
 from playstar.plans import provenance
 
 PURE_JVM = [
@@ -58,6 +59,14 @@ def test_matching_holds_songs_not_plays(spark, folder):
     assert above_join.rindex("HashAggregate") < above_join.rindex("REPARTITION_BY_COL")
 
 
+def test_duplicates_are_removed_in_the_ranges_that_number_them(spark, folder, monkeypatch):
+    """One shuffle of the matched plays serves both, and no task builds a table of its rows."""
+    plans, cut_lineage = [], keys.cut_lineage
+    monkeypatch.setattr(keys, "cut_lineage", lambda df: plans.append(_plan(df)) or cut_lineage(df))
+    jobs.build_songplays(spark, folder)
+    assert plans[0].count("REPARTITION_BY_COL") == 1 and "HashAggregate" not in plans[0]
+
+
 def _parses(df):
     """How often the plan of ``df`` parses a text."""
     plan = df._jdf.queryExecution().optimizedPlan().toString().lower()
