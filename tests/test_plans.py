@@ -67,6 +67,13 @@ def test_duplicates_are_removed_in_the_ranges_that_number_them(spark, folder, mo
     assert plans[0].count("REPARTITION_BY_COL") == 1 and "HashAggregate" not in plans[0]
 
 
+def test_songs_and_artists_meet_the_fact_last(spark, folder):
+    """An artist may have many records: the rows they give must not be shuffled for another dimension."""
+    plan = jobs.songplays_enriched(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    top_join = next(line for line in plan.splitlines() if "Join " in line)
+    assert "song_id" in top_join and "artist_id" in top_join
+
+
 def _parses(df):
     """How often the plan of ``df`` parses a text."""
     plan = df._jdf.queryExecution().optimizedPlan().toString().lower()
