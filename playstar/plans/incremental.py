@@ -10,7 +10,7 @@
 
 Partition replacement uses Spark's dynamic partition overwrite, so a rerun
 of a day rewrites exactly that day's folder and leaves the others alone.
-The per-day loops first write the typed input with a folder per day, so
+The other per-day loops first write the typed input with a folder per day, so
 that each day's run reads only its own rows.
 """
 
@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from playstar import schemas as S
 from playstar.functions.timefns import date_from_file_name, millis_to_timestamp
+from playstar.operators.constraints import require_not_null
 from playstar.plans import star
 from playstar.session import cut_lineage
 from playstar.sources.store import TableStore
@@ -77,17 +78,22 @@ def append_daily_batches(
     table_path, days_path = f"{path}/songplays", f"{path}/_loaded_days"
     table_schema = T.StructType([*S.SONGPLAYS.schema.fields, T.StructField("batch_date", T.DateType())])
     days_schema = T.StructType([T.StructField("batch_date", T.DateType())])
-    batched = cut_lineage(plays.withColumn("batch_date", date_from_file_name("log_file")), "batch_date")
+    batched = plays.withColumn("batch_date", date_from_file_name("log_file"))
     loaded = {r[0] for r in _stored(spark, days_path, days_schema).collect()}
     pending = sorted(set(_days(batched, "batch_date") if days is None else days) - loaded)[:stop_after]
     if loaded and pending and pending[0] < max(loaded):
         raise ValueError("daily batches must be appended in date order")
+    if not pending:
+        return _stored(spark, table_path, table_schema)
+    # All pending days are matched and numbered at once, in the order of the
+    # batches; each batch then reads its own rows.
+    start = _stored(spark, table_path, table_schema).where(F.col("batch_date").isin(sorted(loaded))).count()
+    rows = star.songplay_rows_by(batched.where(F.col("batch_date").isin(pending)), catalog, "batch_date", distinct=False)
+    fact = star.number_songplays(rows, "batch_date", start=start, distinct=True)
     for day in pending:
-        start = _stored(spark, table_path, table_schema).where(F.col("batch_date").isin(sorted(loaded))).count()
-        fact = star.build_songplays(batched.where(F.col("batch_date") == F.lit(day)), catalog, start_id=start)
-        _overwrite_partitions(fact.withColumn("batch_date", F.lit(day)), table_path, "batch_date")
+        own = require_not_null(fact.where(F.col("batch_date") == F.lit(day)), S.SONGPLAYS.required, "songplays")
+        _overwrite_partitions(own.select(table_schema.names), table_path, "batch_date")
         spark.createDataFrame([(day,)], days_schema).write.mode("append").parquet(days_path)
-        loaded.add(day)
     return _stored(spark, table_path, table_schema)
 
 

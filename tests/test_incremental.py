@@ -36,6 +36,13 @@ def _plays(spark, folder):
     return star.type_log_rows(star.plays_of(src.listen_events(spark, folder)), keep=("log_file",))
 
 
+def test_pending_days_meet_the_catalog_together(spark, small_dir, monkeypatch):
+    matched, match_catalog = [], star.match_catalog
+    monkeypatch.setattr(star, "match_catalog", lambda *a: matched.append(1) or match_catalog(*a))
+    assert jobs.append_daily_batches(spark, small_dir).select("batch_date").distinct().count() > 1
+    assert len(matched) == 1
+
+
 def test_daily_batches_stopped_and_resumed_match_sql(spark, folder, scratch_dir):
     plays, catalog, path = _plays(spark, folder), src.song_catalog(spark, folder), f"{scratch_dir}/daily"
     incremental.append_daily_batches(plays, catalog, path, stop_after=4)
