@@ -86,3 +86,10 @@ def test_empty_folders_give_empty_tables(spark, small_dir, scratch_dir):
     counts = jobs.stream_etl(spark, f"{scratch_dir}/log_data", f"{scratch_dir}/song_data",
                              src.json_paths(spark, small_dir), f"{scratch_dir}/tables", f"{scratch_dir}/checkpoint")
     assert {r[0]: r[1] for r in counts.collect()} == dict.fromkeys(etl.ALL_NAMES, 0)
+
+
+def test_many_small_files_share_a_batch(spark, small_dir, scratch_dir):
+    _write(scratch_dir, [("log_data/day.json", "")] + [(f"song_data/{i}.json", "{}") for i in range(1001)])
+    jobs.stream_etl(spark, f"{scratch_dir}/log_data", f"{scratch_dir}/song_data", src.json_paths(spark, small_dir),
+                    f"{scratch_dir}/tables", f"{scratch_dir}/checkpoint")
+    assert [n for n in os.listdir(f"{scratch_dir}/tables/loaded_batches") if n.startswith("batch=")] == ["batch=0"]
