@@ -384,7 +384,8 @@ def repeat_listens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def next_song_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sequences.next_song_transitions(events.unique_plays(src.listen_events(spark, data_dir)))
+    plays = events.unique_plays_with(src.listen_events(spark, data_dir), "sessionId", "ts", "itemInSession", "artist", "song")
+    return sequences.next_song_transitions(plays)
 
 
 def sessionize_by_gap(spark: SparkSession, data_dir: str) -> DataFrame:

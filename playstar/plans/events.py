@@ -48,6 +48,15 @@ def unique_plays(listen_events: DataFrame) -> DataFrame:
     return unique_events(listen_events.where(is_play()))
 
 
+def unique_plays_with(listen_events: DataFrame, *columns: str) -> DataFrame:
+    """``unique_plays`` with these columns only. The others, long texts mostly,
+    tell events apart by a 64-bit hash, so they are not shuffled."""
+    others = [c for c in S.LOG_COLUMNS if c not in columns]
+    # The hash passes over nulls, so it is told where they are.
+    rest = F.xxhash64(*others, *[F.isnull(c) for c in others]).alias("_rest")
+    return listen_events.where(is_play()).select(*columns, rest).distinct().select(*columns)
+
+
 # Check statements (DuckDB dialect) of the shared event views, composed
 # into the reports' check statements.
 _LOG_COLUMN_LIST = ", ".join(S.LOG_COLUMNS)

@@ -6,17 +6,28 @@ rank held by nodes without out-edges is spread evenly. Nodes get dense
 integer ids first so every iteration joins on a long column. Every
 iteration's result is written to the checkpoint folder, so each iteration is
 one job over a short plan, and convergence is checked every few iterations.
+Nodes, edges and results are stored in equal buckets by node, so an iteration
+shuffles nothing but the sums that move along the edges.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playstar.operators.keys import assign_dense_ids
-from playstar.session import cut_lineage
+from playstar.session import cut_lineage, cut_lineage_in_buckets
 
 DAMPING = 0.85
+EDGES_PER_BUCKET = 500_000
+
+
+def _buckets(spark: SparkSession, edges: int) -> int:
+    """Buckets for so many edges: at least one a core, and a divisor of the
+    shuffle partitions, so that each of these falls into one bucket."""
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = min(most, max(spark.sparkContext.defaultParallelism, edges // EDGES_PER_BUCKET))
+    return min(n for n in range(wanted, most + 1) if most % n == 0)
 
 
 def _node_ids(edges: DataFrame, key_cols: list[str]) -> DataFrame:
@@ -70,33 +81,37 @@ def pagerank(
     dangling = nodes.join(out, nodes["node"] == out["src"], "left_anti").select(
         F.col("node").alias("src"), F.lit(-1).cast("long").alias("dst"), F.lit(1.0).alias("p")
     )
-    transitions = cut_lineage(normalised.unionByName(dangling))
+    buckets = _buckets(edges.sparkSession, edges.count())
+    transitions = cut_lineage_in_buckets(normalised.unionByName(dangling).repartition(buckets, "src"), "src", buckets)
+    ids = cut_lineage_in_buckets(nodes.select("node").repartition(buckets, "node"), "node", buckets)
     base = (1.0 - damping) / n_nodes
 
     def ranks_from(arrivals: DataFrame) -> DataFrame:
         d = arrivals.where(F.col("dst") == -1).select(F.col("c").alias("d"), F.lit(0).alias("_k"))
         return (
-            nodes.select("node", F.lit(0).alias("_k"))
+            ids.join(arrivals.hint("shuffle_hash"), F.col("node") == F.col("dst"), "left")
+            .withColumn("_k", F.lit(0))
             .join(F.broadcast(d), "_k", "left")
-            .join(arrivals, F.col("node") == F.col("dst"), "left")
             .select("node", (F.lit(base) + F.lit(damping) * (
                 F.coalesce(F.col("d"), F.lit(0.0)) / n_nodes + F.coalesce(F.col("c"), F.lit(0.0))
             )).alias("rank"))
         )
 
     def step(ranks: DataFrame) -> DataFrame:
-        return cut_lineage(
-            ranks.join(transitions, ranks["node"] == transitions["src"])
+        arrivals = (
+            ranks.hint("shuffle_hash").join(transitions, F.col("node") == F.col("src"))
             .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
         )
+        return cut_lineage_in_buckets(arrivals, "dst", buckets)
 
-    ranks = nodes.select("node", F.lit(1.0 / n_nodes).alias("rank"))
+    ranks = ids.select("node", F.lit(1.0 / n_nodes).alias("rank"))
     arrivals = step(ranks)
     for it in range(1, max_iter):
         if it % check_every == 0:
             previous = ranks
-            ranks = cut_lineage(ranks_from(arrivals))
-            delta = ranks.join(previous.withColumnRenamed("rank", "old"), "node").agg(
+            ranks = ranks_from(arrivals)
+            old = previous.withColumnRenamed("rank", "old").hint("shuffle_hash")
+            delta = ranks.join(old, "node").agg(
                 F.sum(F.abs(F.col("rank") - F.col("old")))
             ).first()[0]
             if delta is not None and delta < tol:

@@ -9,7 +9,9 @@ import pytest
 
 from helpers import rows_of
 from playstar import jobs
-from playstar.plans import graph
+from playstar import schemas as S
+from playstar.plans import events, graph
+from playstar.session import cut_lineage_in_buckets
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +57,25 @@ def test_pagerank_fails_if_ranks_still_change(spark):
         graph.pagerank(edges, ["song"], "transitions", max_iter=3)
 
 
+def test_tables_in_equal_buckets_join_without_a_shuffle(spark):
+    ranks = cut_lineage_in_buckets(spark.range(100).withColumnRenamed("id", "node"), "node", 4)
+    edges = cut_lineage_in_buckets(spark.range(50, 150).withColumnRenamed("id", "src"), "src", 4)
+    joined = ranks.hint("shuffle_hash").join(edges, ranks["node"] == edges["src"])
+    assert joined.count() == 50
+    assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
+def test_plays_are_told_apart_by_columns_that_are_not_kept(spark):
+    # made-up plays: the second repeats the first, the third has its name in another column
+    play = dict.fromkeys(S.LOG_COLUMNS) | {"page": "NextSong", "sessionId": 1, "ts": 5, "song": "x"}
+    rows = [play | {"firstName": "Ann"}, play | {"firstName": "Ann"}, play | {"lastName": "Ann"}]
+    log = spark.createDataFrame(rows, S.LISTEN_EVENTS_SCHEMA)
+    plays = events.unique_plays_with(log, "sessionId", "ts", "song")
+    assert rows_of(plays) == [(1, 5, "x")] * 2
+    text = plays._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in text.splitlines() if "hashpartitioning" in line and "userAgent" in line]
+
+
 def test_pagerank_over_transitions(spark, folder):
     edges = rows_of(jobs.next_song_transitions(spark, folder))
     want = _numpy_pagerank([((a, s), (b, t), w) for a, s, b, t, w in edges], iters=400)
