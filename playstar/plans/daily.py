@@ -73,6 +73,15 @@ def parsed_days(log_lines: DataFrame, json_paths: DataFrame) -> DataFrame:
     return cut_lineage(etl.parsed_rows(parsed, S.STAGING_EVENTS, *etl.LINE_COLUMNS, "run_date"), "run_date")
 
 
+def not_stored(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ``rows`` that are not among ``stored``, nulls being equal.
+
+    Equal rows meet in a group. A join would pass the stored rows of every day
+    through the driver, to broadcast them, as long as they are few."""
+    both = rows.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
+    return both.repartition(*rows.columns).groupBy(*rows.columns).agg(F.min("_new").alias("_new")).where("_new").drop("_new")
+
+
 def load_day(store: TableStore, day: dt.date, parsed: DataFrame, song_files: DataFrame | None = None) -> None:
     """Load one day of the ``parsed_days``, and song files if any came, into
     prepared tables. A day that is complete is left as it is."""
@@ -115,18 +124,18 @@ def load_day(store: TableStore, day: dt.date, parsed: DataFrame, song_files: Dat
     business = S.SONGPLAY_BUSINESS_COLUMNS
 
     def fact() -> DataFrame:
-        rows = star.songplay_rows(plays, catalog).subtract(of_these_times("songplays").select(business))
+        rows = not_stored(star.songplay_rows_by(plays, catalog, distinct=False), of_these_times("songplays").select(business))
         rows = star.number_songplays(rows, start=0 if greatest is None else greatest + 1)
         return require_not_null(rows, S.SONGPLAYS.required, "songplays")
 
     new = {
         "songplays": fact,
-        "users": lambda: star.build_users(plays).subtract(stored("users")),
-        "time": lambda: star.build_time(plays).subtract(of_these_times("time")),
+        "users": lambda: not_stored(star.build_users(plays), stored("users")),
+        "time": lambda: not_stored(star.build_time(plays), of_these_times("time")),
     }
     if song_files is not None:
-        new["songs"] = lambda: star.build_songs(new_songs).subtract(stored("songs"))
-        new["artists"] = lambda: star.build_artists(new_songs).subtract(stored("artists"))
+        new["songs"] = lambda: not_stored(star.build_songs(new_songs), stored("songs"))
+        new["artists"] = lambda: not_stored(star.build_artists(new_songs), stored("artists"))
     with ThreadPoolExecutor(max_workers=len(new)) as pool:
         writes = [pool.submit(lambda name=name, rows=rows: add(name, rows())) for name, rows in new.items()]
     for write in writes:

@@ -42,6 +42,14 @@ def check(store, whole, added):
     assert ids == list(range(len(ids)))
 
 
+def test_stored_rows_are_found_without_a_broadcast(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (2, "a"), (3, None), (3, None)], "user_id int, level string")
+    stored = spark.createDataFrame([(1, None), (2, "b")], "user_id int, level string")
+    new = daily.not_stored(rows, stored)
+    assert_same_rows(rows_of(new), [(2, "a"), (3, None)])
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+
+
 def test_days_add_up_to_one_whole_run(spark, inputs, whole):
     store = new_store(spark)
     added = daily.run_etl_daily(store, *inputs).collect()
