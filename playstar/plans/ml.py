@@ -12,6 +12,10 @@ models still score them.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -26,6 +30,7 @@ from playstar.plans.events import is_play
 from playstar.session import checkpoint_dir, cut_lineage
 
 HOLDOUT_MOD = 5
+BLOCK = 4096  # items that are scored at once
 DAY_MS = 86_400_000
 CANCEL_PAGES = ("Cancel", "Cancellation Confirmation")
 
@@ -142,21 +147,81 @@ def upgrade_propensity(events: DataFrame) -> DataFrame:
     return _classify(table, "upgrade_probability")
 
 
+def _in_blocks(factors: DataFrame, order: Column, *bounds: Column, size: int = BLOCK) -> DataFrame:
+    """Factors in rows of ``size`` vectors that follow each other in ``order``:
+    block (from 0), ids, vectors (joined end to end) and the ``bounds``."""
+    placed = assign_dense_ids(factors.withColumn("_order", order), ["_order", "id"], id_col="place")
+    blocks = placed.groupBy(F.floor(F.col("place") / size).alias("block")).agg(
+        F.collect_list(F.struct("id", "features")).alias("rows"), *bounds
+    )
+    return cut_lineage(blocks.withColumns({"ids": F.col("rows.id"), "vectors": F.flatten("rows.features")}).drop("rows"))
+
+
+def _best_in_blocks(users: DataFrame, items: DataFrame, n: int) -> DataFrame:
+    """For each pair of blocks, each user's n best items: user_id, item, score."""
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for user_ids, user_vectors, item_ids, item_vectors in batch.itertuples(index=False):
+                scores = user_vectors.reshape(len(user_ids), -1) @ item_vectors.reshape(len(item_ids), -1).T
+                k = min(n, len(item_ids))
+                best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+                yield pd.DataFrame({
+                    "user_id": np.repeat(user_ids, k), "item": item_ids[best.ravel()],
+                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
+                })
+
+    pairs = users.select(F.col("ids").alias("user_ids"), F.col("vectors").alias("user_vectors"), "reach").join(
+        items.select("ids", "vectors", "length"), F.col("length") > F.col("reach")
+    )
+    return pairs.drop("reach", "length").mapInPandas(score, "user_id int, item int, score float")
+
+
+def best_items(user_factors: DataFrame, item_factors: DataFrame, n: int, size: int = BLOCK) -> DataFrame:
+    """The n items with the highest product of factors for every user: user_id,
+    and best, an array of (score, item) from the highest score down.
+
+    A product is at most the product of both lengths. So every user meets the
+    longest items first, and then only those that are long enough to beat the
+    n-th best of these."""
+    length = F.sqrt(F.aggregate("features", F.lit(0.0), lambda total, x: total + x * x))
+    items = _in_blocks(item_factors.withColumn("length", length), -F.col("length"), F.max("length").alias("length"), size=size)
+    users = user_factors.withColumn("length", length)
+
+    def best(found: DataFrame) -> DataFrame:
+        ranked = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("minus"), "item")))
+        return found.groupBy("user_id").agg(F.slice(ranked, 1, n).alias("best"))
+
+    everyone = _in_blocks(users, F.col("id"), F.min(F.lit(-1.0)).alias("reach"), size=size // 4)
+    spread = everyone.repartition(users.sparkSession.sparkContext.defaultParallelism)
+    first = cut_lineage(_best_in_blocks(spread, F.broadcast(items.where("block = 0")), n))
+    # Scores are floats, so the bound has some room for their rounding.
+    nth = -F.element_at("best", -1)["minus"]
+    reach = F.when(F.size("best") < n, -1.0).when(F.col("length") == 0, float("inf")).otherwise(
+        (nth - F.abs(nth) * 1e-5) / F.col("length")
+    )
+    waiting = users.join(best(first).select(F.col("user_id").alias("id"), "best"), "id").withColumn("reach", reach)
+    longest = items.where("block = 1").select(F.max("length").alias("longest"))
+    waiting = waiting.join(F.broadcast(longest), F.col("longest") > F.col("reach")).select("id", "features", "reach")
+    more = _best_in_blocks(_in_blocks(waiting, F.col("reach"), F.min("reach").alias("reach"), size=size // 4),
+                           items.where("block > 0"), n)
+    return best(first.unionByName(more))
+
+
 def song_recommendations(fact_rows: DataFrame, n: int = 10, rank: int = 16, seed: int = 42) -> DataFrame:
     """Top-n songs per user from implicit feedback (play counts per user and
     song in the fact) with alternating least squares. Songs get dense
     integer ids for the model; the mapping joins back on those ids."""
     checkpoint_dir(fact_rows.sparkSession)
-    counts = fact_rows.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays"))
+    counts = cut_lineage(fact_rows.groupBy("user_id", "song_id").agg(F.count(F.lit(1)).cast("float").alias("plays")))
     songs = assign_dense_ids(counts.select("song_id").distinct(), ["song_id"], id_col="item")
     ratings = cut_lineage(counts.join(songs, "song_id").select("user_id", F.col("item").cast("int"), "plays"))
     als = ALS(userCol="user_id", itemCol="item", ratingCol="plays", implicitPrefs=True, rank=rank,
               maxIter=10, regParam=0.1, alpha=10.0, seed=seed, coldStartStrategy="drop", nonnegative=True)
     model = als.fit(ratings)
-    recs = model.recommendForAllUsers(n).select("user_id", F.posexplode("recommendations").alias("pos", "r"))
+    recs = best_items(model.userFactors, model.itemFactors, n).select("user_id", F.posexplode("best").alias("pos", "r"))
     return recs.join(songs, F.col("r.item") == songs["item"]).select(
         F.col("user_id").cast("int"), (F.col("pos") + 1).cast("int").alias("rank"), "song_id",
-        F.col("r.rating").cast("double").alias("score"),
+        (-F.col("r.minus")).cast("double").alias("score"),
     )
 
 
