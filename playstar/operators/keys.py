@@ -34,6 +34,7 @@ def assign_dense_ids(
     num_partitions: int | None = None,
     ranges_of: int | None = None,
     distinct: bool = False,
+    in_ranges: bool = False,
 ) -> DataFrame:
     """Number the rows ``start`` .. ``start + n - 1`` in ascending order of
     ``order_by`` (nulls first). Ties get consecutive ids in an arbitrary but
@@ -44,6 +45,7 @@ def assign_dense_ids(
     ``ranges_of`` cuts the ranges by the first so many columns only, when few
     rows share their values: Spark samples these columns on the driver.
     ``distinct`` keeps one of the rows that are equal in ``order_by``.
+    ``in_ranges`` says that the partitions of ``df`` are such ranges already.
     """
     keys = [_asc(c) for c in order_by]
     if distinct:
@@ -53,7 +55,8 @@ def assign_dense_ids(
         ranges = partitioned_by_range(df, keys[:ranges_of], num_partitions)
         ordered = ranges.select("*", first.alias("_first")).where("_first").drop("_first").sortWithinPartitions(*keys)
     else:
-        ordered = partitioned_by_range(df, keys[:ranges_of], num_partitions).sortWithinPartitions(*keys)
+        ranges = df if in_ranges else partitioned_by_range(df, keys[:ranges_of], num_partitions)
+        ordered = ranges.sortWithinPartitions(*keys)
     # Partition index and position inside the sorted partition are read in
     # the same task that sorts, then written with the rows, so they stay
     # consistent however the written table is split when read back.

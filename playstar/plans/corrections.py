@@ -7,12 +7,13 @@ are written anew.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playstar import schemas as S
+from playstar.operators.keys import assign_dense_ids
 from playstar.plans import star
-from playstar.session import cut_lineage, new_run_id
+from playstar.session import cut_lineage, new_run_id, partitioned_by_range
 from playstar.sources.store import TableStore
 
 _MATCHED = ("artist_name", "title", "song_id", "artist_id")
@@ -33,29 +34,41 @@ def store_for_corrections(store: TableStore, plays: DataFrame, catalog: DataFram
     store.replace({"songs": star.build_songs(catalog), "artists": star.build_artists(catalog), "staging_songs": catalog})
 
 
+def _compared(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The distinct rows of both, with ``was`` and `now`: whether the old and
+    the new ones have them."""
+    both = old.withColumn("_new", F.lit(False)).unionByName(new.withColumn("_new", F.lit(True)))
+    return both.groupBy(*old.columns).agg((~F.min("_new")).alias("was"), F.max("_new").alias("now"))
+
+
 def _correct_songplays(store: TableStore, plays: DataFrame, catalog: DataFrame) -> tuple[str, int, int, int]:
     old, new = store.read("staging_songs").select(*_MATCHED), catalog.select(*_MATCHED)
-    changed = cut_lineage(old.subtract(new).union(new.subtract(old)).select("song_id").distinct())
+    changed = cut_lineage(_compared(old, new).where("was != now").select("song_id").distinct())
     name, key = store.stored("songplays")[-1], S.SONGPLAY_BUSINESS_COLUMNS
     stored = store.read(name)
     there = stored.join(changed, "song_id", "left_semi").select(*key, "songplay_id", F.lit(False).alias("wanted"))
-    wanted = star.songplay_rows(plays, new.join(changed, "song_id", "left_semi")).select(
+    wanted = star.songplay_rows_by(plays, new.join(changed, "song_id", "left_semi"), distinct=False).select(
         *key, F.lit(None).cast("bigint").alias("songplay_id"), F.lit(True).alias("wanted")
     )
-    compared = there.unionByName(wanted).groupBy(*key).agg(F.max("songplay_id").alias("songplay_id"), F.max("wanted").alias("wanted"))
-    changes = cut_lineage(compared.where("songplay_id is null or not wanted").withColumn("part", _part()))
+    # One shuffle brings equal rows together and puts new ones into the order of their ids.
+    ranges = partitioned_by_range(there.unionByName(wanted), [F.col(c).asc_nulls_first() for c in key[:2]])
+    compared = ranges.groupBy(*key).agg(F.max("songplay_id").alias("songplay_id"), F.max("wanted").alias("wanted"))
+    changes = assign_dense_ids(compared.where("songplay_id is null or not wanted").drop("wanted").withColumn("part", _part()),
+                               key, id_col="place", in_ranges=True)
     is_new = F.col("songplay_id").isNull()
     touched = {r.part: r for r in changes.groupBy("part").agg(F.count_if(is_new).alias("new"), F.count_if(~is_new).alias("gone")).collect()}
     added, removed = sum(r.new for r in touched.values()), sum(r.gone for r in touched.values())
     if touched:
-        start = (stored.agg(F.max("songplay_id")).first()[0] or 0) + 1
-        rows = star.number_songplays(changes.where(is_new).select(*key), start=start).select("*", _part())
-        kept = stored.where(F.col("part").isin(list(touched))).join(changes.where(~is_new).select("songplay_id"), "songplay_id", "left_anti")
-        after = kept.select(stored.columns).unionByName(rows)
-        left = {r.part for r in after.select("part").distinct().collect()}
-        store.overwrite_parts(name, after.hint("rebalance", "part"), "part")
-        for part in touched.keys() - left:
-            store.spark.sql(f"ALTER TABLE {store.qualified(name)} DROP IF EXISTS PARTITION (part = '{part}')")
+        before = {r.part: r for r in stored.groupBy("part").agg(F.count("*").alias("rows"), F.max("songplay_id").alias("last")).collect()}
+        start = max((r.last for r in before.values()), default=0) + 1
+        # A removed row comes twice, from the table and from the changes.
+        rows = changes.withColumn("songplay_id", F.coalesce("songplay_id", F.col("place") + start)).select(stored.columns)
+        both = partitioned_by_range(stored.where(F.col("part").isin(list(touched))).unionByName(rows), [F.col("part"), F.col("songplay_id")])
+        once = F.count("*").over(Window.partitionBy("part", "songplay_id")) == 1
+        store.overwrite_parts(name, both.withColumn("_once", once).where("_once").drop("_once"), "part")
+        for part, r in touched.items():
+            if part in before and before[part].rows + r.new == r.gone:
+                store.spark.sql(f"ALTER TABLE {store.qualified(name)} DROP IF EXISTS PARTITION (part = '{part}')")
         store.spark.sql(f"ALTER TABLE {store.qualified(name)} RECOVER PARTITIONS")  # finds parts that had no rows before
     return "songplays", added, removed, store.read("songplays").count()
 
@@ -69,8 +82,9 @@ def apply_catalog_corrections(store: TableStore, plays: DataFrame, catalog: Data
     repeated, and a repeated run changes nothing."""
     counts = [_correct_songplays(store, plays, catalog)]
     for name, rows in (("songs", star.build_songs(catalog)), ("artists", star.build_artists(catalog))):
-        stored = store.read(name)
-        counts.append((name, rows.subtract(stored).count(), stored.subtract(rows).count(), rows.count()))
-        store.replace({name: rows})
+        found = _compared(store.read(name), rows).agg(*(F.expr(f"count_if({x})") for x in ("now and not was", "was and not now", "now"))).first()
+        counts.append((name, *found))
+        if found[0] or found[1]:
+            store.replace({name: rows})
     store.replace({"staging_songs": catalog})
     return store.spark.createDataFrame(counts, "table_name string, rows_added bigint, rows_removed bigint, row_count bigint")

@@ -24,7 +24,9 @@ def test_tables_follow_the_corrected_catalog(spark, small_dir):
     assert added and removed and counts["songplays"] == (len(added), len(removed), len(after))
     assert all(after[r] == before[r] for r in after.keys() & before.keys())
     assert min(after[r] for r in added) > max(before.values()) and len(set(after.values())) == len(after)
+    stored = store.stored("songs") + store.stored("artists")
     again = rows_of(corrections.apply_catalog_corrections(store, plays, new))
+    assert store.stored("songs") + store.stored("artists") == stored  # what is right already isn't written again
     assert all(r[1:3] == (0, 0) for r in again) and {r[1:]: r[0] for r in rows_of(store.read("songplays"))} == after
 
 
